@@ -1,0 +1,5 @@
+"""Declared schemas, typed loading, load reports, fingerprints and writers."""
+
+from termgrid.sources import fingerprint, sinks, tables
+
+__all__ = ["fingerprint", "sinks", "tables"]

@@ -1,0 +1,5 @@
+"""Incremental jobs: the current-absence view and the report refresh."""
+
+from termgrid.streaming import absences, refresh
+
+__all__ = ["absences", "refresh"]
