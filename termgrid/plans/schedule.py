@@ -540,3 +540,218 @@ def term_spine_labels(sections: DataFrame, as_of: dt.date = AS_OF, years_ahead:
     start = T.parse_term(first_term)
     end = T.parse_term(T.shift_term(T.current_term(as_of), years_ahead))
     return [T.term_label(o) for o in range(start, end + 1)]
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under
+# their names; tests compare each job with its statement.  Terms are the
+# default five; the current term is Fall 2025 (ordinal 3 * 2025 + 2).
+
+_BLANK = r"'^[\s\x{0B}\x{85}\p{Z}]*$'"
+_CREDITS = (
+    r"""CASE WHEN regexp_matches(regexp_replace(credits, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'),"""
+    r"""'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trunc(CAST(regexp_replace(credits,"""
+    r"""'^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) AS INTEGER) END"""
+)
+
+CLASS_CATALOG_SQL = rf"""
+WITH c AS (
+  SELECT row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS} AS credits,
+         coalesce(inactive, false) AS inactive, type
+  FROM classes),
+f AS (SELECT class, min(row_id) AS first_row FROM c WHERE class IS NOT NULL GROUP BY class),
+r AS (SELECT class, CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS class_rank FROM f),
+m AS (SELECT CAST(count(*) AS INTEGER) AS n FROM r)
+SELECT c.row_id, c.class, c.title, c.credits, c.inactive, c.type, r.class_rank FROM c LEFT JOIN r USING (class)
+UNION ALL SELECT NULL, 'XXXX0000', 'not teaching placeholder', NULL, false, NULL, n + 1 FROM m
+UNION ALL SELECT NULL, 'XXXX9999', 'future classes placeholder', NULL, false, NULL, n + 2 FROM m
+"""
+
+INSTRUCTOR_ROSTER_SQL = r"""
+SELECT row_id, regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id, last_name, first_name,
+       department, position, coalesce(inactive, false) AS inactive,
+       coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA') AS full_name
+FROM instructors
+"""
+
+INSTRUCTOR_ORDER_SQL = r"""
+WITH r AS (
+  SELECT coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA')
+           || CASE WHEN inactive THEN ' (inactive)' ELSE '' END AS label,
+         row_number() OVER (ORDER BY first_name ASC NULLS LAST, row_id) AS pos
+  FROM instructors),
+f AS (SELECT label, min(pos) AS pos FROM r GROUP BY label)
+SELECT label, CAST(row_number() OVER (ORDER BY
+         CASE label WHEN 'Other Instructor' THEN 1 WHEN 'Postdoctoral Scholar' THEN 2
+                    WHEN 'Graduate Student' THEN 3 WHEN 'None Assigned' THEN 4 ELSE 0 END, pos) AS INTEGER)
+         AS instructor_rank
+FROM f
+"""
+
+ACTIVE_ROSTER_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY full_name, row_id) AS INTEGER) AS rank, full_name, instructor_id FROM (
+  SELECT row_id, coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA') AS full_name,
+         regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id
+  FROM instructors WHERE NOT coalesce(inactive, false) AND department = 'ERTH')
+"""
+
+SECTION_ASSIGNMENTS_SQL = r"""
+WITH live AS (
+  SELECT *, CASE WHEN instructor_id IS NULL THEN [NULL::VARCHAR] ELSE string_split(instructor_id, ',') END AS pieces
+  FROM sections WHERE deleted IS NULL),
+x AS (SELECT live.*, unnest(pieces) AS piece, unnest(generate_series(0, len(pieces) - 1)) AS member FROM live)
+SELECT row_id, CAST(member AS INTEGER) AS member, term, regexp_replace(class, '[ \r\n]', '', 'g') AS class,
+       section, subtitle,
+       CASE WHEN piece IS NULL OR regexp_replace(piece, '[ \r\n]', '', 'g') = '' THEN 'none'
+            ELSE regexp_replace(piece, '[ \r\n]', '', 'g') END AS instructor_id,
+       preenrollment, enrollment, enrollment_cap, building, regexp_replace(room, '\.[0-9]+$', '') AS room,
+       days, start_time, end_time, created, updated, coalesce(canceled, false) AS canceled,
+       coalesce(confirmed, false) AS confirmed, notes
+FROM x
+"""
+
+# Cell text of one assigned section: day/time, location and enrollment on.
+_STATUS = rf"""
+CASE WHEN canceled THEN 'canceled' ELSE (
+  SELECT CASE WHEN confirmed THEN y ELSE '<i><u>' || y || '</u></i>' END FROM (
+    SELECT CASE WHEN regexp_full_match(t, '([?#:, ]|in|room max)*') THEN 'yes' ELSE t END AS y FROM (
+      SELECT
+        CASE WHEN (days IS NULL OR regexp_matches(days, {_BLANK})) AND (start_time IS NULL OR regexp_matches(start_time, {_BLANK}))
+                  AND (end_time IS NULL OR regexp_matches(end_time, {_BLANK})) THEN '?'
+             WHEN NOT (days IS NULL OR regexp_matches(days, {_BLANK})) AND (start_time IS NULL OR regexp_matches(start_time, {_BLANK}))
+                  AND (end_time IS NULL OR regexp_matches(end_time, {_BLANK})) THEN days || ' ?'
+             ELSE CASE WHEN days IS NULL OR regexp_matches(days, {_BLANK}) THEN '?' ELSE days END || ' '
+                  || CASE WHEN start_time IS NULL OR regexp_matches(start_time, {_BLANK}) THEN '?' ELSE start_time END || '-'
+                  || CASE WHEN end_time IS NULL OR regexp_matches(end_time, {_BLANK}) THEN '?' ELSE end_time END END
+        || ' in ' || CASE WHEN building IS NULL OR regexp_matches(building, {_BLANK}) THEN '?' ELSE building END
+        || CASE WHEN room IS NULL OR regexp_matches(room, {_BLANK}) THEN '?' ELSE room END
+        || ', ' || CASE WHEN enrollment IS NOT NULL AND enrollment_cap IS NOT NULL
+                        THEN CAST(enrollment AS VARCHAR) || ' / ' || CAST(enrollment_cap AS VARCHAR) || ' students'
+                        WHEN enrollment IS NOT NULL THEN CAST(enrollment AS VARCHAR) || ' students'
+                        WHEN enrollment_cap IS NOT NULL THEN 'max ' || CAST(enrollment_cap AS VARCHAR) || ' students'
+                        ELSE 'room max' END AS t))) END
+"""
+
+CELL_STATUS_SQL = rf"""
+WITH a AS ({SECTION_ASSIGNMENTS_SQL})
+SELECT row_id, member, instructor_id, {_STATUS} AS status FROM a
+"""
+
+LATEST_ABSENCES_SQL = r"""
+SELECT row_id, term, instructor_id, reason, created, deleted FROM (
+  SELECT *, row_number() OVER (PARTITION BY instructor_id, term ORDER BY row_id DESC) AS rn FROM not_teaching)
+WHERE rn = 1 AND deleted IS NULL
+"""
+
+ABSENCE_REASONS_SQL = rf"""
+SELECT reason, min(row_id) AS first_row_id FROM ({LATEST_ABSENCES_SQL}) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+INACTIVE_GRID_SQL = r"""
+SELECT row_id, regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id, t.term
+FROM instructors, (VALUES ('Fall 2025'), ('Spring 2026'), ('Fall 2026'), ('Spring 2027'), ('Fall 2027')) t(term)
+WHERE inactive
+"""
+
+_CELL_PARTS = rf"""
+a AS ({SECTION_ASSIGNMENTS_SQL}),
+cat AS (SELECT row_id AS class_row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS} AS credits,
+               coalesce(inactive, false) AS class_inactive, type FROM classes),
+terms(term, term_ord) AS (VALUES ('Fall 2025', 6077), ('Spring 2026', 6078), ('Fall 2026', 6080),
+                                 ('Spring 2027', 6081), ('Fall 2027', 6083)),
+sel AS (SELECT *, {_STATUS} AS text FROM a
+        WHERE NOT canceled AND term IN (SELECT term FROM terms)
+          AND class IN (SELECT class FROM cat WHERE class IS NOT NULL)),
+cells AS (SELECT class, subtitle, instructor_id, term, string_agg(text, chr(10) ORDER BY row_id, member) AS value
+          FROM sel GROUP BY class, subtitle, instructor_id, term),
+groups AS (SELECT DISTINCT class, subtitle, instructor_id FROM sel),
+latest AS ({LATEST_ABSENCES_SQL}),
+inactive_ids AS (SELECT DISTINCT regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id FROM instructors WHERE inactive),
+teach AS (SELECT DISTINCT instructor_id, term FROM cells),
+status AS (
+  SELECT i.instructor_id, t.term, tc.term IS NOT NULL AS teaching,
+         CASE WHEN i.instructor_id IN (SELECT instructor_id FROM inactive_ids) THEN 'no'
+              WHEN l.reason IS NOT NULL THEN l.reason
+              WHEN l.row_id IS NOT NULL THEN 'no'
+              WHEN t.term_ord > 6077 AND tc.term IS NULL AND i.instructor_id <> 'other' THEN '?'
+              ELSE 'no' END AS fill
+  FROM (SELECT DISTINCT instructor_id FROM groups) i CROSS JOIN terms t
+  LEFT JOIN latest l ON l.instructor_id = i.instructor_id AND l.term = t.term
+  LEFT JOIN teach tc ON tc.instructor_id = i.instructor_id AND tc.term = t.term),
+inst AS (SELECT row_id AS instructor_row_id, regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id,
+                coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA')
+                  || CASE WHEN inactive THEN ' (inactive)' ELSE '' END AS instructor
+         FROM instructors),
+long AS (
+  SELECT cat.class_row_id, g.class, g.subtitle, g.instructor_id, inst.instructor_row_id, t.term, t.term_ord,
+         coalesce(c.value, s.fill) AS value, CASE WHEN c.value IS NOT NULL THEN 'section' ELSE 'fill' END AS source
+  FROM groups g JOIN cat ON cat.class = g.class
+  LEFT JOIN inst ON inst.instructor_id = g.instructor_id
+  CROSS JOIN terms t
+  LEFT JOIN cells c ON c.class = g.class AND c.subtitle IS NOT DISTINCT FROM g.subtitle
+                   AND c.instructor_id = g.instructor_id AND c.term = t.term
+  LEFT JOIN status s ON s.instructor_id = g.instructor_id AND s.term = t.term)
+"""
+
+SCHEDULE_CELLS_SQL = rf"""
+WITH {_CELL_PARTS}
+SELECT class_row_id, class, subtitle, instructor_id, instructor_row_id, term, value, source FROM long
+"""
+
+INSTRUCTOR_TERM_STATUS_SQL = rf"""
+WITH {_CELL_PARTS}
+SELECT instructor_id, term, teaching, fill FROM status
+"""
+
+SCHEDULE_MATRIX_SQL = rf"""
+WITH {_CELL_PARTS},
+ranks AS (SELECT class, CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS class_rank
+          FROM (SELECT class, min(class_row_id) AS first_row FROM cat WHERE class IS NOT NULL GROUP BY class)),
+iorder AS ({INSTRUCTOR_ORDER_SQL}),
+firsts AS (SELECT class, subtitle, instructor_id, term_ord AS first_term_ord, row_id AS first_row_id FROM (
+             SELECT class, subtitle, instructor_id, 3 * CAST(regexp_extract(term, '[0-9]{{4}}') AS INTEGER)
+                      + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END
+                      AS term_ord, row_id,
+                    row_number() OVER (PARTITION BY class, subtitle, instructor_id ORDER BY
+                      3 * CAST(regexp_extract(term, '[0-9]{{4}}') AS INTEGER)
+                      + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END,
+                      row_id) AS rn
+             FROM sel) WHERE rn = 1),
+wide AS (
+  SELECT l.class_row_id, l.class, l.subtitle, l.instructor_id, l.instructor_row_id,
+         max(CASE WHEN term = 'Fall 2025' THEN value END) AS fall_2025,
+         max(CASE WHEN term = 'Spring 2026' THEN value END) AS spring_2026,
+         max(CASE WHEN term = 'Fall 2026' THEN value END) AS fall_2026,
+         max(CASE WHEN term = 'Spring 2027' THEN value END) AS spring_2027,
+         max(CASE WHEN term = 'Fall 2027' THEN value END) AS fall_2027
+  FROM long l GROUP BY l.class_row_id, l.class, l.subtitle, l.instructor_id, l.instructor_row_id),
+labelled AS (
+  SELECT w.*, cat.class_rank_dummy, inst.instructor,
+         w.class || ' (' || coalesce(CAST(cat.credits AS VARCHAR), 'NA') || ') - ' || coalesce(cat.title, 'NA')
+           || CASE WHEN w.subtitle IS NOT NULL THEN ': ' || w.subtitle ELSE '' END
+           || CASE WHEN cat.type IS NULL OR regexp_matches(cat.type, {_BLANK}) THEN '' ELSE ' (' || upper(cat.type) || ')' END
+           || CASE WHEN cat.class_inactive THEN ' (inactive)' ELSE '' END AS full_title
+  FROM wide w
+  JOIN (SELECT *, 0 AS class_rank_dummy FROM cat) cat ON cat.class_row_id = w.class_row_id
+  LEFT JOIN inst ON inst.instructor_row_id = w.instructor_row_id)
+SELECT row_number() OVER (ORDER BY r.class_rank, x.full_title, o.instructor_rank NULLS LAST, f.first_term_ord,
+                                   f.first_row_id, x.class_row_id, x.instructor_row_id NULLS LAST, x.instructor_id) AS row,
+       x.class, x.full_title, x.instructor_id, x.instructor, x.fall_2025, x.spring_2026, x.fall_2026, x.spring_2027,
+       x.fall_2027
+FROM labelled x
+JOIN ranks r ON r.class = x.class
+LEFT JOIN iorder o ON o.label = x.instructor
+JOIN firsts f ON f.class = x.class AND f.subtitle IS NOT DISTINCT FROM x.subtitle AND f.instructor_id = x.instructor_id
+"""
+
+ATTACH_DIMENSIONS_SQL = rf"""
+WITH a AS ({SECTION_ASSIGNMENTS_SQL}),
+cat AS (SELECT row_id AS class_row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS} AS credits,
+               coalesce(inactive, false) AS class_inactive, type FROM classes),
+inst AS (SELECT row_id AS instructor_row_id, regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id,
+                coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA')
+                  || CASE WHEN inactive THEN ' (inactive)' ELSE '' END AS instructor
+         FROM instructors)
+SELECT a.row_id, a.member, a.class, a.instructor_id, cat.class_row_id, inst.instructor_row_id, inst.instructor,
+       cat.title, cat.credits, cat.class_inactive, cat.type
+FROM a LEFT JOIN inst ON inst.instructor_id = a.instructor_id LEFT JOIN cat ON cat.class = a.class
+"""

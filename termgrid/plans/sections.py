@@ -156,3 +156,141 @@ def timeslot_catalog(sections: DataFrame, day_order: Sequence[str] = DAY_ORDER)
         "rank",
     )
     return ranked.select(F.col("rank").cast("int"), "label", "days", "start_time", "end_time")
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under
+# their names; tests compare each job with its statement.
+
+CLEAN_KEYS_SQL = r"""
+SELECT row_id,
+       regexp_replace(class, '[ \r\n]', '', 'g') AS class,
+       regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id,
+       regexp_replace(room, '\.[0-9]+$', '') AS room
+FROM sections
+"""
+
+FILL_DEFAULTS_SQL = r"""
+SELECT row_id,
+       coalesce(canceled, false) AS canceled,
+       coalesce(confirmed, false) AS confirmed,
+       CASE WHEN instructor_id IS NULL OR regexp_matches(instructor_id, '^[\s\x{0B}\x{85}\p{Z}]*$')
+            THEN 'none' ELSE instructor_id END AS instructor_id,
+       CASE WHEN section IS NULL OR regexp_matches(section, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE section END AS section,
+       CASE WHEN days IS NULL OR regexp_matches(days, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE days END AS days,
+       CASE WHEN start_time IS NULL OR regexp_matches(start_time, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE start_time END AS start_time,
+       CASE WHEN end_time IS NULL OR regexp_matches(end_time, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE end_time END AS end_time,
+       CASE WHEN building IS NULL OR regexp_matches(building, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE building END AS building,
+       CASE WHEN room IS NULL OR regexp_matches(room, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE room END AS room
+FROM sections
+"""
+
+LIVE_ROWS_SQL = r"""
+SELECT row_id, term FROM sections WHERE deleted IS NULL AND NOT coalesce(canceled, false)
+"""
+
+LIVE_OFFERINGS_SQL = r"""
+SELECT row_id, term, regexp_replace(class, '[ \r\n]', '', 'g') AS class, section, subtitle, instructor_id,
+       enrollment, enrollment_cap, building, regexp_replace(room, '\.[0-9]+$', '') AS room, days,
+       start_time, end_time, coalesce(confirmed, false) AS confirmed
+FROM sections WHERE deleted IS NULL AND NOT coalesce(canceled, false)
+"""
+
+CLASSIFY_CODES_SQL = r"""
+WITH c AS (SELECT row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class FROM classes),
+n AS (SELECT row_id, class, nullif(regexp_extract(class, '^[^0-9]+'), '') AS program,
+             try_cast(nullif(regexp_extract(class, '[0-9]+'), '') AS INTEGER) AS number FROM c)
+SELECT row_id, class, program, number, coalesce(number BETWEEN 3000 AND 4999, false) AS upper_division FROM n
+"""
+
+DESCRIBE_SECTIONS_SQL = r"""
+WITH s AS (
+  SELECT row_id, confirmed, enrollment, enrollment_cap,
+         section IS NULL OR regexp_matches(section, '^[\s\x{0B}\x{85}\p{Z}]*$') AS b_sec,
+         days IS NULL OR regexp_matches(days, '^[\s\x{0B}\x{85}\p{Z}]*$') AS b_days,
+         start_time IS NULL OR regexp_matches(start_time, '^[\s\x{0B}\x{85}\p{Z}]*$') AS b_start,
+         end_time IS NULL OR regexp_matches(end_time, '^[\s\x{0B}\x{85}\p{Z}]*$') AS b_end,
+         building IS NULL OR regexp_matches(building, '^[\s\x{0B}\x{85}\p{Z}]*$') AS b_bld,
+         regexp_replace(room, '\.[0-9]+$', '') AS room2,
+         section, days, start_time, end_time, building
+  FROM sections WHERE deleted IS NULL),
+t AS (
+  SELECT row_id, confirmed,
+    '#' || CASE WHEN b_sec THEN '?' ELSE section END || ': ' ||
+    CASE WHEN b_days AND b_start AND b_end THEN '?'
+         WHEN NOT b_days AND b_start AND b_end THEN days || ' ?'
+         ELSE CASE WHEN b_days THEN '?' ELSE days END || ' ' || CASE WHEN b_start THEN '?' ELSE start_time END
+              || '-' || CASE WHEN b_end THEN '?' ELSE end_time END END ||
+    ' in ' || CASE WHEN b_bld THEN '?' ELSE building END ||
+    CASE WHEN room2 IS NULL OR regexp_matches(room2, '^[\s\x{0B}\x{85}\p{Z}]*$') THEN '?' ELSE room2 END ||
+    ', ' || CASE WHEN enrollment IS NOT NULL AND enrollment_cap IS NOT NULL
+                 THEN CAST(enrollment AS VARCHAR) || ' / ' || CAST(enrollment_cap AS VARCHAR) || ' students'
+                 WHEN enrollment IS NOT NULL THEN CAST(enrollment AS VARCHAR) || ' students'
+                 WHEN enrollment_cap IS NOT NULL THEN 'max ' || CAST(enrollment_cap AS VARCHAR) || ' students'
+                 ELSE 'room max' END AS text
+  FROM s),
+y AS (SELECT row_id, confirmed,
+             CASE WHEN regexp_full_match(text, '([?#:, ]|in|room max)*') THEN 'yes' ELSE text END AS text FROM t)
+SELECT row_id, CASE WHEN coalesce(confirmed, false) THEN text ELSE '<i><u>' || text || '</u></i>' END AS text FROM y
+"""
+
+WITH_ROW_ID_SQL = r"""
+SELECT row_number() OVER (ORDER BY class ASC NULLS LAST,
+         3 * try_cast(nullif(regexp_extract(term, '[0-9]{4}'), '') AS INTEGER)
+           + CASE nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1
+                 WHEN 'Fall' THEN 2 END ASC NULLS LAST,
+         row_id) AS seq,
+       row_id
+FROM sections WHERE deleted IS NULL
+"""
+
+PAGE_ROWS_SQL = r"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY class ASC NULLS LAST, row_id) - 1 AS position, row_id, class
+  FROM sections WHERE deleted IS NULL)
+WHERE position >= 1000 AND position < 1050
+"""
+
+SEARCH_ROWS_SQL = r"""
+SELECT row_id FROM sections
+WHERE (coalesce(contains(lower(term), 'hybrid'), false) OR coalesce(contains(lower(class), 'hybrid'), false)
+       OR coalesce(contains(lower(section), 'hybrid'), false) OR coalesce(contains(lower(subtitle), 'hybrid'), false)
+       OR coalesce(contains(lower(instructor_id), 'hybrid'), false) OR coalesce(contains(lower(building), 'hybrid'), false)
+       OR coalesce(contains(lower(room), 'hybrid'), false) OR coalesce(contains(lower(days), 'hybrid'), false)
+       OR coalesce(contains(lower(start_time), 'hybrid'), false) OR coalesce(contains(lower(end_time), 'hybrid'), false)
+       OR coalesce(contains(lower(notes), 'hybrid'), false))
+  AND (coalesce(contains(lower(term), '2024'), false) OR coalesce(contains(lower(class), '2024'), false)
+       OR coalesce(contains(lower(section), '2024'), false) OR coalesce(contains(lower(subtitle), '2024'), false)
+       OR coalesce(contains(lower(instructor_id), '2024'), false) OR coalesce(contains(lower(building), '2024'), false)
+       OR coalesce(contains(lower(room), '2024'), false) OR coalesce(contains(lower(days), '2024'), false)
+       OR coalesce(contains(lower(start_time), '2024'), false) OR coalesce(contains(lower(end_time), '2024'), false)
+       OR coalesce(contains(lower(notes), '2024'), false))
+  AND coalesce(contains(lower(days), 'mw'), false)
+"""
+
+ROOM_CATALOG_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY label) AS INTEGER) AS rank, label FROM (
+  SELECT DISTINCT 'BESC ' || regexp_replace(room, '\.[0-9]+$', '') AS label
+  FROM sections WHERE building = 'BESC' AND room IS NOT NULL)
+"""
+
+TIMESLOT_CATALOG_SQL = r"""
+WITH t AS (
+  SELECT days, start_time, end_time, min(row_id) AS first_row
+  FROM sections WHERE days IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+  GROUP BY days, start_time, end_time),
+p AS (
+  SELECT *, upper(days) AS udays,
+         nullif(regexp_extract(start_time, '^([0-9]{1,2}):([0-9]{2})([ap])', 1), '') AS h,
+         nullif(regexp_extract(start_time, '^([0-9]{1,2}):([0-9]{2})([ap])', 2), '') AS m,
+         nullif(regexp_extract(start_time, '^([0-9]{1,2}):([0-9]{2})([ap])', 3), '') AS ap
+  FROM t),
+k AS (
+  SELECT *,
+    CASE udays WHEN 'MWF' THEN -4 WHEN 'TTH' THEN -3 WHEN 'MW' THEN -2 WHEN 'WF' THEN -1 ELSE 0 END AS pin,
+    CASE WHEN CAST(h AS INTEGER) BETWEEN 1 AND 12 AND CAST(m AS INTEGER) <= 59
+         THEN (CAST(h AS INTEGER) % 12 + CASE WHEN ap = 'p' THEN 12 ELSE 0 END) * 60 + CAST(m AS INTEGER) END AS minutes
+  FROM p)
+SELECT CAST(row_number() OVER (ORDER BY pin, udays, minutes ASC NULLS LAST, first_row) AS INTEGER) AS rank,
+       udays || ': ' || start_time || '-' || end_time AS label, udays AS days, start_time, end_time
+FROM k
+"""

@@ -137,3 +137,91 @@ def stamp_local_time(ts, zone: str = LOCAL_ZONE):
 
 def selected_columns(labels: Sequence[str]) -> list[str]:
     return [T.column_name(t) for t in labels]
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under
+# their names; tests compare each job with its statement.
+
+PARSE_TERMS_SQL = r"""
+WITH p AS (
+  SELECT row_id, term, regexp_matches(term, '(Spring|Summer|Fall) [0-9]{4}') AS valid,
+         try_cast(nullif(regexp_extract(term, '[0-9]{4}'), '') AS INTEGER) AS year,
+         nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') AS season
+  FROM sections)
+SELECT row_id, term, valid, year, season,
+       CAST(CASE season WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 WHEN 'Fall' THEN 2 END AS INTEGER) AS season_index,
+       CAST(3 * year + CASE season WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 WHEN 'Fall' THEN 2 END AS INTEGER) AS term_ord
+FROM p
+"""
+
+ASSIGN_TERMS_SQL = r"""
+SELECT row_id, created,
+       CASE WHEN month(created) < 5 THEN 'Spring' WHEN month(created) < 8 THEN 'Summer' ELSE 'Fall' END
+         || ' ' || CAST(year(created) AS VARCHAR) AS created_term,
+       CASE WHEN month(created) < 5 THEN 'Spring' ELSE 'Fall' END
+         || ' ' || CAST(year(created) AS VARCHAR) AS created_term_no_summer
+FROM sections
+"""
+
+SHIFT_TERMS_SQL = r"""
+WITH d AS (SELECT DISTINCT term FROM sections WHERE term IS NOT NULL),
+p AS (SELECT term, try_cast(nullif(regexp_extract(term, '[0-9]{4}'), '') AS INTEGER) AS year,
+             nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') AS season FROM d)
+SELECT term, season || ' ' || CAST(year + 2 AS VARCHAR) AS same_season,
+       CASE WHEN season IS NOT NULL THEN 'Fall ' || CAST(year + 2 AS VARCHAR) END AS fall
+FROM p
+"""
+
+COMPARE_TERMS_SQL = r"""
+WITH p AS (
+  SELECT row_id, term,
+         CAST(3 * 2025 + 2 - (3 * try_cast(nullif(regexp_extract(term, '[0-9]{4}'), '') AS INTEGER)
+           + CASE nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1
+                 WHEN 'Fall' THEN 2 END) AS INTEGER) AS distance
+  FROM sections)
+SELECT row_id, term, distance, distance < 0 AS is_after, distance > 0 AS is_before FROM p
+"""
+
+TERM_SPINE_SQL = r"""
+WITH f AS (SELECT arg_min(term, row_id) AS term FROM sections),
+o AS (SELECT 3 * CAST(regexp_extract(term, '[0-9]{4}') AS INTEGER)
+             + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END AS lo
+      FROM f),
+s AS (SELECT lo, unnest(generate_series(lo, 3 * 2030 + 2)) AS term_ord FROM o)
+SELECT CAST(term_ord - lo + 1 AS INTEGER) AS seq,
+       CASE term_ord % 3 WHEN 0 THEN 'Spring' WHEN 1 THEN 'Summer' ELSE 'Fall' END || ' '
+         || CAST(term_ord // 3 AS VARCHAR) AS term,
+       CAST(term_ord AS INTEGER) AS term_ord
+FROM s
+"""
+
+CLASSIFY_TERMS_SQL = r"""
+WITH d AS (SELECT DISTINCT term FROM sections WHERE regexp_matches(term, '(Spring|Summer|Fall) [0-9]{4}')),
+p AS (SELECT term, CAST(3 * CAST(regexp_extract(term, '[0-9]{4}') AS INTEGER)
+             + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END
+             AS INTEGER) AS term_ord FROM d)
+SELECT term, term_ord,
+       CASE WHEN term_ord < 3 * 2025 + 2 THEN 'Past' WHEN term_ord = 3 * 2025 + 2 THEN 'Current' ELSE 'Future' END AS status
+FROM p
+"""
+
+FILTER_TERMS_SQL = r"""
+WITH p AS (
+  SELECT row_id, term,
+         CAST(3 * try_cast(nullif(regexp_extract(term, '[0-9]{4}'), '') AS INTEGER)
+           + CASE nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1
+                 WHEN 'Fall' THEN 2 END AS INTEGER) AS term_ord
+  FROM sections WHERE deleted IS NULL)
+SELECT row_id, term, term_ord FROM p WHERE term_ord BETWEEN 3 * 2024 AND 3 * 2025 + 2
+"""
+
+DROP_SUMMERS_SQL = r"""
+SELECT row_id, term FROM sections
+WHERE deleted IS NULL AND nullif(regexp_extract(term, 'Spring|Summer|Fall'), '') <> 'Summer'
+"""
+
+STAMP_LOCAL_TIME_SQL = r"""
+SELECT request_id, requested_at,
+       CAST(timezone('America/Denver', timezone('UTC', requested_at)) AS TIMESTAMP) AS local_time
+FROM absence_requests
+"""
