@@ -417,3 +417,183 @@ def change_summary(changes: ChangeSet) -> DataFrame:
         F.count_if(kind == "delete").alias("n_delete"),
         (F.count_if(kind == "add") + F.count_distinct(F.when(kind != "add", F.col("row_id")))).alias("n_pending"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under
+# their names; tests compare each job with its statement.  The current term
+# is Fall 2025 (ordinal 3 * 2025 + 2); local times are America/Denver.
+
+_TERM_ORD_SQL = (
+    "3 * try_cast(nullif(regexp_extract({t}, '[0-9]{{4}}'), '') AS INTEGER) + CASE nullif(regexp_extract({t}, "
+    "'Spring|Summer|Fall'), '') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 WHEN 'Fall' THEN 2 END"
+)
+_NOT_FUTURE_SQL = (
+    "(term IS NOT NULL AND term <> '' AND NOT coalesce(regexp_matches(term, '(Spring|Summer|Fall) [0-9]{4}') AND "
+    + _TERM_ORD_SQL.format(t="term")
+    + " > 6077, false))"
+)
+
+VALIDATE_REQUESTS_SQL = rf"""
+WITH a AS (
+  SELECT 'absence' AS kind, request_id, list_filter([
+      CASE WHEN instructor_id IS NULL OR instructor_id = '' THEN 'missing_instructor' END,
+      CASE WHEN term IS NULL OR term = '' THEN 'missing_term' END,
+      CASE WHEN reason IS NULL OR reason = '' THEN 'missing_reason' END,
+      CASE WHEN {_NOT_FUTURE_SQL} THEN 'term_not_future' END], lambda x: x IS NOT NULL) AS errors
+  FROM absence_requests),
+c AS (
+  SELECT 'class' AS kind, request_id, list_filter([
+      CASE WHEN instructor_id IS NULL OR instructor_id = '' THEN 'missing_instructor' END,
+      CASE WHEN term IS NULL OR term = '' THEN 'missing_term' END,
+      CASE WHEN class IS NULL OR class = '' THEN 'missing_class' END,
+      CASE WHEN coalesce(regexp_matches(class, 'new|4700|5700'), false) AND (subtitle IS NULL OR subtitle = '')
+           THEN 'missing_subtitle' END,
+      CASE WHEN {_NOT_FUTURE_SQL} THEN 'term_not_future' END], lambda x: x IS NOT NULL) AS errors
+  FROM class_requests)
+SELECT kind, request_id, errors, len(errors) = 0 AS valid FROM a
+UNION ALL
+SELECT kind, request_id, errors, len(errors) = 0 FROM c
+"""
+
+NORMALIZE_REQUESTS_SQL = r"""
+WITH j AS (
+  SELECT *, array_to_string(list_filter(list_concat([instructor_id], coalesce(co_instructors, [])), lambda x: x IS NOT NULL),
+                            ', ') AS joined
+  FROM class_requests)
+SELECT request_id, term, class, nullif(joined, '') AS instructor_id,
+       CASE WHEN coalesce(regexp_matches(class, 'new|4700|5700'), false) AND subtitle IS NOT NULL AND subtitle <> ''
+            THEN subtitle END AS subtitle,
+       CASE WHEN section IS NOT NULL AND section <> '' THEN section END AS section,
+       try_cast(nullif(regexp_extract(max_students, '[0-9]+'), '') AS INTEGER) AS enrollment_cap,
+       nullif(regexp_extract(room_id, '^[^ ]+'), '') AS building,
+       nullif(regexp_extract(room_id, '(?s) (.+)', 1), '') AS room,
+       nullif(regexp_extract(timeslot, '^[^:]+'), '') AS days,
+       nullif(regexp_extract(timeslot, ': ([^-]+)', 1), '') AS start_time,
+       nullif(regexp_extract(timeslot, '(?s)-(.+)', 1), '') AS end_time,
+       notes
+FROM j
+"""
+
+ADD_ABSENCES_SQL = rf"""
+WITH v AS (
+  SELECT *, row_number() OVER (ORDER BY request_id) AS seq FROM absence_requests
+  WHERE instructor_id IS NOT NULL AND instructor_id <> '' AND term IS NOT NULL AND term <> ''
+    AND reason IS NOT NULL AND reason <> '' AND NOT {_NOT_FUTURE_SQL})
+SELECT (SELECT coalesce(max(row_id), 0) FROM not_teaching) + seq AS row_id, term, instructor_id, reason,
+       CAST(timezone('America/Denver', timezone('UTC', requested_at)) AS TIMESTAMP) AS created,
+       CAST(NULL AS TIMESTAMP) AS deleted
+FROM v
+"""
+
+ADD_SECTIONS_SQL = rf"""
+WITH v AS (
+  SELECT request_id, requested_at, row_number() OVER (ORDER BY request_id) AS seq FROM class_requests
+  WHERE instructor_id IS NOT NULL AND instructor_id <> '' AND term IS NOT NULL AND term <> ''
+    AND class IS NOT NULL AND class <> ''
+    AND NOT (coalesce(regexp_matches(class, 'new|4700|5700'), false) AND (subtitle IS NULL OR subtitle = ''))
+    AND NOT {_NOT_FUTURE_SQL}),
+n AS ({NORMALIZE_REQUESTS_SQL})
+SELECT (SELECT coalesce(max(row_id), 0) FROM sections) + v.seq AS row_id, n.term, n.class, n.section, n.subtitle,
+       n.instructor_id, n.enrollment_cap, n.building, n.room, n.days, n.start_time, n.end_time,
+       CAST(timezone('America/Denver', timezone('UTC', v.requested_at)) AS TIMESTAMP) AS created,
+       false AS confirmed, n.notes
+FROM v JOIN n USING (request_id)
+"""
+
+REMOVE_ABSENCES_SQL = rf"""
+WITH r AS (SELECT * FROM removal_requests WHERE kind = 'absence'),
+latest AS ({S.LATEST_ABSENCES_SQL}),
+t AS (SELECT l.row_id, min(r.request_id) AS request_id FROM r JOIN latest l
+        ON l.instructor_id = r.instructor_id AND l.term = r.term GROUP BY l.row_id)
+SELECT t.row_id, t.request_id,
+       CAST(timezone('America/Denver', timezone('UTC', r.requested_at)) AS TIMESTAMP) AS deleted
+FROM t JOIN r USING (request_id)
+"""
+
+_SECTION_TARGETS_SQL = rf"""
+r AS (SELECT * FROM removal_requests WHERE kind = 'section'),
+a AS ({S.SECTION_ASSIGNMENTS_SQL}),
+t AS (SELECT a.row_id, min(r.request_id) AS request_id FROM r JOIN a
+        ON a.class = r.class AND a.instructor_id = r.instructor_id AND a.term = r.term
+      WHERE NOT a.canceled GROUP BY a.row_id)
+"""
+
+UNSCHEDULE_SECTIONS_SQL = rf"""
+WITH {_SECTION_TARGETS_SQL}
+SELECT t.row_id, t.request_id,
+       CAST(timezone('America/Denver', timezone('UTC', r.requested_at)) AS TIMESTAMP) AS deleted
+FROM t JOIN r USING (request_id)
+"""
+
+STAGE_DELETES_SQL = rf"""
+WITH {_SECTION_TARGETS_SQL}
+SELECT row_id, true AS _delete, request_id AS first_request_id FROM t
+"""
+
+CELLS_BY_ROW_SQL = r"""
+SELECT row_id, list_sort(list(DISTINCT column_name)) AS columns, count(*) AS edits FROM section_edits GROUP BY row_id
+"""
+
+LOOKUP_ROWS_SQL = r"""
+SELECT row_id, term, class, instructor_id FROM sections
+WHERE row_id IN (SELECT row_id FROM section_edits)
+"""
+
+
+def _edit_value_sql(column: str) -> str:
+    kind = {f.name: f.dataType for f in DECLARED["sections"].fields}[column]
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        return (
+            "CASE WHEN regexp_full_match(new_value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            "THEN try_cast(trunc(CAST(new_value AS DOUBLE)) AS INTEGER) END"
+        )
+    if isinstance(kind, T.BooleanType):
+        return "CASE lower(new_value) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    if isinstance(kind, T.TimestampNTZType):
+        return (
+            "CASE WHEN regexp_full_match(new_value, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+            "THEN try_strptime(new_value, '%Y-%m-%d %H:%M:%S') END"
+        )
+    return "new_value"
+
+
+_EDITABLE = [c for c in SECTION_COLUMNS if c != "row_id"]
+_CONVERTS = " ".join(f"WHEN '{c}' THEN ({_edit_value_sql(c)}) IS NOT NULL" for c in _EDITABLE)
+
+_WINNERS_SQL = f"""
+log AS (SELECT DISTINCT row_id, column_name, new_value, edited_at, editor FROM section_edits),
+ok AS (SELECT * FROM log
+       WHERE row_id IN (SELECT row_id FROM sections)
+         AND column_name IN ({", ".join(f"'{c}'" for c in _EDITABLE)})
+         AND (new_value IS NULL OR CASE column_name {_CONVERTS} END)),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY row_id, column_name
+                                                 ORDER BY edited_at DESC, new_value DESC NULLS LAST) AS rn FROM ok)
+        WHERE rn = 1),
+wide AS (SELECT row_id, {", ".join(
+    f"bool_or(column_name = '{c}') AS s_{c}, max(CASE WHEN column_name = '{c}' THEN {_edit_value_sql(c)} END) AS v_{c}"
+    for c in _EDITABLE)}
+         FROM win GROUP BY row_id)
+"""
+
+APPLY_SECTION_EDITS_SQL = f"""
+WITH {_WINNERS_SQL}
+SELECT s.row_id, {", ".join(f"CASE WHEN coalesce(w.s_{c}, false) THEN w.v_{c} ELSE s.{c} END AS {c}" for c in _EDITABLE)}
+FROM sections s LEFT JOIN wide w USING (row_id)
+"""
+
+
+def _same_sql(column: str, old: str, new: str) -> str:
+    kind = {f.name: f.dataType for f in DECLARED["sections"].fields}[column]
+    if isinstance(kind, T.StringType):
+        return f"(nullif({old}, '') IS NOT DISTINCT FROM nullif({new}, ''))"
+    return f"({old} IS NOT DISTINCT FROM {new})"
+
+
+STAGE_UPDATES_SQL = f"""
+WITH {_WINNERS_SQL},
+c AS (SELECT w.row_id, list_sort(list_filter([{", ".join(
+    f"CASE WHEN coalesce(w.s_{c}, false) AND NOT {_same_sql(c, 's.' + c, 'w.v_' + c)} THEN '{c}' END"
+    for c in _EDITABLE)}], lambda x: x IS NOT NULL)) AS changed_columns
+      FROM wide w JOIN sections s USING (row_id))
+SELECT row_id, changed_columns, len(changed_columns) > 0 AS _update FROM c
+"""

@@ -352,3 +352,131 @@ def path_detail(
     )
     numbered = R.with_row_id(wide, ["_part", "_pos"], "row")
     return numbered.select("row", "Category", "Class", "Title", "relevance_for_this_path", *names)
+
+
+# Reference SQL (DuckDB) over the raw tables registered as views under
+# their names; tests compare each job with its statement.
+
+_CREDITS_SQL = (
+    r"""CASE WHEN regexp_matches(regexp_replace(credits, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'),"""
+    r"""'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN try_cast(trunc(CAST(regexp_replace(credits,"""
+    r"""'^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) AS INTEGER) END"""
+)
+
+PATH_CATALOG_SQL = rf"""
+WITH c AS (SELECT row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS_SQL} AS credits,
+                  coalesce(inactive, false) AS inactive FROM classes),
+k AS (SELECT *, class AS path_class, false AS is_alias FROM c
+      UNION ALL
+      SELECT *, regexp_replace(class, '/5[0-9]{{3}}', '') AS path_class, true AS is_alias FROM c
+      WHERE regexp_matches(class, '4[0-9]{{3}}/5[0-9]{{3}}')),
+f AS (SELECT *, row_number() OVER (PARTITION BY path_class ORDER BY is_alias, row_id) AS rn FROM k),
+n AS (SELECT *, nullif(regexp_extract(class, '^[^0-9]+'), '') AS program,
+             try_cast(nullif(regexp_extract(class, '[0-9]+'), '') AS INTEGER) AS number FROM f WHERE rn = 1)
+SELECT row_id, class, path_class, is_alias, title, credits, inactive, program, number,
+       coalesce(number BETWEEN 3000 AND 4999, false) AS upper_division
+FROM n
+"""
+
+PATH_RECOMMENDATIONS_SQL = r"""
+WITH f AS (
+  SELECT *, last_value(path_id IGNORE NULLS) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fpath,
+            last_value(category IGNORE NULLS) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fcat
+  FROM paths),
+s AS (
+  SELECT row_id, fpath AS path_id, fcat AS category, class, reason,
+         first_value(path) OVER (PARTITION BY fpath ORDER BY row_id) AS path,
+         first_value(url) OVER (PARTITION BY fpath ORDER BY row_id) AS url,
+         first_value(category_description) OVER (PARTITION BY fpath, fcat ORDER BY row_id) AS category_description,
+         first_value(rec_min) OVER (PARTITION BY fpath, fcat ORDER BY row_id) AS rec_min
+  FROM f),
+n AS (SELECT *, CASE WHEN rec_min IS NULL OR rec_min = '' THEN NULL ELSE substr(rec_min, 1, 1) END AS n FROM s)
+SELECT row_id, path_id, path, url, coalesce(path, 'NA') || ' (' || coalesce(path_id, 'NA') || ')' AS path_w_id,
+       category,
+       CASE WHEN n IS NULL THEN category
+            WHEN regexp_matches(n, '^[0-9]$') THEN coalesce(category, 'NA') || ' (at least ' || n || ' recommended)'
+            ELSE coalesce(category, 'NA') || ' (take ' || rec_min || ')' END AS category_info,
+       category_description, rec_min, n, class, reason
+FROM n
+"""
+
+LABEL_REQUIREMENTS_SQL = rf"""
+SELECT DISTINCT path_id, category, rec_min, n, category_info FROM ({PATH_RECOMMENDATIONS_SQL})
+"""
+
+_RESOLVED = rf"""
+r AS ({PATH_RECOMMENDATIONS_SQL}),
+pc AS ({PATH_CATALOG_SQL}),
+j AS (SELECT r.row_id, r.path_id, r.category, r.category_info, r.n, r.class AS path_class, pc.class, pc.title, pc.credits,
+             pc.program, pc.upper_division
+      FROM r LEFT JOIN pc ON r.class IS NOT DISTINCT FROM pc.path_class)
+"""
+
+RESOLVE_PATH_CLASSES_SQL = rf"""
+WITH {_RESOLVED}
+SELECT row_id, path_id, category, path_class, class, title, credits, program, upper_division FROM j
+"""
+
+GROUP_QUOTA_SQL = rf"""
+WITH {_RESOLVED},
+t AS (SELECT *, count(*) OVER (PARTITION BY path_id, category) AS total FROM j)
+SELECT row_id, path_id, category, class, total,
+       CASE WHEN n = 'a' THEN 'take' WHEN n IS NULL THEN NULL ELSE n || '/' || CAST(total AS VARCHAR) END AS recommendation
+FROM t
+"""
+
+GROUP_TIER_SQL = rf"""
+WITH {_RESOLVED},
+g AS (SELECT class,
+             bool_or(contains(coalesce(category, ''), 'Required') OR contains(coalesce(category, ''), 'required')) AS req,
+             bool_or(contains(coalesce(category, ''), 'Strongly') OR contains(coalesce(category, ''), 'strongly')) AS strong,
+             bool_or(contains(coalesce(category_info, ''), 'Recommended') OR contains(coalesce(category_info, ''), 'recommended')) AS rec,
+             first(program ORDER BY row_id) AS program
+      FROM j GROUP BY class),
+k AS (SELECT class, CASE WHEN req THEN 1 WHEN strong THEN 2 WHEN rec THEN 3
+                         WHEN coalesce(program = 'ERTH', false) THEN 5 ELSE 4 END AS tier_rank FROM g)
+SELECT class, CASE tier_rank WHEN 1 THEN 'Required classes' WHEN 2 THEN 'Strongly recommended in some paths'
+                             WHEN 3 THEN 'Recommended in some paths' WHEN 4 THEN 'Other upper division classes'
+                             ELSE 'Other ERTH upper division classes' END AS tier,
+       CAST(tier_rank AS INTEGER) AS tier_rank
+FROM k
+"""
+
+PATH_LIST_SQL = rf"""
+WITH r AS ({PATH_RECOMMENDATIONS_SQL}),
+f AS (SELECT path_w_id, min(row_id) AS first_row_id FROM r GROUP BY path_w_id)
+SELECT 1 AS rank, 'ALL' AS path_w_id, CAST(NULL AS BIGINT) AS first_row_id
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY first_row_id) AS INTEGER), path_w_id, first_row_id FROM f
+"""
+
+CLASS_AVAILABILITY_SQL = rf"""
+WITH pc AS ({PATH_CATALOG_SQL}),
+o AS (SELECT regexp_replace(class, '[ \r\n]', '', 'g') AS class, term FROM sections
+      WHERE deleted IS NULL AND NOT coalesce(canceled, false)),
+a AS (SELECT pc.row_id AS class_row_id, pc.class, pc.program,
+             bool_or(o.term = 'Fall 2025') AS t1, bool_or(o.term = 'Spring 2026') AS t2, bool_or(o.term = 'Fall 2026') AS t3,
+             bool_or(o.term = 'Spring 2027') AS t4, bool_or(o.term = 'Fall 2027') AS t5
+      FROM pc LEFT JOIN o ON o.class = pc.class WHERE NOT pc.is_alias GROUP BY pc.row_id, pc.class, pc.program)
+SELECT class_row_id, class,
+  CASE WHEN coalesce(t1, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2025,
+  CASE WHEN coalesce(t2, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2026,
+  CASE WHEN coalesce(t3, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2026,
+  CASE WHEN coalesce(t4, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2027,
+  CASE WHEN coalesce(t5, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2027
+FROM a
+"""
+
+REMAINING_ELECTIVES_SQL = rf"""
+WITH r AS ({PATH_RECOMMENDATIONS_SQL}),
+pc AS ({PATH_CATALOG_SQL}),
+first_path AS (SELECT arg_min(path_id, row_id) AS path_id FROM r WHERE path_id IS NOT NULL),
+listed AS (SELECT class FROM r WHERE path_id = (SELECT path_id FROM first_path)),
+rem AS (SELECT pc.*, CASE WHEN program = 'ERTH' THEN 0 ELSE 1 END AS part FROM pc
+        WHERE upper_division AND program IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.class IS NOT DISTINCT FROM pc.path_class)),
+f AS (SELECT *, row_number() OVER (PARTITION BY class ORDER BY part, is_alias, row_id) AS rn FROM rem)
+SELECT row_number() OVER (ORDER BY part, is_alias, row_id) AS rank, class, path_class, program,
+       CASE WHEN part = 0 THEN 'Other ERTH upper division classes' ELSE 'Other upper division classes' END AS category_info
+FROM f WHERE rn = 1
+"""
