@@ -6,7 +6,7 @@ so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed from key codes: space, carriage return and line feed
@@ -40,9 +40,14 @@ def strip_room_tail(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for null or text made only of white space."""
+    """True for null or text made only of white space.
+
+    Text whose first character is printable ASCII is never blank, which
+    settles almost every value without running the Unicode pattern.
+    """
     c = col_of(c)
-    return c.isNull() | c.rlike(BLANK)
+    first = F.ascii(c)
+    return c.isNull() | (~first.between(33, 126) & c.rlike(BLANK))
 
 
 def is_missing(c: Column | str) -> Column:
@@ -168,6 +173,70 @@ def section_text(
     ).otherwise(F.concat(F.lit(UNCONFIRMED_OPEN), text, F.lit(UNCONFIRMED_CLOSE)))
 
 
+def with_section_text(
+    df: DataFrame,
+    name: str = "text",
+    include_section: bool = True,
+    include_day_time: bool = True,
+    include_location: bool = True,
+    include_enrollment: bool = True,
+    canceled_status: bool = False,
+) -> DataFrame:
+    """Add ``name`` with each row's section text (as ``section_text``),
+    computing every blank test and the text once per row.
+
+    With ``canceled_status`` a canceled row gets 'canceled' instead (the
+    schedule cell contribution).  Expects the section columns by their
+    usual names.
+    """
+    blanks = {f"_b_{c}": is_blank(c) for c in ("section", "days", "start_time", "end_time", "building", "room")}
+    staged = df.withColumns(blanks)
+
+    def shown(c: str) -> Column:
+        return F.when(F.col(f"_b_{c}"), F.lit("?")).otherwise(F.col(c))
+
+    parts: list[Column] = []
+    if include_section:
+        parts.append(F.concat(F.lit("#"), shown("section")))
+        if include_day_time or include_location or include_enrollment:
+            parts.append(F.lit(": "))
+    if include_day_time:
+        b_start, b_end = F.col("_b_start_time"), F.col("_b_end_time")
+        parts.append(
+            F.when(F.col("_b_days") & b_start & b_end, F.lit("?"))
+            .when(b_start & b_end, F.concat(F.col("days"), F.lit(" ?")))
+            .otherwise(F.concat(shown("days"), F.lit(" "), shown("start_time"), F.lit("-"), shown("end_time")))
+        )
+    if include_location:
+        if include_day_time:
+            parts.append(F.lit(" "))
+        parts.append(F.concat(F.lit("in "), shown("building"), shown("room")))
+    if include_enrollment:
+        if include_day_time or include_location:
+            parts.append(F.lit(", "))
+        e, cap = F.col("enrollment").cast("string"), F.col("enrollment_cap").cast("string")
+        parts.append(
+            F.when(e.isNotNull() & cap.isNotNull(), F.concat(e, F.lit(" / "), cap, F.lit(" students")))
+            .when(e.isNotNull(), F.concat(e, F.lit(" students")))
+            .when(cap.isNotNull(), F.concat(F.lit("max "), cap, F.lit(" students")))
+            .otherwise(F.lit("room max"))
+        )
+    if parts:
+        staged = staged.withColumn("_text", F.concat(*parts))
+        staged = staged.withColumn(
+            "_text", F.when(F.col("_text").rlike(PLACEHOLDERS_ONLY), F.lit("yes")).otherwise(F.col("_text"))
+        )
+        text = F.when(is_true("confirmed"), F.col("_text")).otherwise(
+            F.concat(F.lit(UNCONFIRMED_OPEN), F.col("_text"), F.lit(UNCONFIRMED_CLOSE))
+        )
+    else:
+        text = F.lit("yes")
+    if canceled_status:
+        text = F.when(is_true("canceled"), F.lit("canceled")).otherwise(text)
+    out = staged.withColumn(name, text)
+    return out.drop(*blanks, "_text")
+
+
 def cell_status(
     canceled: Column | str = "canceled",
     include_section: bool = False,

@@ -183,8 +183,9 @@ def run_inactive_grid(spark: SparkSession, source_dir: str, terms: Sequence[str]
 
 def run_cell_status(spark: SparkSession, source_dir: str) -> DataFrame:
     (sections,) = _load(spark, source_dir, "sections")
-    return S.section_assignments(sections).select(
-        "row_id", "member", "instructor_id", X.cell_status().alias("status")
+    assigned = S.section_assignments(sections)
+    return X.with_section_text(assigned, "status", include_section=False, canceled_status=True).select(
+        "row_id", "member", "instructor_id", "status"
     )
 
 

@@ -99,11 +99,13 @@ def instructor_roster(instructors: DataFrame) -> DataFrame:
     )
 
 
-def instructor_order(instructors: DataFrame, pinned_last: Sequence[str] = PINNED_LAST_INSTRUCTORS) -> DataFrame:
-    """(label, instructor_rank): display order of instructor labels.
+def instructor_order_keys(
+    instructors: DataFrame, pinned_last: Sequence[str] = PINNED_LAST_INSTRUCTORS
+) -> DataFrame:
+    """(label, _pin, _first): sort keys of each instructor label.
 
-    Rows are ordered by first name (nulls last), then position; each label
-    takes its first position; pinned placeholder people go last in order.
+    A label sorts by its first position when rows are ordered by first name
+    (nulls last), then row_id; pinned placeholder people go last in order.
     """
     roster = instructor_roster(instructors).withColumn(
         "label", F.concat(F.col("full_name"), X.inactive_suffix("inactive"))
@@ -112,13 +114,34 @@ def instructor_order(instructors: DataFrame, pinned_last: Sequence[str] = PINNED
         F.min(F.struct(F.col("first_name").isNull().alias("n"), F.col("first_name").alias("f"),
                        F.col("row_id").alias("r"))).alias("_first")
     )
-    firsts = firsts.withColumn("_pin", R.pinned_order_key("label", last=pinned_last))
-    ordered = R.with_row_id(
-        firsts, ["_pin", "_first.n", "_first.f", "_first.r", "label"], "instructor_rank"
-    )
+    return firsts.withColumn("_pin", R.pinned_order_key("label", last=pinned_last))
+
+
+INSTRUCTOR_SORT = ("_pin", "_first.n", "_first.f", "_first.r")
+
+
+def instructor_order(instructors: DataFrame, pinned_last: Sequence[str] = PINNED_LAST_INSTRUCTORS) -> DataFrame:
+    """(label, instructor_rank): display order of instructor labels."""
+    keys = instructor_order_keys(instructors, pinned_last)
+    ordered = R.with_row_id(keys, [*INSTRUCTOR_SORT, "label"], "instructor_rank")
     return ordered.select("label", F.col("instructor_rank").cast("int"))
 
 
+def catalog_rows(classes: DataFrame) -> DataFrame:
+    """Catalog rows keyed for reports, with ``class_first_row``: the first
+    row_id of the cleaned code, which orders classes as the catalog does."""
+    clean = classes.select(
+        F.col("row_id").alias("class_row_id"),
+        X.strip_key("class").alias("class"),
+        "title",
+        F.col("credits").cast("int").alias("credits"),
+        X.is_true("inactive").alias("class_inactive"),
+        "type",
+    ).where(F.col("class").isNotNull())
+    firsts = clean.groupBy("class").agg(F.min("class_row_id").alias("class_first_row"))
+    return clean.join(firsts, "class")
+
+
 def instructor_labels(instructors: DataFrame) -> DataFrame:
     """Roster rows with the display label used in reports."""
     return instructor_roster(instructors).select(
@@ -240,14 +263,17 @@ def assigned_texts(sections: DataFrame, classes: DataFrame, opts: MatrixOptions)
     catalog_codes = X.strip_key("class")
     known = classes.select(catalog_codes.alias("class")).where(F.col("class").isNotNull())
     assignments = assignments.join(known.distinct(), "class", "left_semi")
-    status = X.cell_status(
+    with_text = X.with_section_text(
+        assignments,
+        "text",
         include_section=opts.include_section,
         include_day_time=opts.include_day_time,
         include_location=opts.include_location,
         include_enrollment=opts.include_enrollment,
+        canceled_status=True,
     )
-    return assignments.select(
-        "row_id", "member", "term", "class", "subtitle", "instructor_id", status.alias("text"),
+    return with_text.select(
+        "row_id", "member", "term", "class", "subtitle", "instructor_id", "text",
         T.term_ord("term").alias("term_ord"),
     )
 
@@ -255,23 +281,24 @@ def assigned_texts(sections: DataFrame, classes: DataFrame, opts: MatrixOptions)
 def group_cells(texts: DataFrame, opts: MatrixOptions) -> DataFrame:
     """One row per (class, subtitle, instructor_id) with the cell text of
     every selected term (null where the group has no section there) and the
-    keys used to break sort ties (earliest term, its lowest row_id)."""
-    sep = opts.separator.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n")
-    aggs = []
-    for i, t in enumerate(opts.terms):
-        t_sql = t.replace("\\", "\\\\").replace("'", "\\'")
-        aggs.append(
-            F.expr(
-                f"listagg(CASE WHEN term = '{t_sql}' THEN text END, '{sep}') "
-                f"WITHIN GROUP (ORDER BY row_id, member)"
-            ).alias(_cell_col(i))
-        )
+    keys used to break sort ties (earliest term, its lowest row_id).
+
+    Texts are first joined per (group, term), then the few rows per group
+    are pivoted to one column per selected term.
+    """
     # Earliest term of the group (unparseable terms last), then its lowest row_id.
     first = F.min(
         F.struct(F.col("term_ord").isNull().alias("n"), F.col("term_ord").alias("o"), F.col("row_id").alias("r"))
     ).alias("_first")
-    cells = texts.groupBy("class", "subtitle", "instructor_id").agg(first, *aggs)
-    return cells.select(
+    per_term = R.ordered_concat(
+        texts, ["class", "subtitle", "instructor_id", "term"], "text", ["row_id", "member"], opts.separator,
+        "value", [first],
+    )
+    cells = [
+        F.max(F.when(F.col("term") == F.lit(t), F.col("value"))).alias(_cell_col(i)) for i, t in enumerate(opts.terms)
+    ]
+    groups = per_term.groupBy("class", "subtitle", "instructor_id").agg(F.min("_first").alias("_first"), *cells)
+    return groups.select(
         "class", "subtitle", "instructor_id",
         F.col("_first.o").alias("first_term_ord"), F.col("_first.r").alias("first_row_id"),
         *[_cell_col(i) for i in range(len(opts.terms))],
@@ -346,10 +373,7 @@ def build_schedule(
     texts = assigned_texts(sections, classes, opts)
     groups = group_cells(texts, opts)
     status = instructor_status(groups, not_teaching, instructors, opts)
-    catalog = class_catalog(classes, with_placeholders=False).select(
-        F.col("row_id").alias("class_row_id"), "class", "title", "credits",
-        F.col("inactive").alias("class_inactive"), "type", "class_rank",
-    )
+    catalog = catalog_rows(classes)
     people = instructor_labels(instructors).select("instructor_row_id", "instructor_id", "instructor")
     rows = (
         groups.join(status, "instructor_id", "left")
@@ -383,19 +407,19 @@ def schedule_matrix(
             "class", "full_title"
         ).distinct()
         rows = rows.join(focus, ["class", "full_title"], "left_semi")
-    order = instructor_order(instructors).withColumnRenamed("label", "instructor")
+    order = instructor_order_keys(instructors).withColumnRenamed("label", "instructor")
     rows = rows.join(order, "instructor", "left")
     wide = rows.select(
         "class", "full_title", "instructor_id", "instructor", *_term_values(opts),
-        "class_rank", "instructor_rank", "first_term_ord", "first_row_id", "class_row_id",
-        "instructor_row_id",
+        "class_first_row", *[F.col(k).alias(f"_i{i}") for i, k in enumerate(INSTRUCTOR_SORT)],
+        "first_term_ord", "first_row_id", "class_row_id", "instructor_row_id",
     )
     numbered = R.with_row_id(
         wide,
         [
-            F.col("class_rank").asc_nulls_last(),
+            F.col("class_first_row").asc_nulls_last(),
             F.col("full_title").asc_nulls_last(),
-            F.col("instructor_rank").asc_nulls_last(),
+            *[F.col(f"_i{i}").asc_nulls_last() for i in range(len(INSTRUCTOR_SORT))],
             F.col("first_term_ord").asc_nulls_last(),
             F.col("first_row_id").asc_nulls_last(),
             F.col("class_row_id").asc_nulls_last(),
@@ -494,10 +518,7 @@ def attach_dimensions(sections: DataFrame, instructors: DataFrame, classes: Data
     """Assigned sections with instructor labels and class details; unknown
     keys keep the row with nulls, repeated dimension keys give one row each."""
     assignments = section_assignments(sections).select("row_id", "member", "class", "instructor_id")
-    catalog = class_catalog(classes, with_placeholders=False).select(
-        F.col("row_id").alias("class_row_id"), "class", "title", "credits",
-        F.col("inactive").alias("class_inactive"), "type",
-    ).where(F.col("class").isNotNull())
+    catalog = catalog_rows(classes).drop("class_first_row")
     people = instructor_labels(instructors).select("instructor_row_id", "instructor_id", "instructor").where(
         F.col("instructor_id").isNotNull()
     )

@@ -64,9 +64,8 @@ def live_offerings(sections: DataFrame) -> DataFrame:
 
 def describe_sections(sections: DataFrame) -> DataFrame:
     """Display text of every live section with all four parts on."""
-    live = sections.where(F.col("deleted").isNull())
-    text = X.section_text(room=X.strip_room_tail("room"))
-    return live.select("row_id", text.alias("text"))
+    live = sections.where(F.col("deleted").isNull()).withColumn("room", X.strip_room_tail("room"))
+    return X.with_section_text(live, "text").select("row_id", "text")
 
 
 def classify_codes(classes: DataFrame) -> DataFrame:
