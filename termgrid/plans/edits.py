@@ -597,3 +597,46 @@ c AS (SELECT w.row_id, list_sort(list_filter([{", ".join(
       FROM wide w JOIN sections s USING (row_id))
 SELECT row_id, changed_columns, len(changed_columns) > 0 AS _update FROM c
 """
+
+
+
+_DIFF_ROWS_SQL = f"""
+WITH {_WINNERS_SQL},
+n AS ({APPLY_SECTION_EDITS_SQL}),
+j AS (SELECT s.row_id, {", ".join(f"s.{c} AS o_{c}, n.{c} AS n_{c}" for c in _EDITABLE)}
+      FROM sections s JOIN n USING (row_id) WHERE s.row_id IN (SELECT row_id FROM wide))
+"""
+
+DIFF_CELLS_SQL = _DIFF_ROWS_SQL + "\nUNION ALL\n".join(
+    f"SELECT row_id, '{c}' AS column_name, CAST(o_{c} AS VARCHAR) AS old_value, CAST(n_{c} AS VARCHAR) AS new_value "
+    f"FROM j WHERE NOT {_same_sql(c, 'o_' + c, 'n_' + c)}"
+    for c in _EDITABLE
+)
+
+_ADDED_ROWS_SQL = f"""
+SELECT row_id, term, class, section, subtitle, instructor_id, CAST(NULL AS INTEGER) AS preenrollment,
+       CAST(NULL AS INTEGER) AS enrollment, enrollment_cap, building, room, days, start_time, end_time, created,
+       CAST(NULL AS TIMESTAMP) AS updated, CAST(NULL AS TIMESTAMP) AS deleted, CAST(NULL AS BOOLEAN) AS canceled,
+       confirmed, notes
+FROM ({ADD_SECTIONS_SQL})
+"""
+
+APPLY_CHANGES_SQL = f"""
+WITH upd AS (SELECT row_id FROM ({STAGE_UPDATES_SQL}) WHERE _update),
+del AS (SELECT row_id FROM ({STAGE_DELETES_SQL})),
+edited AS ({APPLY_SECTION_EDITS_SQL})
+SELECT * FROM sections WHERE row_id NOT IN (SELECT row_id FROM upd) AND row_id NOT IN (SELECT row_id FROM del)
+UNION ALL
+SELECT * FROM edited WHERE row_id IN (SELECT row_id FROM upd) AND row_id NOT IN (SELECT row_id FROM del)
+UNION ALL
+{_ADDED_ROWS_SQL}
+"""
+
+CHANGE_SUMMARY_SQL = f"""
+WITH upd AS (SELECT row_id FROM ({STAGE_UPDATES_SQL}) WHERE _update),
+del AS (SELECT row_id FROM ({STAGE_DELETES_SQL})),
+added AS ({ADD_SECTIONS_SQL})
+SELECT (SELECT count(*) FROM added) AS n_add, (SELECT count(*) FROM upd) AS n_update,
+       (SELECT count(*) FROM del) AS n_delete,
+       (SELECT count(*) FROM added) + (SELECT count(*) FROM (SELECT row_id FROM upd UNION SELECT row_id FROM del)) AS n_pending
+"""

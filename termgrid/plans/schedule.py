@@ -776,3 +776,45 @@ SELECT a.row_id, a.member, a.class, a.instructor_id, cat.class_row_id, inst.inst
        cat.title, cat.credits, cat.class_inactive, cat.type
 FROM a LEFT JOIN inst ON inst.instructor_id = a.instructor_id LEFT JOIN cat ON cat.class = a.class
 """
+
+# Markup escaping as ordered replacements: ampersand first, then the kept tags restored.
+_ESCAPES = (
+    ("'&'", "'&amp;'"), ("'<'", "'&lt;'"), ("'>'", "'&gt;'"), ("chr(10)", "'<br>'"),
+    ("'&lt;i&gt;'", "'<i>'"), ("'&lt;/i&gt;'", "'</i>'"), ("'&lt;u&gt;'", "'<u>'"), ("'&lt;/u&gt;'", "'</u>'"),
+)
+_ESCAPE_SQL = "{c}"
+for _old, _new in _ESCAPES:
+    _ESCAPE_SQL = f"replace({_ESCAPE_SQL}, {_old}, {_new})"
+
+ESCAPE_MARKUP_SQL = (
+    f"SELECT row, {_ESCAPE_SQL.format(c='instructor_id')} AS instructor_id, {_ESCAPE_SQL.format(c='class')} AS class, "
+    f"{_ESCAPE_SQL.format(c='full_title')} AS full_title, {_ESCAPE_SQL.format(c='instructor')} AS Instructor, "
+    + ", ".join(
+        f"{_ESCAPE_SQL.format(c=t)} AS {t}" for t in ("fall_2025", "spring_2026", "fall_2026", "spring_2027", "fall_2027")
+    )
+    + f" FROM ({SCHEDULE_MATRIX_SQL})"
+)
+
+CLASSIFY_CELLS_SQL = rf"""
+WITH c AS ({SCHEDULE_CELLS_SQL}),
+r AS ({ABSENCE_REASONS_SQL})
+SELECT class_row_id, subtitle, instructor_id, instructor_row_id, term, value,
+       CASE WHEN value = '?' THEN 'unknown' WHEN value IN ('no', 'canceled') THEN 'not_offered'
+            WHEN source = 'fill' AND value IN (SELECT reason FROM r) THEN 'absent' ELSE 'offered' END AS kind
+FROM c
+"""
+
+EDITABLE_CELLS_SQL = rf"""
+WITH c AS ({SCHEDULE_CELLS_SQL}),
+r AS ({ABSENCE_REASONS_SQL}),
+actor AS (SELECT instructor_id FROM ({ACTIVE_ROSTER_SQL}) WHERE rank = 1),
+e AS (SELECT *, coalesce(3 * CAST(regexp_extract(term, '[0-9]{{4}}') AS INTEGER)
+                   + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END
+                   > 6077 AND instructor_id = (SELECT instructor_id FROM actor), false) AS editable,
+             value IN (SELECT reason FROM r) AS is_reason
+      FROM c)
+SELECT class_row_id, subtitle, instructor_id, instructor_row_id, term, editable AS can_add,
+       editable AND is_reason AS can_delete_absence,
+       editable AND NOT is_reason AND starts_with(value, '<i>') AS can_unschedule
+FROM e
+"""

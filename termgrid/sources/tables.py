@@ -188,3 +188,15 @@ def load_report_for(
     return declared.join(counts, "column", "left").select(
         "table", "column", "declared", "present", "failures"
     )
+
+
+# Reference SQL (DuckDB) of the typed catalog over the raw table.
+TYPED_LOAD_SQL = r"""
+SELECT row_id, class, title,
+       CASE WHEN regexp_matches(regexp_replace(credits, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g'),
+                                '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+            THEN try_cast(trunc(CAST(regexp_replace(credits, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')
+                                     AS DOUBLE)) AS INTEGER) END AS credits,
+       inactive, type
+FROM classes
+"""
