@@ -539,3 +539,21 @@ def run_cells_by_row(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_lookup_rows(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     return E.lookup_edited_rows(sections, edits, strict)
+
+
+# ------------------------------------------------------------ browse jobs
+
+def run_fall_term_view(spark: SparkSession, source_dir: str, pattern: str = "^fall_",
+                       terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF) -> DataFrame:
+    """The markup-safe schedule report showing only the term columns whose
+    name matches ``pattern`` (by default the Fall terms)."""
+    sections, not_teaching, instructors, classes = _load(
+        spark, source_dir, "sections", "not_teaching", "instructors", "classes"
+    )
+    matrix = S.schedule_matrix(sections, not_teaching, instructors, classes, _opts(terms, as_of))
+    return S.term_column_view(S.escape_matrix(matrix), pattern)
+
+
+def run_selected_sections(spark: SparkSession, source_dir: str, text: str = "hybrid 2024") -> DataFrame:
+    sections, edits = _load(spark, source_dir, "sections", "section_edits")
+    return SEC.selected_sections(sections, edits, text)

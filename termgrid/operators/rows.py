@@ -15,6 +15,7 @@ operators moves a whole table, or a whole key group, through one task:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -288,3 +289,40 @@ def lookup_rows(df: DataFrame, ids: DataFrame, key: str = "row_id", strict: bool
         if bad:
             raise LookupError_(f"id {bad[0][key]} matches {bad[0]['n']} rows")
     return df.join(wanted, key, "left_semi")
+
+
+def stable_sort(df: DataFrame, keys: Sequence[Column | str], order: str = "row_id") -> DataFrame:
+    """Sort on several keys with nulls last; ties keep table order
+    (``order``).  Name keys sort ascending; pass sort Columns such as
+    ``F.col(c).desc_nulls_last()`` for other directions."""
+    cols = [F.col(k).asc_nulls_last() if isinstance(k, str) else k for k in keys]
+    return df.orderBy(*cols, F.col(order))
+
+
+def project_columns(
+    df: DataFrame,
+    names: Sequence[str] = (),
+    positions: Sequence[int] = (),
+    pattern: str | None = None,
+    computed: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Add computed columns, then keep the columns chosen by name, by
+    0-based position, or by a regular expression on the name, in table
+    order (each once)."""
+    out = df.withColumns(computed) if computed else df
+    regex = re.compile(pattern) if pattern else None
+    keep = [
+        c for i, c in enumerate(out.columns)
+        if c in set(names) or i in set(positions) or (regex is not None and regex.search(c))
+    ]
+    return out.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def union_ids(df: DataFrame, *id_sets: DataFrame, key: str = "row_id") -> DataFrame:
+    """Rows of ``df`` whose key is in any of ``id_sets`` (each id once),
+    keeping only ids that exist in ``df``."""
+    ids = None
+    for s in id_sets:
+        part = s.select(key)
+        ids = part if ids is None else ids.unionByName(part)
+    return df.join(ids.distinct(), key, "left_semi")

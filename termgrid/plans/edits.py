@@ -110,6 +110,10 @@ def normalize_requests(class_requests: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- appends
 
+class AppendError(ValueError):
+    """Appended rows mix set and missing ids."""
+
+
 def next_row_ids(table: DataFrame, new_rows: DataFrame, order: list[str], name: str = "row_id") -> DataFrame:
     """Number ``new_rows`` in ``order`` after the table's highest row_id,
     without gaps (an empty table starts at 1)."""
@@ -118,6 +122,17 @@ def next_row_ids(table: DataFrame, new_rows: DataFrame, order: list[str], name:
     return numbered.withColumn(name, (F.col("_seq") + F.lit(last)).cast("long")).drop("_seq")
 
 
+def assign_append_ids(table: DataFrame, new_rows: DataFrame, order: list[str], key: str = "row_id") -> DataFrame:
+    """Ids for rows to append: all missing ids continue after the table's
+    last id (in ``order``), all set ids are kept, and a mix is an error."""
+    counts = new_rows.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("set")).collect()[0]
+    if counts["set"] == counts["n"]:
+        return new_rows
+    if counts["set"] > 0:
+        raise AppendError(f"{counts['set']} of {counts['n']} appended rows already have an id")
+    return next_row_ids(table, new_rows.drop(key), order, key)
+
+
 @dataclass
 class AppendResult:
     appended: DataFrame

@@ -19,6 +19,7 @@ columns and pushes the term filter into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -563,6 +564,19 @@ def term_spine_labels(sections: DataFrame, as_of: dt.date = AS_OF, years_ahead:
     return [T.term_label(o) for o in range(start, end + 1)]
 
 
+
+def term_column_view(matrix: DataFrame, pattern: str = "^fall_") -> DataFrame:
+    """A report with only the term columns whose name matches ``pattern``,
+    plus ``offered_cells``: how many of them hold an offering (not 'no',
+    '?' or 'canceled')."""
+    fixed = {"row", "class", "full_title", "instructor_id", "instructor", "Instructor"}
+    shown = [c for c in matrix.columns if c not in fixed and re.search(pattern, c)]
+    offered = sum((F.when(~F.col(c).isin("no", "?", "canceled"), 1).otherwise(0) for c in shown), F.lit(0))
+    return R.project_columns(
+        matrix, names=("row", "full_title", "Instructor", "offered_cells"), pattern=pattern,
+        computed={"offered_cells": offered.cast("int")},
+    )
+
 # Reference SQL (DuckDB) over the raw tables registered as views under
 # their names; tests compare each job with its statement.  Terms are the
 # default five; the current term is Fall 2025 (ordinal 3 * 2025 + 2).
@@ -818,3 +832,10 @@ SELECT class_row_id, subtitle, instructor_id, instructor_row_id, term, editable
        editable AND NOT is_reason AND starts_with(value, '<i>') AS can_unschedule
 FROM e
 """
+
+FALL_TERM_VIEW_SQL = rf"""
+SELECT row, full_title, Instructor, fall_2025, fall_2026, fall_2027,
+       CAST((fall_2025 NOT IN ('no', '?', 'canceled'))::INT + (fall_2026 NOT IN ('no', '?', 'canceled'))::INT
+            + (fall_2027 NOT IN ('no', '?', 'canceled'))::INT AS INTEGER) AS offered_cells
+FROM ({ESCAPE_MARKUP_SQL})
+"""

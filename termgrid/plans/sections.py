@@ -157,6 +157,15 @@ def timeslot_catalog(sections: DataFrame, day_order: Sequence[str] = DAY_ORDER)
     return ranked.select(F.col("rank").cast("int"), "label", "days", "start_time", "end_time")
 
 
+
+def selected_sections(sections: DataFrame, section_edits: DataFrame, text: str = "hybrid 2024") -> DataFrame:
+    """Rows picked by two selections at once, the rows named in the edit
+    log and the rows a free-text search finds, each once and only if they
+    exist, numbered in table order."""
+    hits = search_sections(sections, text, {})
+    picked = R.union_ids(sections.select("row_id", "term", "class"), section_edits.select("row_id"), hits)
+    return R.with_row_id(picked, ["row_id"], "position").select("position", "row_id", "term", "class")
+
 # Reference SQL (DuckDB) over the raw tables registered as views under
 # their names; tests compare each job with its statement.
 
@@ -249,21 +258,19 @@ SELECT * FROM (
 WHERE position >= 1000 AND position < 1050
 """
 
-SEARCH_ROWS_SQL = r"""
-SELECT row_id FROM sections
-WHERE (coalesce(contains(lower(term), 'hybrid'), false) OR coalesce(contains(lower(class), 'hybrid'), false)
-       OR coalesce(contains(lower(section), 'hybrid'), false) OR coalesce(contains(lower(subtitle), 'hybrid'), false)
-       OR coalesce(contains(lower(instructor_id), 'hybrid'), false) OR coalesce(contains(lower(building), 'hybrid'), false)
-       OR coalesce(contains(lower(room), 'hybrid'), false) OR coalesce(contains(lower(days), 'hybrid'), false)
-       OR coalesce(contains(lower(start_time), 'hybrid'), false) OR coalesce(contains(lower(end_time), 'hybrid'), false)
-       OR coalesce(contains(lower(notes), 'hybrid'), false))
-  AND (coalesce(contains(lower(term), '2024'), false) OR coalesce(contains(lower(class), '2024'), false)
-       OR coalesce(contains(lower(section), '2024'), false) OR coalesce(contains(lower(subtitle), '2024'), false)
-       OR coalesce(contains(lower(instructor_id), '2024'), false) OR coalesce(contains(lower(building), '2024'), false)
-       OR coalesce(contains(lower(room), '2024'), false) OR coalesce(contains(lower(days), '2024'), false)
-       OR coalesce(contains(lower(start_time), '2024'), false) OR coalesce(contains(lower(end_time), '2024'), false)
-       OR coalesce(contains(lower(notes), '2024'), false))
-  AND coalesce(contains(lower(days), 'mw'), false)
+# Every search word in some text column, case-blind ("hybrid 2024").
+_SEARCH_WORDS_SQL = (
+    "(" + " OR ".join(f"coalesce(contains(lower({c}), 'hybrid'), false)" for c in SEARCH_COLUMNS) + ") AND ("
+    + " OR ".join(f"coalesce(contains(lower({c}), '2024'), false)" for c in SEARCH_COLUMNS) + ")"
+)
+
+SEARCH_ROWS_SQL = f"""
+SELECT row_id FROM sections WHERE {_SEARCH_WORDS_SQL} AND coalesce(contains(lower(days), 'mw'), false)
+"""
+
+SELECTED_SECTIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY row_id) AS position, row_id, term, class FROM sections
+WHERE row_id IN (SELECT row_id FROM section_edits UNION SELECT row_id FROM sections WHERE {_SEARCH_WORDS_SQL})
 """
 
 ROOM_CATALOG_SQL = r"""

@@ -119,3 +119,37 @@ def test_duplicate_keys_and_lookup(spark):
     assert [r["row_id"] for r in R.lookup_rows(df, ids).collect()] == [1]
     with pytest.raises(R.LookupError_):
         R.lookup_rows(df, ids, strict=True)
+
+
+def test_project_columns_by_name_position_and_pattern(spark):
+    df = spark.createDataFrame([(1, "a", "x", "y")], "row bigint, k string, fall_2025 string, spring_2026 string")
+    out = R.project_columns(df, names=["row"], positions=[1], pattern="^fall_", computed={"n": F.lit(1)})
+    assert out.columns == ["row", "k", "fall_2025"]
+    assert R.project_columns(df, names=["n"], computed={"n": F.lit(1)}).columns == ["n"]
+
+
+def test_union_ids_keeps_existing_ids_once(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "row_id bigint, v string")
+    a = spark.createDataFrame([(1,), (1,), (9,)], "row_id bigint")
+    b = spark.createDataFrame([(3,), (1,)], "row_id bigint")
+    assert sorted(r["row_id"] for r in R.union_ids(df, a, b).collect()) == [1, 3]
+
+
+def test_stable_sort_nulls_last_ties_in_table_order(spark):
+    df = spark.createDataFrame([(1, None), (2, "b"), (3, "a"), (4, "b")], "row_id bigint, k string")
+    assert [r["row_id"] for r in R.stable_sort(df, ["k"]).collect()] == [3, 2, 4, 1]
+    assert [r["row_id"] for r in R.stable_sort(df, [F.col("k").desc_nulls_last()]).collect()] == [2, 4, 3, 1]
+
+
+def test_append_ids_rules(spark):
+    from termgrid.plans import edits as E
+
+    table = spark.createDataFrame([(5, "a"), (9, "b")], "row_id bigint, v string")
+    unset = spark.createDataFrame([(None, "c"), (None, "d")], "row_id bigint, v string")
+    got = sorted(tuple(r) for r in E.assign_append_ids(table, unset, ["v"]).select("row_id", "v").collect())
+    assert got == [(10, "c"), (11, "d")]
+    kept = spark.createDataFrame([(20, "c")], "row_id bigint, v string")
+    assert E.assign_append_ids(table, kept, ["v"]).first()["row_id"] == 20
+    mixed = spark.createDataFrame([(None, "c"), (7, "d")], "row_id bigint, v string")
+    with pytest.raises(E.AppendError):
+        E.assign_append_ids(table, mixed, ["v"])
