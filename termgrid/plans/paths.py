@@ -480,3 +480,24 @@ SELECT row_number() OVER (ORDER BY part, is_alias, row_id) AS rank, class, path_
        CASE WHEN part = 0 THEN 'Other ERTH upper division classes' ELSE 'Other upper division classes' END AS category_info
 FROM f WHERE rn = 1
 """
+
+# Offering grid over the spine Spring 2016 to Fall 2030 (the spine of tables
+# whose first sheet row is in Spring 2016).
+_SPINE = tuple(T.term_label(o) for o in range(T.parse_term("Spring 2016"), T.parse_term("Fall 2030") + 1))
+
+OFFERING_HISTORY_SQL = (
+    r"""
+WITH o AS (SELECT regexp_replace(class, '[ \r\n]', '', 'g') AS class, term FROM sections
+           WHERE deleted IS NULL AND NOT coalesce(canceled, false)),
+k AS (SELECT DISTINCT regexp_replace(class, '[ \r\n]', '', 'g') AS class FROM classes WHERE class IS NOT NULL),
+g AS (SELECT class, """
+    + ", ".join(f"max(CASE WHEN term = '{t}' THEN 'yes' END) AS {T.column_name(t)}" for t in _SPINE)
+    + """
+      FROM o WHERE class IN (SELECT class FROM k) AND term IN ("""
+    + ", ".join(f"'{t}'" for t in _SPINE)
+    + """)
+      GROUP BY class)
+SELECT row_number() OVER (ORDER BY class) AS row, class, """
+    + ", ".join(T.column_name(t) for t in _SPINE)
+    + "\nFROM g\n"
+)

@@ -687,17 +687,29 @@ FROM instructors, (VALUES ('Fall 2025'), ('Spring 2026'), ('Fall 2026'), ('Sprin
 WHERE inactive
 """
 
-_CELL_PARTS = rf"""
+_TERM_ORD_SQL = (
+    "3 * try_cast(nullif(regexp_extract({t}, '[0-9]{{4}}'), '') AS INTEGER) + CASE nullif(regexp_extract({t}, "
+    "'Spring|Summer|Fall'), '') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 WHEN 'Fall' THEN 2 END"
+)
+
+
+def _cell_parts_sql(terms_sql: str, focus_sql: str | None = None) -> str:
+    """CTEs of the schedule report: selected assignment rows, cells,
+    per-instructor statuses and the long form.  ``terms_sql`` yields
+    (term, term_ord); ``focus_sql`` is a scalar subquery naming the focus
+    instructor, whose rows in any term also form groups."""
+    in_terms = "term IN (SELECT term FROM terms)"
+    picked = f"({in_terms} OR instructor_id = {focus_sql})" if focus_sql else in_terms
+    return rf"""
 a AS ({SECTION_ASSIGNMENTS_SQL}),
 cat AS (SELECT row_id AS class_row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS} AS credits,
                coalesce(inactive, false) AS class_inactive, type FROM classes),
-terms(term, term_ord) AS (VALUES ('Fall 2025', 6077), ('Spring 2026', 6078), ('Fall 2026', 6080),
-                                 ('Spring 2027', 6081), ('Fall 2027', 6083)),
+terms AS ({terms_sql}),
 sel AS (SELECT *, {_STATUS} AS text FROM a
-        WHERE NOT canceled AND term IN (SELECT term FROM terms)
+        WHERE NOT canceled AND {picked}
           AND class IN (SELECT class FROM cat WHERE class IS NOT NULL)),
 cells AS (SELECT class, subtitle, instructor_id, term, string_agg(text, chr(10) ORDER BY row_id, member) AS value
-          FROM sel GROUP BY class, subtitle, instructor_id, term),
+          FROM sel WHERE {in_terms} GROUP BY class, subtitle, instructor_id, term),
 groups AS (SELECT DISTINCT class, subtitle, instructor_id FROM sel),
 latest AS ({LATEST_ABSENCES_SQL}),
 inactive_ids AS (SELECT DISTINCT regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id FROM instructors WHERE inactive),
@@ -727,56 +739,85 @@ long AS (
   LEFT JOIN status s ON s.instructor_id = g.instructor_id AND s.term = t.term)
 """
 
-SCHEDULE_CELLS_SQL = rf"""
-WITH {_CELL_PARTS}
-SELECT class_row_id, class, subtitle, instructor_id, instructor_row_id, term, value, source FROM long
-"""
-
-INSTRUCTOR_TERM_STATUS_SQL = rf"""
-WITH {_CELL_PARTS}
-SELECT instructor_id, term, teaching, fill FROM status
-"""
 
-SCHEDULE_MATRIX_SQL = rf"""
-WITH {_CELL_PARTS},
+def _matrix_sql(terms_sql: str, labels, focus_sql: str | None = None) -> str:
+    """The wide, labelled, numbered report over ``labels`` (in order)."""
+    names = [T.column_name(t) for t in labels]
+    pivots = ",\n         ".join(
+        f"max(CASE WHEN term = '{t}' THEN value END) AS {n}" for t, n in zip(labels, names)
+    )
+    focus = (
+        f"WHERE (x.class, x.full_title) IN (SELECT class, full_title FROM labelled WHERE instructor_id = {focus_sql})"
+        if focus_sql else ""
+    )
+    return rf"""
+WITH {_cell_parts_sql(terms_sql, focus_sql)},
 ranks AS (SELECT class, CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS class_rank
           FROM (SELECT class, min(class_row_id) AS first_row FROM cat WHERE class IS NOT NULL GROUP BY class)),
 iorder AS ({INSTRUCTOR_ORDER_SQL}),
 firsts AS (SELECT class, subtitle, instructor_id, term_ord AS first_term_ord, row_id AS first_row_id FROM (
-             SELECT class, subtitle, instructor_id, 3 * CAST(regexp_extract(term, '[0-9]{{4}}') AS INTEGER)
-                      + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END
-                      AS term_ord, row_id,
-                    row_number() OVER (PARTITION BY class, subtitle, instructor_id ORDER BY
-                      3 * CAST(regexp_extract(term, '[0-9]{{4}}') AS INTEGER)
-                      + CASE regexp_extract(term, 'Spring|Summer|Fall') WHEN 'Spring' THEN 0 WHEN 'Summer' THEN 1 ELSE 2 END,
-                      row_id) AS rn
+             SELECT class, subtitle, instructor_id, {_TERM_ORD_SQL.format(t="term")} AS term_ord, row_id,
+                    row_number() OVER (PARTITION BY class, subtitle, instructor_id
+                                       ORDER BY {_TERM_ORD_SQL.format(t="term")} NULLS LAST, row_id) AS rn
              FROM sel) WHERE rn = 1),
 wide AS (
   SELECT l.class_row_id, l.class, l.subtitle, l.instructor_id, l.instructor_row_id,
-         max(CASE WHEN term = 'Fall 2025' THEN value END) AS fall_2025,
-         max(CASE WHEN term = 'Spring 2026' THEN value END) AS spring_2026,
-         max(CASE WHEN term = 'Fall 2026' THEN value END) AS fall_2026,
-         max(CASE WHEN term = 'Spring 2027' THEN value END) AS spring_2027,
-         max(CASE WHEN term = 'Fall 2027' THEN value END) AS fall_2027
+         {pivots}
   FROM long l GROUP BY l.class_row_id, l.class, l.subtitle, l.instructor_id, l.instructor_row_id),
 labelled AS (
-  SELECT w.*, cat.class_rank_dummy, inst.instructor,
+  SELECT w.*, inst.instructor,
          w.class || ' (' || coalesce(CAST(cat.credits AS VARCHAR), 'NA') || ') - ' || coalesce(cat.title, 'NA')
            || CASE WHEN w.subtitle IS NOT NULL THEN ': ' || w.subtitle ELSE '' END
            || CASE WHEN cat.type IS NULL OR regexp_matches(cat.type, {_BLANK}) THEN '' ELSE ' (' || upper(cat.type) || ')' END
            || CASE WHEN cat.class_inactive THEN ' (inactive)' ELSE '' END AS full_title
   FROM wide w
-  JOIN (SELECT *, 0 AS class_rank_dummy FROM cat) cat ON cat.class_row_id = w.class_row_id
+  JOIN cat ON cat.class_row_id = w.class_row_id
   LEFT JOIN inst ON inst.instructor_row_id = w.instructor_row_id)
-SELECT row_number() OVER (ORDER BY r.class_rank, x.full_title, o.instructor_rank NULLS LAST, f.first_term_ord,
+SELECT row_number() OVER (ORDER BY r.class_rank, x.full_title, o.instructor_rank NULLS LAST, f.first_term_ord NULLS LAST,
                                    f.first_row_id, x.class_row_id, x.instructor_row_id NULLS LAST, x.instructor_id) AS row,
-       x.class, x.full_title, x.instructor_id, x.instructor, x.fall_2025, x.spring_2026, x.fall_2026, x.spring_2027,
-       x.fall_2027
+       x.class, x.full_title, x.instructor_id, x.instructor, {", ".join(f"x.{n}" for n in names)}
 FROM labelled x
 JOIN ranks r ON r.class = x.class
 LEFT JOIN iorder o ON o.label = x.instructor
 JOIN firsts f ON f.class = x.class AND f.subtitle IS NOT DISTINCT FROM x.subtitle AND f.instructor_id = x.instructor_id
+{focus}
+"""
+
+
+_DEFAULT_TERMS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', {T.parse_term(t)})" for t in DEFAULT_TERMS
+) + ") v(term, term_ord)"
+
+# Focus of the instructor report: the first active home-department instructor.
+_FIRST_ACTIVE_SQL = r"""(SELECT instructor_id FROM (
+  SELECT regexp_replace(instructor_id, '[ \r\n]', '', 'g') AS instructor_id,
+         row_number() OVER (ORDER BY coalesce(first_name, 'NA') || ' ' || coalesce(last_name, 'NA'), row_id) AS rn
+  FROM instructors WHERE NOT coalesce(inactive, false) AND department = 'ERTH') WHERE rn = 1)"""
+
+SCHEDULE_CELLS_SQL = rf"""
+WITH {_cell_parts_sql(_DEFAULT_TERMS_SQL)}
+SELECT class_row_id, class, subtitle, instructor_id, instructor_row_id, term, value, source FROM long
+"""
+
+INSTRUCTOR_TERM_STATUS_SQL = rf"""
+WITH {_cell_parts_sql(_DEFAULT_TERMS_SQL)}
+SELECT instructor_id, term, teaching, fill FROM status
+"""
+
+SCHEDULE_MATRIX_SQL = _matrix_sql(_DEFAULT_TERMS_SQL, DEFAULT_TERMS)
+
+INSTRUCTOR_MATRIX_SQL = _matrix_sql(_DEFAULT_TERMS_SQL, DEFAULT_TERMS, _FIRST_ACTIVE_SQL)
+
+# The full-history report over the spine from the first sheet row's term to
+# Fall 2030; its columns are spelled for a first term of Spring 2016.
+_SPINE_LABELS = tuple(T.term_label(o) for o in range(T.parse_term("Spring 2016"), T.parse_term("Fall 2030") + 1))
+_SPINE_SQL = rf"""
+SELECT CASE o % 3 WHEN 0 THEN 'Spring' WHEN 1 THEN 'Summer' ELSE 'Fall' END || ' ' || CAST(o // 3 AS VARCHAR) AS term,
+       o AS term_ord
+FROM (SELECT unnest(generate_series(lo, 3 * 2030 + 2)) AS o
+      FROM (SELECT {_TERM_ORD_SQL.format(t="arg_min(term, row_id)")} AS lo FROM sections))
 """
+SCHEDULE_MATRIX_ALL_TERMS_SQL = _matrix_sql(_SPINE_SQL, _SPINE_LABELS)
 
 ATTACH_DIMENSIONS_SQL = rf"""
 WITH a AS ({SECTION_ASSIGNMENTS_SQL}),

@@ -200,3 +200,32 @@ SELECT row_id, class, title,
        inactive, type
 FROM classes
 """
+
+
+def _load_report_sql() -> str:
+    parts = []
+    for table in SHEET_TABLES + REQUEST_TABLES:
+        for f in DECLARED[table].fields:
+            present = (
+                f"EXISTS (SELECT 1 FROM information_schema.columns WHERE table_name = '{table}' "
+                f"AND column_name = '{f.name}')"
+            )
+            failures = "0"
+            if (table, f.name) == ("classes", "credits"):
+                trimmed = r"regexp_replace(credits, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')"
+                failures = (
+                    f"(SELECT count(*) FROM classes WHERE credits IS NOT NULL "
+                    rf"AND NOT regexp_matches(credits, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]*$') "
+                    rf"AND NOT coalesce(regexp_matches({trimmed}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') "
+                    f"AND try_cast(trunc(try_cast({trimmed} AS DOUBLE)) AS INTEGER) IS NOT NULL, false))"
+                )
+            parts.append(
+                f"SELECT '{table}' AS \"table\", '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS declared, "
+                f"{present} AS present, CAST({failures} AS BIGINT) AS failures"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) of the load report; only the catalog's credits are
+# stored in a type other than the declared one.
+LOAD_REPORT_SQL = _load_report_sql()
