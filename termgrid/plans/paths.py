@@ -501,3 +501,40 @@ SELECT row_number() OVER (ORDER BY class) AS row, class, """
     + ", ".join(T.column_name(t) for t in _SPINE)
     + "\nFROM g\n"
 )
+
+_ESC = "replace(replace(replace({c}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+
+PATH_DETAIL_SQL = rf"""
+WITH r AS ({PATH_RECOMMENDATIONS_SQL}),
+pc AS ({PATH_CATALOG_SQL}),
+first_path AS (SELECT arg_min(path_id, row_id) AS path_id FROM r WHERE path_id IS NOT NULL),
+listed AS (
+  SELECT pc.class, pc.credits, pc.title, pc.program,
+         {_ESC.format(c="coalesce(r.category_info, 'NA')")}
+           || CASE WHEN r.category_description IS NOT NULL
+                   THEN '<br/><i>' || {_ESC.format(c="r.category_description")} || '</i>' ELSE '' END AS category,
+         {_ESC.format(c="r.reason")} AS relevance, 0 AS part, r.row_id AS pos
+  FROM r LEFT JOIN pc ON r.class IS NOT DISTINCT FROM pc.path_class
+  WHERE r.path_id = (SELECT path_id FROM first_path)),
+electives AS (
+  SELECT e.class, pc.credits, pc.title, e.program, e.category_info AS category, CAST(NULL AS VARCHAR) AS relevance,
+         1 AS part, e.rank AS pos
+  FROM ({REMAINING_ELECTIVES_SQL}) e LEFT JOIN pc ON pc.path_class = e.path_class),
+m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY class ORDER BY part, pos) AS rn
+                     FROM (SELECT * FROM listed UNION ALL SELECT * FROM electives)) WHERE rn = 1),
+o AS (SELECT regexp_replace(class, '[ \r\n]', '', 'g') AS class, term FROM sections
+      WHERE deleted IS NULL AND NOT coalesce(canceled, false)),
+a AS (SELECT m.class, m.part, m.pos,
+             bool_or(o.term = 'Fall 2025') AS t1, bool_or(o.term = 'Spring 2026') AS t2, bool_or(o.term = 'Fall 2026') AS t3,
+             bool_or(o.term = 'Spring 2027') AS t4, bool_or(o.term = 'Fall 2027') AS t5
+      FROM m LEFT JOIN o ON o.class = m.class GROUP BY m.class, m.part, m.pos)
+SELECT row_number() OVER (ORDER BY m.part, m.pos) AS row, m.category AS Category,
+       coalesce(m.class, 'NA') || '(' || coalesce(CAST(m.credits AS VARCHAR), 'NA') || ')' AS Class,
+       coalesce(m.title, 'NA') AS Title, m.relevance AS relevance_for_this_path,
+       CASE WHEN coalesce(a.t1, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2025,
+       CASE WHEN coalesce(a.t2, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2026,
+       CASE WHEN coalesce(a.t3, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2026,
+       CASE WHEN coalesce(a.t4, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2027,
+       CASE WHEN coalesce(a.t5, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2027
+FROM m JOIN a ON a.part = m.part AND a.pos = m.pos
+"""
