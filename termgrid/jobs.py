@@ -519,11 +519,15 @@ def run_apply_changes(spark: SparkSession, source_dir: str, output_dir: str | No
     """Commit the change set to a new sections table; an empty change set
     writes nothing and returns the table as it is."""
     sections, changes = _change_set(spark, source_dir)
-    summary = E.change_summary(changes).collect()[0]
-    if summary["n_pending"] == 0:
-        return sections
-    out = _out(spark, "apply_changes", output_dir)
-    return sinks.publish(spark, E.apply_changes(sections, changes), f"{out}/sections")
+    changes = E.hold(changes)
+    try:
+        summary = E.change_summary(changes).collect()[0]
+        if summary["n_pending"] == 0:
+            return sections
+        out = _out(spark, "apply_changes", output_dir)
+        return sinks.publish(spark, E.apply_changes(sections, changes), f"{out}/sections")
+    finally:
+        E.release(changes)
 
 
 def run_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -305,16 +305,27 @@ def _edits_wide(winners: DataFrame, sections: DataFrame) -> DataFrame:
     return winners.groupBy("row_id").agg(*aggs)
 
 
+def _edited_rows(sections: DataFrame, wide: DataFrame, how: str) -> DataFrame:
+    """Sections rows with winning values applied and ``_changed``: the
+    columns whose value really changes (null equals ''), sorted.  ``how`` is
+    'left' for every row or 'inner' for edited rows only."""
+    types = {f.name: f.dataType for f in sections.schema.fields}
+    joined = sections.join(wide, "row_id", how)
+    cols, changed = [F.col("row_id")], []
+    for c in SECTION_COLUMNS[1:]:
+        e = F.col(f"_e_{c}")
+        is_set = F.coalesce(e.getField("set"), F.lit(False))
+        cols.append(F.when(is_set, e.getField("v")).otherwise(F.col(c)).alias(c))
+        changed.append(F.when(is_set & ~_same(F.col(c), e.getField("v"), types[c]), F.lit(c)))
+    names = F.array_sort(F.array_compact(F.array(*changed)))
+    return joined.select(*cols, names.alias("_changed"))
+
+
 def apply_section_edits(sections: DataFrame, section_edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new sections, rejected edits): every row with winning values applied."""
     edits = winning_edits(sections, section_edits)
     wide = _edits_wide(edits.winners, sections)
-    joined = sections.join(wide, "row_id", "left")
-    cols = [F.col("row_id")]
-    for c in SECTION_COLUMNS[1:]:
-        e = F.col(f"_e_{c}")
-        cols.append(F.when(F.coalesce(e.getField("set"), F.lit(False)), e.getField("v")).otherwise(F.col(c)).alias(c))
-    return joined.select(*cols), edits.rejected
+    return _edited_rows(sections, wide, "left").drop("_changed"), edits.rejected
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
@@ -332,17 +343,9 @@ def _same(old: Column, new: Column, dtype: T.DataType) -> Column:
 
 def stage_updates(sections: DataFrame, section_edits: DataFrame) -> DataFrame:
     """Per edited row: the columns whose value really changes, and a flag."""
-    types = {f.name: f.dataType for f in sections.schema.fields}
-    edits = winning_edits(sections, section_edits)
-    wide = _edits_wide(edits.winners, sections)
-    joined = wide.join(sections, "row_id")
-    changed = []
-    for c in SECTION_COLUMNS[1:]:
-        e = F.col(f"_e_{c}")
-        is_changed = F.coalesce(e.getField("set"), F.lit(False)) & ~_same(F.col(c), e.getField("v"), types[c])
-        changed.append(F.when(is_changed, F.lit(c)))
-    names = F.array_sort(F.array_compact(F.array(*changed)))
-    return joined.select("row_id", names.alias("changed_columns"), (F.size(names) > 0).alias("_update"))
+    wide = _edits_wide(winning_edits(sections, section_edits).winners, sections)
+    edited = _edited_rows(sections, wide, "inner")
+    return edited.select("row_id", F.col("_changed").alias("changed_columns"), (F.size("_changed") > 0).alias("_update"))
 
 
 def diff_cells(sections: DataFrame, edited: DataFrame) -> DataFrame:
@@ -401,14 +404,24 @@ def section_change_set(
     sections: DataFrame, section_edits: DataFrame, class_requests: DataFrame, removal_requests: DataFrame,
     current: str = CURRENT_TERM,
 ) -> ChangeSet:
-    edited, _ = apply_section_edits(sections, section_edits)
-    flagged = stage_updates(sections, section_edits).where("_update").select("row_id")
-    updates = edited.join(flagged, "row_id", "left_semi")
+    wide = _edits_wide(winning_edits(sections, section_edits).winners, sections)
+    updates = _edited_rows(sections, wide, "inner").where(F.size("_changed") > 0).drop("_changed")
     adds = as_table_rows(add_sections(sections, class_requests, current).appended, "sections")
     deletes = stage_deletes(sections, removal_requests).select("row_id")
     return ChangeSet(updates, adds, deletes)
 
 
+def hold(changes: ChangeSet) -> ChangeSet:
+    """Keep the (small) change-set parts after first use, so counting and
+    committing them computes the edits once; call ``release`` after."""
+    return ChangeSet(changes.updates.persist(), changes.adds.persist(), changes.deletes.persist())
+
+
+def release(changes: ChangeSet) -> None:
+    for part in (changes.updates, changes.adds, changes.deletes):
+        part.unpersist()
+
+
 def apply_changes(sections: DataFrame, changes: ChangeSet) -> DataFrame:
     """Replace updated rows, append added rows, drop deleted rows."""
     touched = changes.updates.select("row_id").unionByName(changes.deletes.select("row_id"))
