@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,9 @@ def with_row_id(
     size is bounded by the partition count, and are broadcast back.
     """
     order = [col_of(c) for c in order]
+    # Range partitioning samples its input before shuffling it; keeping the
+    # input until the checkpoint is written computes it once, not twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = (
         ranged.sortWithinPartitions(*order)
@@ -55,7 +59,12 @@ def with_row_id(
     )
     # monotonically_increasing_id is (partition << 33) + position in partition.
     tagged = tagged.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33))
-    tagged = tagged.checkpoint(eager=True)
+    # A reliable checkpoint computes its rows, then writes them in a second
+    # job; holding them in between avoids sorting every partition twice.
+    held = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = held.checkpoint(eager=True)
+    held.unpersist()
+    df.unpersist()
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,

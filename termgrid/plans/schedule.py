@@ -23,6 +23,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -295,65 +296,86 @@ def group_cells(texts: DataFrame, opts: MatrixOptions) -> DataFrame:
         texts, ["class", "subtitle", "instructor_id", "term"], "text", ["row_id", "member"], opts.separator,
         "value", [first],
     )
-    cells = [
-        F.max(F.when(F.col("term") == F.lit(t), F.col("value"))).alias(_cell_col(i)) for i, t in enumerate(opts.terms)
-    ]
-    groups = per_term.groupBy("class", "subtitle", "instructor_id").agg(F.min("_first").alias("_first"), *cells)
+    # One hash-based collect per group builds a term -> text map; each term
+    # column is then a lookup (string max per term would sort every group).
+    selected = F.col("term").isin(list(opts.terms))
+    groups = per_term.groupBy("class", "subtitle", "instructor_id").agg(
+        F.min("_first").alias("_first"),
+        F.map_from_entries(
+            F.collect_list(F.when(selected, F.struct(F.col("term"), F.col("value"))))
+        ).alias("_cells"),
+    )
     return groups.select(
         "class", "subtitle", "instructor_id",
         F.col("_first.o").alias("first_term_ord"), F.col("_first.r").alias("first_row_id"),
-        *[_cell_col(i) for i in range(len(opts.terms))],
+        *[F.element_at(F.col("_cells"), F.lit(t)).alias(_cell_col(i)) for i, t in enumerate(opts.terms)],
     )
 
 
-def instructor_status(
+def instructor_status_long(
     groups: DataFrame, not_teaching: DataFrame, instructors: DataFrame, opts: MatrixOptions
 ) -> DataFrame:
-    """Per instructor in ``groups``: teaching flag and fill value per term.
+    """(instructor_id, term, term_ord, teaching, fill) per instructor in
+    ``groups`` and selected term.
 
     Fill rules, first that holds: an inactive instructor row with that id ->
     'no'; the current absence for exactly (id, term) has a reason -> the
     reason; it has none -> 'no'; a term after the current one with no cell and
     no absence -> '?' (never for 'other'); otherwise 'no'.
     """
-    n = len(opts.terms)
-    teaching = groups.groupBy("instructor_id").agg(
-        *[F.bool_or(F.col(_cell_col(i)).isNotNull()).alias(_teach_col(i)) for i in range(n)]
-    )
+    terms = F.array(*[F.struct(F.lit(t).alias("term"), F.lit(T.parse_term(t)).alias("term_ord")) for t in opts.terms])
+    people = groups.select("instructor_id").distinct()
+    pairs = people.select("instructor_id", F.inline(terms))
+    teaching = groups.select(
+        "instructor_id",
+        F.inline(F.array(*[
+            F.struct(F.lit(t).alias("term"), F.col(_cell_col(i)).isNotNull().alias("_teach"))
+            for i, t in enumerate(opts.terms)
+        ])),
+    ).where("_teach").select("instructor_id", "term").distinct().withColumn("_teach", F.lit(True))
     inactive_ids = (
         instructors.where(X.is_true("inactive"))
         .select(X.strip_key("instructor_id").alias("instructor_id"))
         .distinct()
         .withColumn("_inactive", F.lit(True))
     )
-    absences = latest_absences(not_teaching).where(F.col("term").isin(list(opts.terms)))
-    absence_aggs = []
-    for i, t in enumerate(opts.terms):
-        hit = F.when(F.col("term") == F.lit(t), F.struct(F.lit(True).alias("has"), F.col("reason").alias("reason")))
-        absence_aggs.append(F.max(hit).alias(f"_abs{i}"))
-    absence_wide = absences.groupBy("instructor_id").agg(*absence_aggs)
-    status = teaching.join(inactive_ids, "instructor_id", "left").join(absence_wide, "instructor_id", "left")
-    cur = opts.current_ord
-    cols = [F.col("instructor_id")]
-    for i, t in enumerate(opts.terms):
-        absence = F.col(f"_abs{i}")
-        has_absence = F.coalesce(absence.getField("has"), F.lit(False))
-        teach = F.col(_teach_col(i))
-        unknown = (
-            F.lit(T.parse_term(t) > cur)
-            & ~teach
-            & ~has_absence
-            & (F.col("instructor_id") != F.lit(OTHER_INSTRUCTOR))
-        )
-        fill = (
-            F.when(F.coalesce(F.col("_inactive"), F.lit(False)), F.lit("no"))
-            .when(absence.getField("reason").isNotNull(), absence.getField("reason"))
-            .when(has_absence, F.lit("no"))
-            .when(unknown, F.lit("?"))
-            .otherwise(F.lit("no"))
-        )
-        cols += [teach.alias(_teach_col(i)), fill.alias(_fill_col(i))]
-    return status.select(*cols)
+    absences = latest_absences(not_teaching).where(F.col("term").isin(list(opts.terms))).select(
+        "instructor_id", "term", F.lit(True).alias("_absent"), F.col("reason").alias("_reason")
+    )
+    joined = (
+        pairs.join(teaching, ["instructor_id", "term"], "left")
+        .join(absences, ["instructor_id", "term"], "left")
+        .join(inactive_ids, "instructor_id", "left")
+    )
+    teach = F.coalesce(F.col("_teach"), F.lit(False))
+    absent = F.coalesce(F.col("_absent"), F.lit(False))
+    unknown = (
+        (F.col("term_ord") > F.lit(opts.current_ord)) & ~teach & ~absent
+        & (F.col("instructor_id") != F.lit(OTHER_INSTRUCTOR))
+    )
+    fill = (
+        F.when(F.coalesce(F.col("_inactive"), F.lit(False)), F.lit("no"))
+        .when(F.col("_reason").isNotNull(), F.col("_reason"))
+        .when(absent, F.lit("no"))
+        .when(unknown, F.lit("?"))
+        .otherwise(F.lit("no"))
+    )
+    return joined.select("instructor_id", "term", "term_ord", teach.alias("teaching"), fill.alias("fill"))
+
+
+def instructor_status(
+    groups: DataFrame, not_teaching: DataFrame, instructors: DataFrame, opts: MatrixOptions
+) -> DataFrame:
+    """Per instructor: the fill value of each selected term, one column per
+    term (pivoted from ``instructor_status_long``)."""
+    long = instructor_status_long(groups, not_teaching, instructors, opts)
+    fills = long.groupBy("instructor_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "fill"))).alias("_fills")
+    )
+    return fills.select(
+        "instructor_id",
+        *[F.element_at(F.col("_fills"), F.lit(t)).alias(_fill_col(i)) for i, t in enumerate(opts.terms)],
+    )
 
 
 @dataclass
@@ -368,11 +390,18 @@ class ScheduleParts:
 
 def build_schedule(
     sections: DataFrame, not_teaching: DataFrame, instructors: DataFrame, classes: DataFrame,
-    opts: MatrixOptions = MatrixOptions(),
+    opts: MatrixOptions = MatrixOptions(), hold_groups: bool = False,
 ) -> ScheduleParts:
-    """Groups, instructor statuses and labelled report rows (unsorted)."""
+    """Groups, instructor statuses and labelled report rows (unsorted).
+
+    With ``hold_groups`` the groups are kept after first use; the caller
+    releases them (``parts.groups.unpersist()``) once the report is built.
+    """
     texts = assigned_texts(sections, classes, opts)
     groups = group_cells(texts, opts)
+    if hold_groups:
+        # Groups feed both the statuses and the report rows.
+        groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
     status = instructor_status(groups, not_teaching, instructors, opts)
     catalog = catalog_rows(classes)
     people = instructor_labels(instructors).select("instructor_row_id", "instructor_id", "instructor")
@@ -401,7 +430,7 @@ def schedule_matrix(
 ) -> DataFrame:
     """The schedule report: one row per (catalog row, subtitle, instructor
     row) with every selected term filled, numbered in display order."""
-    parts = build_schedule(sections, not_teaching, instructors, classes, opts)
+    parts = build_schedule(sections, not_teaching, instructors, classes, opts, hold_groups=True)
     rows = parts.rows
     if opts.focus_instructor is not None:
         focus = rows.where(F.col("instructor_id") == F.lit(opts.focus_instructor)).select(
@@ -429,6 +458,7 @@ def schedule_matrix(
         ],
         "row",
     )
+    parts.groups.unpersist()
     return numbered.select("row", "class", "full_title", "instructor_id", "instructor", *opts.names)
 
 
@@ -462,14 +492,8 @@ def instructor_term_status(
     """Per report instructor and selected term: teaching flag and fill value."""
     texts = assigned_texts(sections, classes, opts)
     groups = group_cells(texts, opts)
-    status = instructor_status(groups, not_teaching, instructors, opts)
-    items = F.array(
-        *[
-            F.struct(F.lit(t).alias("term"), F.col(_teach_col(i)).alias("teaching"), F.col(_fill_col(i)).alias("fill"))
-            for i, t in enumerate(opts.terms)
-        ]
-    )
-    return status.select("instructor_id", F.inline(items))
+    status = instructor_status_long(groups, not_teaching, instructors, opts)
+    return status.select("instructor_id", "term", "teaching", "fill")
 
 
 def escape_matrix(matrix: DataFrame) -> DataFrame:
