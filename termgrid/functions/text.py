@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Characters removed from key codes: space, carriage return and line feed
 # (tabs and other white space are kept).
-KEY_NOISE = r"[ \r\n]"
+KEY_NOISE = " \r\n"
 # A room number's decimal tail, as in '180.0'.
 ROOM_TAIL = r"\.[0-9]+\z"
 # Null-or-blank test: empty or only (Unicode) white space.
@@ -30,13 +30,14 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_key(c: Column | str) -> Column:
-    """Remove every space, CR and LF."""
-    return F.regexp_replace(col_of(c), KEY_NOISE, "")
+    """Remove every space, CR and LF (a character translation, no pattern)."""
+    return F.translate(col_of(c), KEY_NOISE, "")
 
 
 def strip_room_tail(c: Column | str) -> Column:
-    """'180.0' to '180'; '2.5a' stays."""
-    return F.regexp_replace(col_of(c), ROOM_TAIL, "")
+    """'180.0' to '180'; '2.5a' stays.  Values without a dot skip the pattern."""
+    c = col_of(c)
+    return F.when(F.instr(c, ".") > 0, F.regexp_replace(c, ROOM_TAIL, "")).otherwise(c)
 
 
 def is_blank(c: Column | str) -> Column:
@@ -81,11 +82,6 @@ def inactive_suffix(inactive: Column | str) -> Column:
     return F.when(is_true(inactive), F.lit(" (inactive)")).otherwise(F.lit(""))
 
 
-def instructor_label(first: Column | str, last: Column | str, inactive: Column | str) -> Column:
-    """'<first> <last>[ (inactive)]'."""
-    return F.concat(person_name(first, last), inactive_suffix(inactive))
-
-
 def full_title(
     cls: Column | str,
     credits: Column | str,

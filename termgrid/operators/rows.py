@@ -183,14 +183,6 @@ def distinct_in_order(df: DataFrame, value: str, order: str = "row_id", name: st
     return df.groupBy(value).agg(F.min(order).alias(name))
 
 
-def dense_rank_by_first_seen(
-    df: DataFrame, value: str, order: str = "row_id", name: str = "rank"
-) -> DataFrame:
-    """(value, rank): distinct non-null values ranked 1.. by first appearance."""
-    firsts = distinct_in_order(df.where(F.col(value).isNotNull()), value, order, "_first")
-    return with_row_id(firsts, [F.col("_first"), F.col(value)], name).select(value, F.col(name).cast("int"))
-
-
 def pinned_order_key(c: Column | str, first: Sequence[str] = (), last: Sequence[str] = ()) -> Column:
     """Sort key that puts ``first`` values before all others and ``last``
     values after all others, each in the listed order."""
@@ -282,7 +274,7 @@ def duplicate_keys(df: DataFrame, key: Column | str, order: str = "row_id") -> D
     )
 
 
-class LookupError_(KeyError):
+class MissingOrRepeatedId(KeyError):
     """Strict lookup found a missing or repeated id."""
 
 
@@ -296,7 +288,7 @@ def lookup_rows(df: DataFrame, ids: DataFrame, key: str = "row_id", strict: bool
         )
         bad = matches.where(F.col("n") != 1).limit(1).collect()
         if bad:
-            raise LookupError_(f"id {bad[0][key]} matches {bad[0]['n']} rows")
+            raise MissingOrRepeatedId(f"id {bad[0][key]} matches {bad[0]['n']} rows")
     return df.join(wanted, key, "left_semi")
 
 

@@ -340,7 +340,8 @@ def path_detail(
         F.col("category_info").alias("Category"), F.lit(None).cast("string").alias("relevance_for_this_path"),
         F.lit(1).alias("_part"), F.lit(False).alias("_alias"), F.col("rank").alias("_pos"),
     )
-    merged = R.first_per_key(listed.unionByName(electives), ["class"], ["_part", "_pos"])
+    branches = R.ordered_union(listed.drop("_part"), electives.drop("_part"), branch="_part")
+    merged = R.first_per_key(branches, ["class"], ["_part", "_pos"])
     offered = _offered_by_class(sections, terms)
     merged = merged.join(offered, "class", "left")
     names = [T.column_name(t) for t in terms]

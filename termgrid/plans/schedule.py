@@ -274,9 +274,12 @@ def assigned_texts(sections: DataFrame, classes: DataFrame, opts: MatrixOptions)
         include_enrollment=opts.include_enrollment,
         canceled_status=True,
     )
+    # Selected terms are looked up; only other terms (the focus instructor's
+    # rows) are parsed.
+    known = F.create_map(*[x for t in opts.terms for x in (F.lit(t), F.lit(T.parse_term(t)))])
+    term_ord = F.coalesce(F.element_at(known, F.col("term")), T.term_ord("term"))
     return with_text.select(
-        "row_id", "member", "term", "class", "subtitle", "instructor_id", "text",
-        T.term_ord("term").alias("term_ord"),
+        "row_id", "member", "term", "class", "subtitle", "instructor_id", "text", term_ord.alias("term_ord"),
     )
 
 

@@ -4,8 +4,6 @@ ranges and time-zone stamping."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +133,6 @@ def stamp_local_time(ts, zone: str = LOCAL_ZONE):
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts.cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
-def selected_columns(labels: Sequence[str]) -> list[str]:
-    return [T.column_name(t) for t in labels]
-
 
 # Reference SQL (DuckDB) over the raw tables registered as views under
 # their names; tests compare each job with its statement.

@@ -117,7 +117,7 @@ def test_duplicate_keys_and_lookup(spark):
     assert dups == {"a": (2, [1, 2]), None: (2, [3, 4])}
     ids = spark.createDataFrame([(1,), (1,), (9,)], "row_id bigint")
     assert [r["row_id"] for r in R.lookup_rows(df, ids).collect()] == [1]
-    with pytest.raises(R.LookupError_):
+    with pytest.raises(R.MissingOrRepeatedId):
         R.lookup_rows(df, ids, strict=True)
 
 
