@@ -4,8 +4,9 @@ Sheet tables carry an explicit ``row_id`` (the row's position); "last row
 wins", "first row wins" and fill-down are defined over it.  None of these
 operators moves a whole table, or a whole key group, through one task:
 
-- numbering (``with_row_id``) range-partitions on the sort key and adds
-  per-partition offsets from a one-row-per-partition summary;
+- numbering (``with_row_id``) range-partitions on the sort key, writes the
+  locally numbered rows once and adds per-partition offsets from a
+  one-row-per-partition summary;
 - fill-down works in fixed ``row_id`` buckets and carries values across
   buckets through a one-row-per-bucket summary;
 - latest / first row per key are aggregations of a struct ordered by the
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import col_of
+from termgrid.session import new_output_dir
 
 _PID = "_part"
 _POS = "_pos"
@@ -37,20 +39,25 @@ def with_row_id(
     order: Sequence[Column | str],
     name: str = "row_id",
     num_partitions: int | None = None,
+    hold_input: bool = False,
 ) -> DataFrame:
     """Number rows 1..n in ``order`` without gaps, over the whole table.
 
     ``order`` must be a total order (end it with a unique column).  Rows are
     range-partitioned on the order, sorted inside each partition and given a
-    local position; the tagged rows are checkpointed to the shared checkpoint
-    folder, so the positions stay fixed if a task is retried on another
-    executor.  Offsets come from a table with one row per partition, whose
-    size is bounded by the partition count, and are broadcast back.
+    local position.  The tagged rows are written once as a Parquet table in
+    the shared work folder and read back, so the positions stay fixed if a
+    task is later retried on another executor.  Offsets come from a table
+    with one row per partition, whose size is bounded by the partition
+    count, and are broadcast back.
+
+    Range partitioning samples its input before shuffling it; pass
+    ``hold_input`` when the input is an expensive plan (a report) so that it
+    is computed once, not twice.  A plain scan is cheaper to read twice.
     """
     order = [col_of(c) for c in order]
-    # Range partitioning samples its input before shuffling it; keeping the
-    # input until the checkpoint is written computes it once, not twice.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if hold_input:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = (
         ranged.sortWithinPartitions(*order)
@@ -59,12 +66,12 @@ def with_row_id(
     )
     # monotonically_increasing_id is (partition << 33) + position in partition.
     tagged = tagged.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33))
-    # A reliable checkpoint computes its rows, then writes them in a second
-    # job; holding them in between avoids sorting every partition twice.
-    held = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = held.checkpoint(eager=True)
-    held.unpersist()
-    df.unpersist()
+    spark = df.sparkSession
+    path = new_output_dir(spark, "numbered")
+    tagged.write.parquet(path)
+    if hold_input:
+        df.unpersist()
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,

@@ -288,6 +288,7 @@ def paths_overview(
             F.col("_class").asc_nulls_last(),
         ],
         "row",
+        hold_input=True,
     )
     return numbered.select("row", "Category", "Class", "Title", *[F.col(f"`{pid}`") for pid in ids], *names)
 
@@ -351,7 +352,7 @@ def path_detail(
         *_availability(F.col("program"), [f"_o{i}" for i in range(len(terms))], names, home),
         "_part", "_pos",
     )
-    numbered = R.with_row_id(wide, ["_part", "_pos"], "row")
+    numbered = R.with_row_id(wide, ["_part", "_pos"], "row", hold_input=True)
     return numbered.select("row", "Category", "Class", "Title", "relevance_for_this_path", *names)
 
 

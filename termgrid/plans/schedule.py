@@ -460,6 +460,7 @@ def schedule_matrix(
             F.col("instructor_id").asc_nulls_last(),
         ],
         "row",
+        hold_input=True,
     )
     parts.groups.unpersist()
     return numbered.select("row", "class", "full_title", "instructor_id", "instructor", *opts.names)
