@@ -269,7 +269,11 @@ def winning_edits(sections: DataFrame, section_edits: DataFrame) -> EditResult:
     types = {f.name: f.dataType for f in sections.schema.fields}
     editable = [c for c in SECTION_COLUMNS if c != "row_id"]
     log = section_edits.select("row_id", "column_name", "new_value", "edited_at", "editor").distinct()
-    known = sections.select("row_id").withColumn("_known", F.lit(True))
+    # Which logged ids exist: a semi-join of the table's ids against the
+    # (usually much smaller) set of logged ids, so the log side can be
+    # broadcast and the table's ids are never shuffled.
+    logged = log.select("row_id").distinct()
+    known = sections.select("row_id").join(logged, "row_id", "left_semi").withColumn("_known", F.lit(True))
     log = log.join(known, "row_id", "left")
     converts = F.lit(False)
     for c in editable:
