@@ -71,7 +71,7 @@ def with_row_id(
     tagged.write.parquet(path)
     if hold_input:
         df.unpersist()
-    tagged = spark.read.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,

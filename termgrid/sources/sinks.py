@@ -19,4 +19,4 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` and return the written table."""
     write_table(df, path, fmt)
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).schema(df.schema).load(path)

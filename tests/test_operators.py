@@ -153,3 +153,9 @@ def test_append_ids_rules(spark):
     mixed = spark.createDataFrame([(None, "c"), (7, "d")], "row_id bigint, v string")
     with pytest.raises(E.AppendError):
         E.assign_append_ids(table, mixed, ["v"])
+
+
+def test_with_row_id_on_empty_input(spark):
+    df = spark.createDataFrame([], DDL)
+    out = R.with_row_id(df, ["row_id"], "seq")
+    assert out.count() == 0 and "seq" in out.columns
