@@ -120,7 +120,10 @@ def resolve_path_classes(paths: DataFrame, classes: DataFrame) -> DataFrame:
 def group_quota(paths: DataFrame, classes: DataFrame) -> DataFrame:
     """Per path row: the category's row count and the recommendation label
     ('take', '<n>/<total>' or null)."""
-    rows = resolve_path_classes(paths, classes)
+    return _quotas(resolve_path_classes(paths, classes))
+
+
+def _quotas(rows: DataFrame) -> DataFrame:
     totals = rows.groupBy("path_id", "category").agg(F.count(F.lit(1)).alias("total"))
     rows = R.null_safe_join(rows, totals, ["path_id", "category"], "left")
     rec = (
@@ -257,7 +260,7 @@ def paths_overview(
     """Every class on any path with its tier, each path's recommendation and
     its availability per term, sorted by tier, home program, program, class."""
     rows = resolve_path_classes(paths, classes)
-    quotas = group_quota(paths, classes)
+    quotas = _quotas(rows)
     ids = list(path_ids) if path_ids is not None else path_ids_in_order(path_recommendations(paths))
     per_path = _path_columns(quotas, ids)
     tiers = _tiers(rows, home)
