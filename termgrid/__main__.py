@@ -30,7 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = " ".join((getattr(jobs, f"run_{name}").__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name:28s} {doc}")
         return 0
     if args.job not in job_names() or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir")

@@ -93,6 +93,8 @@ def run_schedule_matrix_all_terms(
 
 def run_schedule_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                        as_of: dt.date = AS_OF) -> DataFrame:
+    """Long form of the schedule report: one filled cell per group, catalog row, instructor row and
+    term, with its source."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
     )
@@ -101,6 +103,7 @@ def run_schedule_cells(spark: SparkSession, source_dir: str, terms: Sequence[str
 
 def run_instructor_term_status(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                                as_of: dt.date = AS_OF) -> DataFrame:
+    """Per report instructor and selected term: whether they teach, and the value that fills their empty cells."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
     )
@@ -109,6 +112,7 @@ def run_instructor_term_status(spark: SparkSession, source_dir: str, terms: Sequ
 
 def run_escape_markup(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                       as_of: dt.date = AS_OF) -> DataFrame:
+    """The schedule report made safe for markup (escaped text, kept italic/underline tags, <br> line breaks)."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
     )
@@ -118,6 +122,7 @@ def run_escape_markup(spark: SparkSession, source_dir: str, terms: Sequence[str]
 
 def run_classify_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                        as_of: dt.date = AS_OF) -> DataFrame:
+    """Each report cell classed as offered, not offered, absent or unknown."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
     )
@@ -127,6 +132,7 @@ def run_classify_cells(spark: SparkSession, source_dir: str, terms: Sequence[str
 
 def run_editable_cells(spark: SparkSession, source_dir: str, actor: str | None = None,
                        terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF) -> DataFrame:
+    """The edits an acting instructor (default: the first active home-department instructor) may make on each cell."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
     )
@@ -137,51 +143,61 @@ def run_editable_cells(spark: SparkSession, source_dir: str, actor: str | None =
 
 
 def run_class_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean catalog with typed credits, resolved flags, catalog rank and the two placeholder classes."""
     (classes,) = _load(spark, source_dir, "classes")
     return S.class_catalog(classes)
 
 
 def run_instructor_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instructors with cleaned ids, resolved inactive flag and display name."""
     (instructors,) = _load(spark, source_dir, "instructors")
     return S.instructor_roster(instructors)
 
 
 def run_instructor_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display order of instructor labels, placeholder people last."""
     (instructors,) = _load(spark, source_dir, "instructors")
     return S.instructor_order(instructors)
 
 
 def run_active_roster(spark: SparkSession, source_dir: str, department: str = S.HOME_DEPARTMENT) -> DataFrame:
+    """Active instructors of one department, ranked by name, for choosing an instructor."""
     (instructors,) = _load(spark, source_dir, "instructors")
     return S.active_roster(instructors, department)
 
 
 def run_section_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live sections split into one row per assigned instructor, keys cleaned, flags resolved."""
     (sections,) = _load(spark, source_dir, "sections")
     return S.section_assignments(sections)
 
 
 def run_latest_absences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current absence per instructor and term; a tombstoned last row hides older ones."""
     (not_teaching,) = _load(spark, source_dir, "not_teaching")
     return S.latest_absences(not_teaching)
 
 
 def run_absence_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct current absence reasons in first-seen order (the reasons reports recognize)."""
     (not_teaching,) = _load(spark, source_dir, "not_teaching")
     return S.absence_reasons(not_teaching)
 
 
 def run_attach_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assigned sections with instructor labels and class details; unknown keys kept."""
     sections, instructors, classes = _load(spark, source_dir, "sections", "instructors", "classes")
     return S.attach_dimensions(sections, instructors, classes)
 
 
 def run_inactive_grid(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS) -> DataFrame:
+    """Every inactive instructor paired with every selected term."""
     (instructors,) = _load(spark, source_dir, "instructors")
     return S.inactive_grid(instructors, terms)
 
 
 def run_cell_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each assigned section contributes to a report cell ('canceled' or its section text)."""
     (sections,) = _load(spark, source_dir, "sections")
     assigned = S.section_assignments(sections)
     return X.with_section_text(assigned, "status", include_section=False, canceled_status=True).select(
@@ -190,6 +206,7 @@ def run_cell_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_describe_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Display text of every live section with all four parts shown."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.describe_sections(sections)
 
@@ -197,52 +214,62 @@ def run_describe_sections(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------- section jobs
 
 def run_clean_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and instructor codes without spaces and line breaks; rooms without a decimal tail."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.clean_keys(sections)
 
 
 def run_fill_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Section rows with defaults: false flags, 'none' instructors, '?' for blank display fields."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.fill_defaults(sections)
 
 
 def run_live_rows(spark: SparkSession, source_dir: str, include_canceled: bool = False) -> DataFrame:
+    """Ids and terms of sections that are not tombstoned (and not canceled unless asked)."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.live_rows(sections, include_canceled).select("row_id", "term")
 
 
 def run_live_offerings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live, uncanceled sections for path reports, one row per section."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.live_offerings(sections)
 
 
 def run_classify_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Program, course number and upper-division flag of each catalog code."""
     (classes,) = _load(spark, source_dir, "classes")
     return SEC.classify_codes(classes)
 
 
 def run_search_rows(spark: SparkSession, source_dir: str, text: str = "hybrid 2024",
                     column_filters: dict[str, str] | None = None) -> DataFrame:
+    """Ids of sections matching a free-text search and column filters, case-blind."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.search_sections(sections, text, column_filters)
 
 
 def run_page_rows(spark: SparkSession, source_dir: str, start: int = 1000, length: int = 50) -> DataFrame:
+    """One ordered page of live sections for browsing."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.page_schedule(sections, start, length)
 
 
 def run_with_row_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live sections numbered 1..n by class, term order and row id, over the whole table."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.number_rows(sections)
 
 
 def run_room_catalog(spark: SparkSession, source_dir: str, building: str = SEC.HOME_BUILDING) -> DataFrame:
+    """Sorted rooms of one building as '<BUILDING> <room>' labels."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.room_catalog(sections, building)
 
 
 def run_timeslot_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teaching time slots seen in the schedule, ordered by day pattern and start time."""
     (sections,) = _load(spark, source_dir, "sections")
     return SEC.timeslot_catalog(sections)
 
@@ -250,48 +277,57 @@ def run_timeslot_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- term jobs
 
 def run_parse_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity, year, season and ordinal of each section's term label."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.parse_terms(sections)
 
 
 def run_assign_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The term each section's creation time falls in, with and without summers."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.assign_terms(sections, "created")
 
 
 def run_shift_terms(spark: SparkSession, source_dir: str, years: int = 2, season: str = "Fall") -> DataFrame:
+    """Each distinct section term moved by whole years, keeping or replacing the season."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.shift_terms(sections, years, season)
 
 
 def run_compare_terms(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Signed distance from each section's term to the current term, with before/after flags."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.compare_terms(sections, TM.current_term(as_of))
 
 
 def run_term_spine(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, years_ahead: int = 5) -> DataFrame:
+    """Every term from the first sheet row's term to the current season some years ahead."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.term_spine(TJ.first_row_term(sections), as_of, years_ahead, spark=spark)
 
 
 def run_classify_terms(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each distinct valid section term labelled Past, Current or Future."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.classify_terms(sections, as_of)
 
 
 def run_filter_terms(spark: SparkSession, source_dir: str, start: str | None = "Spring 2024",
                      end: str | None = "Fall 2025", inclusive: bool = True, strict: bool = False) -> DataFrame:
+    """Live sections whose term lies in a range (strict mode fails on malformed terms)."""
     (sections,) = _load(spark, source_dir, "sections")
     live = sections.where(F.col("deleted").isNull())
     return TJ.filter_terms(live, start, end, inclusive, strict).select("row_id", "term", "term_ord")
 
 
 def run_drop_summers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live sections outside summer terms."""
     (sections,) = _load(spark, source_dir, "sections")
     return TJ.drop_summers(sections.where(F.col("deleted").isNull())).select("row_id", "term")
 
 
 def run_stamp_local_time(spark: SparkSession, source_dir: str, zone: str = TJ.LOCAL_ZONE) -> DataFrame:
+    """Each absence request's time as wall-clock time of a named zone."""
     (requests,) = _load(spark, source_dir, "absence_requests")
     return requests.select(
         "request_id", "requested_at", TJ.stamp_local_time(F.col("requested_at"), zone).alias("local_time")
@@ -301,11 +337,13 @@ def run_stamp_local_time(spark: SparkSession, source_dir: str, zone: str = TJ.LO
 # -------------------------------------------------------------- path jobs
 
 def run_path_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog keyed for path lookups, with cross-listed alias keys and course levels."""
     (classes,) = _load(spark, source_dir, "classes")
     return P.path_catalog(classes)
 
 
 def run_path_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The degree-path outline flattened to one complete row per recommended class."""
     (paths,) = _load(spark, source_dir, "paths")
     return P.path_recommendations(paths).select(
         "row_id", "path_id", "path", "url", "path_w_id", "category", "category_info", "category_description",
@@ -314,11 +352,13 @@ def run_path_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_label_requirements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each path category's minimum text as a digit or code and a readable label."""
     (paths,) = _load(spark, source_dir, "paths")
     return P.label_requirements(paths)
 
 
 def run_resolve_path_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each path recommendation matched to its canonical catalog class through alias keys."""
     paths, classes = _load(spark, source_dir, "paths", "classes")
     return P.resolve_path_classes(paths, classes).select(
         "row_id", "path_id", "category", "path_class", "class", "title", "credits", "program", "upper_division"
@@ -326,39 +366,46 @@ def run_resolve_path_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_group_quota(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per path row, the recommendation shown: 'take' or n out of the category's row count."""
     paths, classes = _load(spark, source_dir, "paths", "classes")
     return P.group_quota(paths, classes)
 
 
 def run_group_tier(spark: SparkSession, source_dir: str, home: str = P.HOME_PROGRAM) -> DataFrame:
+    """The highest tier each class on any path reaches."""
     paths, classes = _load(spark, source_dir, "paths", "classes")
     return P.group_tier(paths, classes, home)
 
 
 def run_remaining_electives(spark: SparkSession, source_dir: str, path_id: str | None = None,
                             home: str = P.HOME_PROGRAM) -> DataFrame:
+    """Upper-division classes a path (default: the first) does not list, home program first."""
     paths, classes = _load(spark, source_dir, "paths", "classes")
     return P.remaining_electives(paths, classes, path_id, home)
 
 
 def run_path_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class-by-path matrix of recommendations, one column per path in first-appearance order."""
     paths, classes = _load(spark, source_dir, "paths", "classes")
     return P.path_matrix(paths, classes)
 
 
 def run_path_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path labels in first-seen order, with 'ALL' first, for choosing a path."""
     (paths,) = _load(spark, source_dir, "paths")
     return P.path_list(paths)
 
 
 def run_class_availability(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                            home: str = P.HOME_PROGRAM) -> DataFrame:
+    """For each catalog class, whether it is offered in each selected term."""
     classes, sections = _load(spark, source_dir, "classes", "sections")
     return P.class_availability(classes, sections, terms, home)
 
 
 def run_offering_history(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
                          years_ahead: int = 5) -> DataFrame:
+    """Class-by-term offering grid over the whole term spine."""
     classes, sections = _load(spark, source_dir, "classes", "sections")
     labels = S.term_spine_labels(sections, as_of, years_ahead)
     return P.offering_history(classes, sections, labels)
@@ -366,6 +413,7 @@ def run_offering_history(spark: SparkSession, source_dir: str, as_of: dt.date =
 
 def run_paths_overview(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
                        home: str = P.HOME_PROGRAM, output_dir: str | None = None) -> DataFrame:
+    """Every class on any path with tier, per-path recommendation and availability; writes the report."""
     paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
     report = P.paths_overview(paths, classes, sections, terms, home)
     return sinks.publish(spark, report, f"{_out(spark, 'paths_overview', output_dir)}/report")
@@ -374,6 +422,7 @@ def run_paths_overview(spark: SparkSession, source_dir: str, terms: Sequence[str
 def run_path_detail(spark: SparkSession, source_dir: str, path_id: str | None = None,
                     terms: Sequence[str] = TERMS, home: str = P.HOME_PROGRAM,
                     output_dir: str | None = None) -> DataFrame:
+    """One path's classes by category, then the remaining electives, with availability; writes the report."""
     paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
     report = P.path_detail(paths, classes, sections, path_id, terms, home)
     return sinks.publish(spark, report, f"{_out(spark, 'path_detail', output_dir)}/report")
@@ -382,6 +431,7 @@ def run_path_detail(spark: SparkSession, source_dir: str, path_id: str | None =
 # ------------------------------------------------------------- audit jobs
 
 def run_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Orphaned keys and malformed terms among live absences and sections; writes the audit."""
     not_teaching, sections, instructors, classes = _load(
         spark, source_dir, "not_teaching", "sections", "instructors", "classes"
     )
@@ -390,6 +440,7 @@ def run_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def run_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog and instructor keys that occur on more than one row."""
     classes, instructors = _load(spark, source_dir, "classes", "instructors")
     return A.duplicate_keys(classes, instructors)
 
@@ -420,21 +471,25 @@ def _load_report(spark: SparkSession, source_dir: str, names: Sequence[str]) ->
 
 
 def run_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per declared column of every table: present, declared type and conversion failures."""
     return _load_report(spark, source_dir, TB.SHEET_TABLES + TB.REQUEST_TABLES)
 
 
 def run_table_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-sensitive content fingerprint per sheet table, to tell whether a reload changed anything."""
     return FP.fingerprints({n: TB.load_table(spark, source_dir, n) for n in TB.SHEET_TABLES})
 
 
 # ------------------------------------------------------------- edit jobs
 
 def run_validate_requests(spark: SparkSession, source_dir: str, current: str = E.CURRENT_TERM) -> DataFrame:
+    """Every error of every absence and class request, and whether it is valid."""
     absence_requests, class_requests = _load(spark, source_dir, "absence_requests", "class_requests")
     return E.validate_requests(absence_requests, class_requests, current)
 
 
 def run_normalize_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class requests turned into schedule field values."""
     (class_requests,) = _load(spark, source_dir, "class_requests")
     return E.normalize_requests(class_requests)
 
@@ -464,6 +519,7 @@ def run_add_sections(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def run_remove_absences(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tombstone the current absence named by each request; writes the new table and the quarantine."""
     not_teaching, requests = _load(spark, source_dir, "not_teaching", "removal_requests")
     result = E.remove_absences(not_teaching, requests)
     out = _out(spark, "remove_absences", output_dir)
@@ -474,6 +530,7 @@ def run_remove_absences(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def run_unschedule_sections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tombstone the sections named by each request; writes the new table and the quarantine."""
     sections, requests = _load(spark, source_dir, "sections", "removal_requests")
     result = E.unschedule_sections(sections, requests)
     out = _out(spark, "unschedule_sections", output_dir)
@@ -484,6 +541,7 @@ def run_unschedule_sections(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def run_apply_section_edits(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replay the cell edit log into a new sections table; writes it and the rejected edits."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     edited, rejected = E.apply_section_edits(sections, edits)
     out = _out(spark, "apply_section_edits", output_dir)
@@ -492,11 +550,13 @@ def run_apply_section_edits(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def run_stage_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per edited row, the columns the edit log really changes."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     return E.stage_updates(sections, edits)
 
 
 def run_diff_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cell the edit log changes, with old and new values as text."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     touched = E.edited_rows_only(sections, edits)
     edited, _ = E.apply_section_edits(touched, edits)
@@ -504,6 +564,7 @@ def run_diff_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_stage_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows flagged for hard removal by section removal requests."""
     sections, requests = _load(spark, source_dir, "sections", "removal_requests")
     return E.stage_deletes(sections, requests)
 
@@ -531,16 +592,19 @@ def run_apply_changes(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def run_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of pending adds, updates, deletes and flagged rows in the change set."""
     _, changes = _change_set(spark, source_dir)
     return E.change_summary(changes)
 
 
 def run_cells_by_row(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per edited row: its edited columns and the number of log rows."""
     (edits,) = _load(spark, source_dir, "section_edits")
     return E.cells_by_row(edits)
 
 
 def run_lookup_rows(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The sections rows named by the edit log (unknown ids dropped unless strict)."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     return E.lookup_edited_rows(sections, edits, strict)
 
@@ -559,5 +623,6 @@ def run_fall_term_view(spark: SparkSession, source_dir: str, pattern: str = "^fa
 
 
 def run_selected_sections(spark: SparkSession, source_dir: str, text: str = "hybrid 2024") -> DataFrame:
+    """Rows named in the edit log or found by a search, each once, numbered in table order."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")
     return SEC.selected_sections(sections, edits, text)
