@@ -1,4 +1,8 @@
-"""Request validation, appends, tombstones, the edit log and change sets."""
+"""Request validation, appends, tombstones, the edit log and change sets.
+
+All requests and edit-log rows here are made up for the tests and run
+against the invented golden tables.
+"""
 
 from __future__ import annotations
 

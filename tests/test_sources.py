@@ -9,7 +9,7 @@ from termgrid.sources import tables as TB
 
 
 def _catalog_text(spark):
-    # Catalog columns stored as sheet text, in another order, with an extra column.
+    # Made-up catalog rows stored as sheet text, in another order, with an extra column.
     return spark.createDataFrame(
         [
             ("x", "lab", 1, "ERTH1010", "Intro", " 3.0 ", "true"),
