@@ -78,6 +78,20 @@ def run_instructor_matrix(
     return sinks.publish(spark, matrix, f"{_out(spark, 'instructor_matrix', output_dir)}/report")
 
 
+def run_schedule_matrix_with_sections(
+    spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The schedule report with section numbers shown and canceled sections
+    included: a canceled section shows as 'canceled' and counts as teaching."""
+    sections, not_teaching, instructors, classes = _load(
+        spark, source_dir, "sections", "not_teaching", "instructors", "classes"
+    )
+    opts = _opts(terms, as_of, include_section=True, include_canceled=True)
+    matrix = S.schedule_matrix(sections, not_teaching, instructors, classes, opts)
+    return sinks.publish(spark, matrix, f"{_out(spark, 'schedule_matrix_with_sections', output_dir)}/report")
+
+
 def run_schedule_matrix_all_terms(
     spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF, years_ahead: int = 5,
     output_dir: str | None = None,

@@ -72,3 +72,21 @@ def test_latest_absences_tombstone_hides_older(golden):
     assert sorted(r["row_id"] for r in rows) == [2, 5, 6]
     reasons = S.absence_reasons(golden["not_teaching"]).collect()
     assert sorted(r["reason"] for r in reasons) == ["sabbatical"]
+
+
+def test_matrix_with_section_numbers_and_canceled(golden):
+    g = golden
+    opts = S.MatrixOptions(terms=GOLDEN_TERMS, include_section=True, include_canceled=True)
+    out = S.schedule_matrix(g["sections"], g["not_teaching"], g["instructors"], g["classes"], opts)
+    rows = {(r["class"], r["instructor_id"]): r for r in out.collect()}
+    amy = rows[("ERTH1010", "amy")]
+    assert amy["fall_2025"] == (
+        "#001: MWF 9:05a-9:55a in BESC180, 90 / 100 students\n#002: TTh ? in ??, max 40 students"
+    )
+    # The canceled Fall 2026 section is shown, and counts as teaching.
+    assert amy["fall_2026"] == "canceled"
+    # Section number, day/time and location all blank: placeholders only.
+    assert rows[("ERTH4700/5700", "none")]["fall_2026"] == "yes"
+    status = S.instructor_term_status(g["sections"], g["not_teaching"], g["instructors"], g["classes"], opts)
+    teaching = {(r["instructor_id"], r["term"]): r["teaching"] for r in status.collect()}
+    assert teaching[("amy", "Fall 2026")] is True
