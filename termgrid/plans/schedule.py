@@ -673,11 +673,18 @@ FROM x
 """
 
 # Cell text of one assigned section: day/time, location and enrollment on.
-_STATUS = rf"""
+def _status_sql(include_section: bool = False) -> str:
+    """Cell text of one assigned section: day/time, location and enrollment
+    on, the section number when asked."""
+    section = (
+        rf"'#' || CASE WHEN section IS NULL OR regexp_matches(section, {_BLANK}) THEN '?' ELSE section END || ': ' || "
+        if include_section else ""
+    )
+    return rf"""
 CASE WHEN canceled THEN 'canceled' ELSE (
   SELECT CASE WHEN confirmed THEN y ELSE '<i><u>' || y || '</u></i>' END FROM (
     SELECT CASE WHEN regexp_full_match(t, '([?#:, ]|in|room max)*') THEN 'yes' ELSE t END AS y FROM (
-      SELECT
+      SELECT {section}
         CASE WHEN (days IS NULL OR regexp_matches(days, {_BLANK})) AND (start_time IS NULL OR regexp_matches(start_time, {_BLANK}))
                   AND (end_time IS NULL OR regexp_matches(end_time, {_BLANK})) THEN '?'
              WHEN NOT (days IS NULL OR regexp_matches(days, {_BLANK})) AND (start_time IS NULL OR regexp_matches(start_time, {_BLANK}))
@@ -694,6 +701,9 @@ CASE WHEN canceled THEN 'canceled' ELSE (
                         ELSE 'room max' END AS t))) END
 """
 
+
+_STATUS = _status_sql()
+
 CELL_STATUS_SQL = rf"""
 WITH a AS ({SECTION_ASSIGNMENTS_SQL})
 SELECT row_id, member, instructor_id, {_STATUS} AS status FROM a
@@ -721,7 +731,9 @@ _TERM_ORD_SQL = (
 )
 
 
-def _cell_parts_sql(terms_sql: str, focus_sql: str | None = None) -> str:
+def _cell_parts_sql(
+    terms_sql: str, focus_sql: str | None = None, include_canceled: bool = False, include_section: bool = False
+) -> str:
     """CTEs of the schedule report: selected assignment rows, cells,
     per-instructor statuses and the long form.  ``terms_sql`` yields
     (term, term_ord); ``focus_sql`` is a scalar subquery naming the focus
@@ -733,8 +745,8 @@ a AS ({SECTION_ASSIGNMENTS_SQL}),
 cat AS (SELECT row_id AS class_row_id, regexp_replace(class, '[ \r\n]', '', 'g') AS class, title, {_CREDITS} AS credits,
                coalesce(inactive, false) AS class_inactive, type FROM classes),
 terms AS ({terms_sql}),
-sel AS (SELECT *, {_STATUS} AS text FROM a
-        WHERE NOT canceled AND {picked}
+sel AS (SELECT *, {_status_sql(include_section)} AS text FROM a
+        WHERE {"true" if include_canceled else "NOT canceled"} AND {picked}
           AND class IN (SELECT class FROM cat WHERE class IS NOT NULL)),
 cells AS (SELECT class, subtitle, instructor_id, term, string_agg(text, chr(10) ORDER BY row_id, member) AS value
           FROM sel WHERE {in_terms} GROUP BY class, subtitle, instructor_id, term),
@@ -768,7 +780,7 @@ long AS (
 """
 
 
-def _matrix_sql(terms_sql: str, labels, focus_sql: str | None = None) -> str:
+def _matrix_sql(terms_sql: str, labels, focus_sql: str | None = None, **switches) -> str:
     """The wide, labelled, numbered report over ``labels`` (in order)."""
     names = [T.column_name(t) for t in labels]
     pivots = ",\n         ".join(
@@ -779,7 +791,7 @@ def _matrix_sql(terms_sql: str, labels, focus_sql: str | None = None) -> str:
         if focus_sql else ""
     )
     return rf"""
-WITH {_cell_parts_sql(terms_sql, focus_sql)},
+WITH {_cell_parts_sql(terms_sql, focus_sql, **switches)},
 ranks AS (SELECT class, CAST(row_number() OVER (ORDER BY first_row) AS INTEGER) AS class_rank
           FROM (SELECT class, min(class_row_id) AS first_row FROM cat WHERE class IS NOT NULL GROUP BY class)),
 iorder AS ({INSTRUCTOR_ORDER_SQL}),
@@ -836,6 +848,10 @@ SCHEDULE_MATRIX_SQL = _matrix_sql(_DEFAULT_TERMS_SQL, DEFAULT_TERMS)
 
 INSTRUCTOR_MATRIX_SQL = _matrix_sql(_DEFAULT_TERMS_SQL, DEFAULT_TERMS, _FIRST_ACTIVE_SQL)
 
+SCHEDULE_MATRIX_WITH_SECTIONS_SQL = _matrix_sql(
+    _DEFAULT_TERMS_SQL, DEFAULT_TERMS, include_canceled=True, include_section=True
+)
+
 # The full-history report over the spine from the first sheet row's term to
 # Fall 2030; its columns are spelled for a first term of Spring 2016.
 _SPINE_LABELS = tuple(T.term_label(o) for o in range(T.parse_term("Spring 2016"), T.parse_term("Fall 2030") + 1))
