@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from termgrid.llm.lattice import Lattice, Vocabulary, tokens
 from termgrid.llm.shared import blocks, mix, table
@@ -82,15 +83,15 @@ def sample(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, weights:
     return np.split(out, cuts[:-1])
 
 
-def _encoder(vocabulary, weights: np.ndarray, seed: int) -> Callable:
+def _encoder(vocabulary, weights: np.ndarray, seed: int, text: int) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            texts = [t or "" for t in block.column(1).to_pylist()]
-            keys = np.array([k or 0 for k in block.column(2).to_pylist()], np.int64)
+        for block in blocks(batches, text):
+            texts = [t or "" for t in block.column(text).to_pylist()]
+            keys = block.column(block.num_columns - 1).to_numpy(zero_copy_only=False)
             ids = sample(texts, keys, vocabulary.value, weights, seed)
             offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
             pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-            yield pa.record_batch({"id": block.column(0), "text": block.column(1), "pieces": pieces})
+            yield pa.record_batch([*block.columns[:-1], pieces], names=[*block.schema.names[:-1], "pieces"])
 
     return encode
 
@@ -100,26 +101,24 @@ def encode_pieces(
     model_file: str,
     key_col: str = "doc_id",
     text_col: str = "text",
+    name: str = "pieces",
     sharpness: float = 1.0,
     seed: int = 0,
 ) -> DataFrame:
-    """(key_col, text_col, pieces): a sampled segmentation of each whole text.
+    """``docs`` with a sampled segmentation of each whole text, as piece ids.
 
     Draws depend on ``seed``, the row's key and the place in the text; rows of
     equal key and text get equal pieces.  A null or empty text has no pieces; a
-    null key counts as a key of its own.  The vocabulary is a public one of
-    fixed size, sent to each executor once.
+    null key counts as a key of its own.  A column called ``name`` is replaced.
+    The vocabulary is a public one of fixed size, sent to each executor once.
     """
     vocabulary = Vocabulary.load(model_file)
-    kind = docs.schema[key_col].dataType.simpleString()
-    rows = docs.select(
-        F.col(key_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(key_col)).alias("key")
-    )
+    rest = [c for c in docs.columns if c != name]
+    rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)], F.xxhash64(key_col).alias("key"))
+    schema = StructType([*rows.drop("key").schema.fields, StructField("pieces", ArrayType(IntegerType()))])
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    out = rows.mapInArrow(
-        _encoder(held, piece_weights(vocabulary, sharpness), seed), f"id {kind}, text string, pieces array<int>"
-    )
-    return out.toDF(key_col, text_col, "pieces")
+    encode = _encoder(held, piece_weights(vocabulary, sharpness), seed, rest.index(text_col))
+    return rows.mapInArrow(encode, schema).toDF(*rest, name)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, pieces_col: str = "pieces", name: str = "decoded") -> DataFrame:
@@ -151,7 +150,8 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces_col: str = "pieces",
 def run_piece_encoding(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Sampled pieces of every document, and whether they spell its text."""
     model_file = model_file or default_model()
-    coded = decode_pieces(encode_pieces(table(spark, source_dir, "documents"), model_file), model_file)
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    coded = decode_pieces(encode_pieces(docs, model_file), model_file)
     return coded.select(
         "doc_id",
         "pieces",
