@@ -474,11 +474,8 @@ def run_typed_load(spark: SparkSession, source_dir: str, output_dir: str | None
 def _load_report(spark: SparkSession, source_dir: str, names: Sequence[str]) -> DataFrame:
     report = None
     for n in names:
-        path = TB.table_path(source_dir, n)
-        try:
-            raw = TB.read_raw(spark, path)
-        except Exception:  # a missing table is reported, not raised
-            raw = None
+        # A missing table is reported, not raised.
+        raw = TB.read_if_there(spark, TB.table_path(source_dir, n))
         one = TB.load_report_for(spark, raw, n)
         report = one if report is None else report.unionByName(one)
     return report
@@ -490,8 +487,10 @@ def run_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_table_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order-sensitive content fingerprint per sheet table, to tell whether a reload changed anything."""
-    return FP.fingerprints({n: TB.load_table(spark, source_dir, n) for n in TB.SHEET_TABLES})
+    """Order-sensitive content fingerprint per sheet table, to tell whether a reload changed anything.
+
+    Covers every stored column as it is stored, before any conversion."""
+    return FP.fingerprints({n: TB.read_raw(spark, TB.table_path(source_dir, n)) for n in TB.SHEET_TABLES})
 
 
 # ------------------------------------------------------------- edit jobs

@@ -232,16 +232,18 @@ def ordered_union(*dfs: DataFrame, branch: str = "_branch") -> DataFrame:
 
 def page_rows(
     df: DataFrame, order: Sequence[Column | str], start: int, length: int, name: str = "position",
-    max_page: int = 100_000,
+    whole_table: bool = False,
 ) -> DataFrame:
     """Rows at positions ``start``..``start + length - 1`` (0-based) of the
     ordered table; ``length = -1`` means all remaining rows.
 
-    A bounded page is a top-k (``offset`` + ``limit``), numbered inside the
-    page; an unbounded one numbers the whole table with ``with_row_id``.
+    A page is a top-k (``offset`` + ``limit``), numbered inside the page.  For
+    very large or very late pages, ``whole_table`` numbers the whole table with
+    ``with_row_id`` instead, as is always done for all remaining rows; the rows
+    are the same.
     """
     order = [col_of(c) for c in order]
-    if 0 <= length <= max_page and start + length <= max_page:
+    if length >= 0 and not whole_table:
         page = df.orderBy(*order).offset(start).limit(length)
         # The page holds at most ``length`` rows, so one ordered window is cheap.
         return page.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + start).cast("long"))

@@ -27,12 +27,11 @@ from termgrid.functions import text as X
 from termgrid.operators import rows as R
 from termgrid.plans import schedule as S
 from termgrid.plans.terms import LOCAL_ZONE, stamp_local_time
-from termgrid.sources.tables import DECLARED
+from termgrid.sources.tables import DECLARED, truncated
 
 CURRENT_TERM = "Fall 2025"
 SECTION_COLUMNS = tuple(f.name for f in DECLARED["sections"].fields)
-_INT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TS_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 # ------------------------------------------------------------ validation
@@ -246,7 +245,7 @@ def apply_stamps(table: DataFrame, stamped: DataFrame) -> DataFrame:
 def _typed_value(value: Column, dtype: T.DataType) -> Column:
     """Edit text converted to a column type (null when it does not convert)."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.when(value.rlike(_INT_TEXT), value.try_cast("decimal(38,10)").try_cast(dtype))
+        return truncated(value, dtype)
     if isinstance(dtype, T.BooleanType):
         low = F.lower(value)
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))

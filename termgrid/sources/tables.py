@@ -9,8 +9,8 @@ column fails the load.
 
 from __future__ import annotations
 
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +73,7 @@ SHEET_TABLES = ("classes", "instructors", "sections", "not_teaching", "paths")
 REQUEST_TABLES = ("absence_requests", "class_requests", "removal_requests", "section_edits")
 
 # Optionally signed decimal text such as '3', '3.0', '+4' or '.5'.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _OUTER_SPACE = r"(?U)\A\s+|\s+\z"
 
 
@@ -81,11 +81,18 @@ class LoadError(ValueError):
     """A table or a declared column is missing."""
 
 
+def truncated(text: Column, dtype: T.DataType | str) -> Column:
+    """Decimal text truncated toward zero, whatever its number of decimals;
+    other text, and numbers that do not fit ``dtype``, are null."""
+    whole = F.regexp_extract(text, r"\A([+-]?[0-9]*)", 1)
+    number = F.when(whole.rlike("[0-9]"), whole).otherwise("0")
+    return F.when(text.rlike(_DECIMAL_TEXT), number.try_cast(dtype))
+
+
 def text_to_int(c: Column) -> Column:
     """Sheet text to an integer: outer white space removed, read as a decimal
     number and truncated toward zero; anything else is null."""
-    s = F.regexp_replace(c.cast("string"), _OUTER_SPACE, "")
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("decimal(38,10)").try_cast("int"))
+    return truncated(F.regexp_replace(c.cast("string"), _OUTER_SPACE, ""), "int")
 
 
 def text_to_bool(c: Column) -> Column:
@@ -130,6 +137,17 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def read_if_there(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table as stored, or None if Spark finds nothing at ``path``; other
+    failures to read it are errors."""
+    try:
+        return read_raw(spark, path, fmt)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def typed_scan(
     raw: DataFrame, table: str, schema: T.StructType | None = None, ignore_other_cols: bool = True
 ) -> DataFrame:
@@ -150,9 +168,10 @@ def typed_scan(
 def load_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table of a source folder with its declared columns and types."""
     path = table_path(source_dir, table) if fmt == "parquet" else f"{source_dir.rstrip('/')}/{table}.{fmt}"
-    if "://" not in path and not os.path.exists(path):
+    raw = read_if_there(spark, path, fmt)
+    if raw is None:
         raise LoadError(f"table {table}: not found at {path}")
-    return typed_scan(read_raw(spark, path, fmt), table)
+    return typed_scan(raw, table)
 
 
 def load_tables(spark: SparkSession, source_dir: str, tables=SHEET_TABLES) -> dict[str, DataFrame]:

@@ -84,7 +84,7 @@ def test_page_rows_bounded_equals_unbounded(spark):
     df = spark.createDataFrame(_random_rows(11), DDL)
     order = [F.col("k").asc_nulls_last(), F.col("row_id")]
     small = [tuple(r) for r in R.page_rows(df, order, 10, 15).orderBy("position").collect()]
-    big = [tuple(r) for r in R.page_rows(df, order, 10, 15, max_page=0).orderBy("position").collect()]
+    big = [tuple(r) for r in R.page_rows(df, order, 10, 15, whole_table=True).orderBy("position").collect()]
     assert small == big and len(small) == 15 and small[0][-1] == 10
     rest = R.page_rows(df, order, 50, -1).count()
     assert rest == 10

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from termgrid import jobs
 from termgrid.sources import fingerprint as FP
 from termgrid.sources import tables as TB
 
@@ -68,3 +71,24 @@ def test_fingerprint_laws(spark):
     assert fp(base) != fp(moved)
     assert fp(base) != fp(empty)
     assert FP.table_fingerprint(base, "t").first()["rows"] == 2
+
+
+def test_decimal_text_is_truncated_at_any_length(spark):
+    texts = ["2.99999999999", "-2.99999999999", ".5", "-.5", "+4", "3.", "90\n", "1-3", "99999999999", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(TB.truncated(F.col("t"), "int")).collect()]
+    assert got == [2, -2, 0, 0, 4, 3, None, None, None, None]
+
+
+def test_fingerprint_sees_stored_text(spark, golden, tmp_path):
+    def prints(credits):
+        folder = tmp_path / str(credits)
+        for name, df in golden.items():
+            if name == "classes":
+                df = df.withColumn("credits", F.lit(credits).cast("string"))
+            df.write.parquet(f"file:{folder}/{name}.parquet")
+        return {r["table"]: r["fingerprint"] for r in jobs.run_table_fingerprint(spark, f"file:{folder}").collect()}
+
+    seen = [prints(c) for c in ("3", "3.0", "", None)]
+    assert len({p["classes"] for p in seen}) == 4
+    assert len({p["sections"] for p in seen}) == 1
