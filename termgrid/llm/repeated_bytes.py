@@ -35,9 +35,10 @@ def _prefixes(text: np.ndarray) -> np.ndarray:
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Places of the suffixes of ``text`` in order of their first ``depth`` bytes."""
     prefix = _prefixes(text)
-    order = np.argsort(prefix, kind="stable")
+    order = np.argsort(prefix)
     place = np.arange(len(text))
-    new = np.r_[True, prefix[order][1:] != prefix[order][:-1]]
+    lined = prefix[order]
+    new = np.r_[True, lined[1:] != lined[:-1]]
     group = np.maximum.accumulate(np.where(new, place, 0))
     rank = np.zeros(len(text), np.int64)
     rank[order] = group
@@ -49,7 +50,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         who = order[tied]
         follow = np.where(who + length < len(text), rank[np.minimum(who + length, len(text) - 1)] + 1, 0)
         by = (group[tied] << 32) | follow
-        sort = np.argsort(by, kind="stable")
+        sort = np.argsort(by)
         by, order[tied] = by[sort], who[sort]
         new[tied[1:]] |= by[1:] != by[:-1]
         group = np.maximum.accumulate(np.where(new, place, 0))

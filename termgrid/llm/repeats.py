@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from termgrid.llm.shared import as_bytes, blocks, hold, mix, word_hashes
 
 RUNS = "key long, id long, at int, n int, anchor long, content long, loop boolean"
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 VERDICTS = "anchor long, content long, low int, high int, times long, first long"
 
 
@@ -63,12 +64,12 @@ def units(texts: list[bytes], words: bool) -> Units:
         return Units(b" ".join(flat), end - sizes, end, np.array([len(x) for x in split]), word_hashes(flat))
     buffer = b"".join(texts)
     at = np.arange(len(buffer))
-    return Units(buffer, at, at + 1, np.array([len(t) for t in texts]), np.frombuffer(buffer, np.uint8).astype(np.uint64))
+    return Units(buffer, at, at + 1, np.array([len(t) for t in texts]), BYTE_HASHES[np.frombuffer(buffer, np.uint8)])
 
 
 def _minimisers(hashes: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """(gram hashes, smallest gram hash of the window that starts at each unit)."""
-    grams, width, factor = mix(hashes + np.uint64(1)), 1, np.uint64(0x9E3779B97F4A7C15)
+    grams, width, factor = hashes, 1, np.uint64(0x9E3779B97F4A7C15)
     while width < windows.gram:
         grams = grams[:-width] * factor + grams[width:]
         factor, width = factor * factor, 2 * width
