@@ -24,7 +24,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 BANDS = 64
 BAND_ROWS = 6
-STAR_ROUNDS = 6
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -123,50 +122,64 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _able(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, n, alone) of the documents that can have a link at all.
+
+    ``alone`` counts the shingles that no other member has.  No link can make
+    up for them if they are over a quarter of a document's set.
+    """
+    own = members.select("id").distinct().join(sets, "id")
+    single = own.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(
+        F.count("*").alias("n"), F.min("id").alias("id")
+    )
+    alone = single.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    return (
+        own.select("id", F.size("shingles").alias("n"))
+        .join(alone, "id", "left")
+        .select("id", "n", F.coalesce("alone", F.lit(0)).alias("alone"))
+        .where((F.col("n") - F.col("alone")) * 100 >= F.col("n") * MIN_SIMILARITY_PERCENT)
+    )
+
+
+def _open(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Members of the bands that hold several components, with their component
+    and the smallest id of the band as its hub."""
+    now = members.drop("component", "hub")
+    if labels is None:
+        now = now.withColumn("component", F.col("id"))
+    else:
+        now = now.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    spread = now.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub")
+    )
+    return hold(now.join(spread.where("low < high").select("key", "hub"), "key"), "open_bands")
+
+
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (id, component) over all alike pairs that share a band.
 
-    ``members`` has (key, id).  In each round the members of a band are
-    compared with one of them, the hub, which costs as many pairs as there are
-    members; most groups become one component that way.  What then still spans
-    several components in a band is compared pair by pair, so no link that
-    could join two components is left out.
+    ``members`` has (key, id).  First each document is compared with one hub,
+    the smallest id that it shares a band with, which joins most groups.  Then
+    documents drop out that cannot have a link, and what still spans several
+    components in a band is compared pair by pair.  So no link that could join
+    two components is left out.
     """
-    found = None
-    labels = None
-    for turn in range(STAR_ROUNDS + 1):
-        if labels is None:
-            now = members.withColumn("component", F.col("id"))
-        else:
-            now = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        spread = now.groupBy("key").agg(
-            F.count("*").alias("size"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            # The first hub is the smallest id; later ones are drawn anew,
-            # from outside the component of the smallest id where possible.
-            F.min_by("id", F.struct(-F.col("component"), F.xxhash64("id", F.lit(turn))) if turn else F.col("id")).alias("hub"),
-        ).where("low < high")
-        open_ = hold(now.join(spread, "key"), "open_bands")
-        left, = open_.groupBy("key", "component").agg(F.count("*").alias("n"), F.first("size").alias("size")).agg(
-            F.coalesce(F.sum(F.col("n") * (F.col("size") - F.col("n"))), F.lit(0))).first()
-        if not left:
-            break
-        last = turn == STAR_ROUNDS or (turn and left <= 16 * open_.count())
-        if last:
-            one = open_.select("key", F.col("id").alias("a"), F.col("component").alias("ca"))
-            two = open_.select("key", F.col("id").alias("b"), F.col("component").alias("cb"))
-            pairs = one.join(two, "key").where("ca < cb")
-        else:
-            hubs = open_.where("id = hub").select("key", F.col("component").alias("own"))
-            pairs = open_.join(hubs, "key").where("component != own").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        fresh = hold(_confirmed(pairs, sets), "links")
-        found = fresh if found is None else found.unionByName(fresh)
-        labels = components(found)
-        if last:
-            break
-    return labels
+    near = _open(members, None)
+    hubs = near.where("hub < id").groupBy(F.col("id").alias("b")).agg(F.min("hub").alias("a"))
+    found = hold(_confirmed(hubs, sets), "links")
+    labels = components(found)
+    near = _open(near, labels)
+    able = hold(_able(near, sets), "able")
+    near = _open(near.drop("hub").join(able, "id"), labels)
+    one, two = (
+        near.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "alone")]) for x in "ab"
+    )
+    # The common part is at most what either shares with anyone.
+    common = F.least(F.col("n_a") - F.col("alone_a"), F.col("n_b") - F.col("alone_b"))
+    fits = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * MIN_SIMILARITY_PERCENT
+    pairs = one.join(two, (one.key == two.key) & (F.col("component_a") < F.col("component_b")) & fits)
+    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    return components(found.unionByName(hold(_confirmed(pairs, sets), "links")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
