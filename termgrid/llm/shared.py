@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.session import new_output_dir
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
