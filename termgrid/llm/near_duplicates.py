@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.llm.components import components
@@ -108,8 +108,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"id": block.column(0), "shingles": _lists(shingle_sets(as_bytes(block)))})
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are alike enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the size of their common part and of their union."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("t"))
     common = F.size(F.array_intersect("s", "t"))
@@ -117,69 +117,99 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(left, "a")
         .join(right, "b")
         .select("a", "b", common.alias("common"), (F.size("s") + F.size("t") - common).alias("either"))
-        .where(F.col("common") * 100 >= F.col("either") * MIN_SIMILARITY_PERCENT)
-        .select("a", "b")
     )
 
 
-def _able(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(id, n, alone) of the documents that can have a link at all.
+def _alike(common: Column, either: Column) -> Column:
+    return common * 100 >= either * MIN_SIMILARITY_PERCENT
 
-    ``alone`` counts the shingles that no other member has.  No link can make
-    up for them if they are over a quarter of a document's set.
+
+def _shared(members: DataFrame, met: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, keys, n, hub, inside, outside) of the documents that can have a link at all.
+
+    ``keys`` are the bands of a document.  ``inside`` counts the shingles that
+    it shares with its hub, and ``outside`` those that it shares only with
+    other members.  Shingles that no other member has are in neither; no link
+    can make up for them if they are over a quarter of a document's set.  An id
+    that stands for several texts keeps all their shingles and has no hub.
     """
-    own = members.select("id").distinct().join(sets, "id")
-    single = own.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(
+    hubs = met.groupBy(F.col("b").alias("id")).agg(
+        F.max("a").alias("hub"), F.max("common").alias("inside"), F.count("*").alias("texts")
+    )
+    own = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    own = own.join(hubs.where("texts = 1").drop("texts"), "id", "left")
+    everyone = own.select("id").union(own.where("hub is not null").select("hub")).distinct()
+    single = everyone.join(sets, "id").select("id", F.explode("shingles").alias("s")).groupBy("s").agg(
         F.count("*").alias("n"), F.min("id").alias("id")
     )
     alone = single.where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    size = F.size("shingles")
+    sizes = sets.groupBy("id").agg(F.min(size).alias("n"), F.max(size).alias("most"), F.count("*").alias("texts"))
+    inside = F.coalesce("inside", "most")
     return (
-        own.select("id", F.size("shingles").alias("n"))
+        own.join(sizes, "id")
         .join(alone, "id", "left")
-        .select("id", "n", F.coalesce("alone", F.lit(0)).alias("alone"))
-        .where((F.col("n") - F.col("alone")) * 100 >= F.col("n") * MIN_SIMILARITY_PERCENT)
+        .withColumn("alone", F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0))).otherwise(0))
+        .where(_alike(F.col("n") - F.col("alone"), F.col("n")))
+        .select(
+            "id",
+            "keys",
+            "n",
+            F.coalesce("hub", "id").alias("hub"),
+            inside.alias("inside"),
+            F.greatest(F.col("most") - F.col("alone") - inside, F.lit(0)).alias("outside"),
+        )
     )
 
 
-def _open(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Members of the bands that hold several components, with their component
-    and the smallest id of the band as its hub."""
-    now = members.drop("component", "hub")
-    if labels is None:
-        now = now.withColumn("component", F.col("id"))
-    else:
-        now = now.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spread = now.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("hub")
-    )
-    return hold(now.join(spread.where("low < high").select("key", "hub"), "key"), "open_bands")
+def _hubs(members: DataFrame) -> DataFrame:
+    """(a, b): each document b with one other, a, that it shares a band with.
+
+    A document weighs as much as its bands have members.  The heaviest that b
+    meets stands near the middle of its group, so b is most likely alike to it.
+    """
+    weights = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    heaviest = members.join(weights, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub"))
+    met = members.join(heaviest, "key").groupBy(F.col("id").alias("b")).agg(F.max("hub").alias("hub"))
+    return met.select(F.col("hub.id").alias("a"), "b").where("a != b")
+
+
+def _open(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the bands that hold several components, with their component."""
+    now = members.drop("component").join(labels, "id", "left")
+    now = now.withColumn("component", F.coalesce("component", "id"))
+    spread = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return hold(now.join(spread.where("low < high").select("key"), "key"), "open_bands")
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Components (id, component) over all alike pairs that share a band.
 
-    ``members`` has (key, id).  First each document is compared with one hub,
-    the smallest id that it shares a band with, which joins most groups.  Then
+    ``members`` has (key, id, size), the size being that of the band.  First
+    each document is compared with one hub, which joins most groups.  Then
     documents drop out that cannot have a link, and what still spans several
     components in a band is compared pair by pair.  So no link that could join
     two components is left out.
     """
-    near = _open(members, None)
-    hubs = near.where("hub < id").groupBy(F.col("id").alias("b")).agg(F.min("hub").alias("a"))
-    found = hold(_confirmed(hubs, sets), "links")
+    met = hold(_compared(_hubs(members), sets), "hub_pairs")
+    found = met.where(_alike(F.col("common"), F.col("either"))).select("a", "b")
     labels = components(found)
-    near = _open(near, labels)
-    able = hold(_able(near, sets), "able")
-    near = _open(near.drop("hub").join(able, "id"), labels)
-    one, two = (
-        near.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "alone")]) for x in "ab"
-    )
-    # The common part is at most what either shares with anyone.
-    common = F.least(F.col("n_a") - F.col("alone_a"), F.col("n_b") - F.col("alone_b"))
-    fits = common * 100 >= (F.col("n_a") + F.col("n_b") - common) * MIN_SIMILARITY_PERCENT
-    pairs = one.join(two, (one.key == two.key) & (F.col("component_a") < F.col("component_b")) & fits)
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    return components(found.unionByName(hold(_confirmed(pairs, sets), "links")))
+    near = _open(members.drop("size"), labels)
+    near = _open(near.join(hold(_shared(near, met, sets), "shared_sizes"), "id"), labels)
+    columns = ("id", "keys", "component", "n", "hub", "inside", "outside")
+    one, two = (near.select("key", *[F.col(c).alias(f"{c}_{x}") for c in columns]) for x in "ab")
+    # The common part is at most what either shares with anyone, and with one
+    # hub this holds inside and outside of the hub's set.
+    most = F.when(
+        F.col("hub_a") == F.col("hub_b"), F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
+    ).otherwise(F.least(F.col("inside_a") + F.col("outside_a"), F.col("inside_b") + F.col("outside_b")))
+    fits = _alike(most, F.col("n_a") + F.col("n_b") - most)
+    # A pair that shares several bands comes out of the first of them alone.
+    first = F.array_min(F.array_intersect("keys_a", "keys_b")) == one.key
+    pairs = one.join(two, (one.key == two.key) & (F.col("component_a") < F.col("component_b")) & fits & first)
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    confirmed = _compared(pairs, sets).where(_alike(F.col("common"), F.col("either"))).select("a", "b")
+    return components(found.unionByName(hold(confirmed, "links")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,19 +234,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     firsts = hold(firsts.select("content", "first.id", "first.bands"), "distinct_sketches")
     bands = firsts.select("id", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = hold(bands.join(shared.select("key"), "key").select("key", "id"), "shared_bands")
+    shared = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    members = hold(bands.join(shared, "key").select("key", "id", "size"), "shared_bands")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = hold(
         texts.join(members.select("id").distinct(), "id").mapInArrow(_sets, "id long, shingles array<long>"),
         "shingle_sets",
     )
     labels = _links(members, sets)
-    classes = firsts.select("content", "id")
-    if labels is not None:
-        classes = classes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    else:
-        classes = classes.withColumn("component", F.col("id"))
+    classes = firsts.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     component = F.coalesce("component", "id")
     return rows.select("id", "n", "content").join(classes.select("content", "component"), "content", "left").select(
         F.col("id").alias(id_col),
