@@ -3,8 +3,10 @@ DataFrame.
 
 Every function takes ``(spark, source_dir)`` plus optional parameters whose
 defaults are the department's standard report settings (current date
-2025-10-01, the five terms from Fall 2025 to Fall 2027, home program and
-department ERTH, home building BESC, local zone America/Denver).  Jobs that
+2025-10-01, home program and department ERTH, home building BESC, local zone
+America/Denver).  The date decides which terms a report shows, from the current
+one to two years later without summers, unless ``terms`` names them, and which
+requests come too late.  Jobs that
 produce a table of record (reports, new versions of a source table,
 quarantined requests) write it to ``output_dir``, by default a new folder
 under the session's checkpoint directory, and return what they wrote.
@@ -32,7 +34,6 @@ from termgrid.sources import sinks
 from termgrid.sources import tables as TB
 
 AS_OF = dt.date(2025, 10, 1)
-TERMS = S.DEFAULT_TERMS
 
 
 def _load(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -43,14 +44,15 @@ def _out(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return output_dir or new_output_dir(spark, job)
 
 
-def _opts(terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF, **kw) -> S.MatrixOptions:
-    return S.MatrixOptions(terms=tuple(terms), as_of=as_of, **kw)
+def _opts(terms: Sequence[str] | None, as_of: dt.date, **kw) -> S.MatrixOptions:
+    """Report options; without ``terms``, those that the date calls for."""
+    return S.MatrixOptions(terms=tuple(terms or TM.default_terms(as_of)), as_of=as_of, **kw)
 
 
 # ---------------------------------------------------------- schedule jobs
 
 def run_schedule_matrix(
-    spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF,
+    spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None, as_of: dt.date = AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The schedule report; also writes the integrity audit beside it."""
@@ -64,7 +66,7 @@ def run_schedule_matrix(
 
 
 def run_instructor_matrix(
-    spark: SparkSession, source_dir: str, instructor_id: str | None = None, terms: Sequence[str] = TERMS,
+    spark: SparkSession, source_dir: str, instructor_id: str | None = None, terms: Sequence[str] | None = None,
     as_of: dt.date = AS_OF, output_dir: str | None = None,
 ) -> DataFrame:
     """The schedule report focused on one instructor (default: the first
@@ -79,7 +81,7 @@ def run_instructor_matrix(
 
 
 def run_schedule_matrix_with_sections(
-    spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF,
+    spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None, as_of: dt.date = AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The schedule report with section numbers shown and canceled sections
@@ -105,7 +107,7 @@ def run_schedule_matrix_all_terms(
     return sinks.publish(spark, matrix, f"{_out(spark, 'schedule_matrix_all_terms', output_dir)}/report")
 
 
-def run_schedule_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
+def run_schedule_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
                        as_of: dt.date = AS_OF) -> DataFrame:
     """Long form of the schedule report: one filled cell per group, catalog row, instructor row and
     term, with its source."""
@@ -115,7 +117,7 @@ def run_schedule_cells(spark: SparkSession, source_dir: str, terms: Sequence[str
     return S.schedule_cells(sections, not_teaching, instructors, classes, _opts(terms, as_of))
 
 
-def run_instructor_term_status(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
+def run_instructor_term_status(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
                                as_of: dt.date = AS_OF) -> DataFrame:
     """Per report instructor and selected term: whether they teach, and the value that fills their empty cells."""
     sections, not_teaching, instructors, classes = _load(
@@ -124,7 +126,7 @@ def run_instructor_term_status(spark: SparkSession, source_dir: str, terms: Sequ
     return S.instructor_term_status(sections, not_teaching, instructors, classes, _opts(terms, as_of))
 
 
-def run_escape_markup(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
+def run_escape_markup(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
                       as_of: dt.date = AS_OF) -> DataFrame:
     """The schedule report made safe for markup (escaped text, kept italic/underline tags, <br> line breaks)."""
     sections, not_teaching, instructors, classes = _load(
@@ -134,7 +136,7 @@ def run_escape_markup(spark: SparkSession, source_dir: str, terms: Sequence[str]
     return S.escape_matrix(matrix)
 
 
-def run_classify_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
+def run_classify_cells(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
                        as_of: dt.date = AS_OF) -> DataFrame:
     """Each report cell classed as offered, not offered, absent or unknown."""
     sections, not_teaching, instructors, classes = _load(
@@ -145,7 +147,7 @@ def run_classify_cells(spark: SparkSession, source_dir: str, terms: Sequence[str
 
 
 def run_editable_cells(spark: SparkSession, source_dir: str, actor: str | None = None,
-                       terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF) -> DataFrame:
+                       terms: Sequence[str] | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """The edits an acting instructor (default: the first active home-department instructor) may make on each cell."""
     sections, not_teaching, instructors, classes = _load(
         spark, source_dir, "sections", "not_teaching", "instructors", "classes"
@@ -204,10 +206,12 @@ def run_attach_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.attach_dimensions(sections, instructors, classes)
 
 
-def run_inactive_grid(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS) -> DataFrame:
+def run_inactive_grid(
+    spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Every inactive instructor paired with every selected term."""
     (instructors,) = _load(spark, source_dir, "instructors")
-    return S.inactive_grid(instructors, terms)
+    return S.inactive_grid(instructors, terms or TM.default_terms(as_of))
 
 
 def run_cell_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,11 +414,11 @@ def run_path_list(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.path_list(paths)
 
 
-def run_class_availability(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
-                           home: str = P.HOME_PROGRAM) -> DataFrame:
+def run_class_availability(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
+                           home: str = P.HOME_PROGRAM, as_of: dt.date = AS_OF) -> DataFrame:
     """For each catalog class, whether it is offered in each selected term."""
     classes, sections = _load(spark, source_dir, "classes", "sections")
-    return P.class_availability(classes, sections, terms, home)
+    return P.class_availability(classes, sections, terms or TM.default_terms(as_of), home)
 
 
 def run_offering_history(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
@@ -425,20 +429,20 @@ def run_offering_history(spark: SparkSession, source_dir: str, as_of: dt.date =
     return P.offering_history(classes, sections, labels)
 
 
-def run_paths_overview(spark: SparkSession, source_dir: str, terms: Sequence[str] = TERMS,
-                       home: str = P.HOME_PROGRAM, output_dir: str | None = None) -> DataFrame:
+def run_paths_overview(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
+                       home: str = P.HOME_PROGRAM, output_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Every class on any path with tier, per-path recommendation and availability; writes the report."""
     paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
-    report = P.paths_overview(paths, classes, sections, terms, home)
+    report = P.paths_overview(paths, classes, sections, terms or TM.default_terms(as_of), home)
     return sinks.publish(spark, report, f"{_out(spark, 'paths_overview', output_dir)}/report")
 
 
 def run_path_detail(spark: SparkSession, source_dir: str, path_id: str | None = None,
-                    terms: Sequence[str] = TERMS, home: str = P.HOME_PROGRAM,
-                    output_dir: str | None = None) -> DataFrame:
+                    terms: Sequence[str] | None = None, home: str = P.HOME_PROGRAM,
+                    output_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """One path's classes by category, then the remaining electives, with availability; writes the report."""
     paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
-    report = P.path_detail(paths, classes, sections, path_id, terms, home)
+    report = P.path_detail(paths, classes, sections, path_id, terms or TM.default_terms(as_of), home)
     return sinks.publish(spark, report, f"{_out(spark, 'path_detail', output_dir)}/report")
 
 
@@ -495,10 +499,10 @@ def run_table_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- edit jobs
 
-def run_validate_requests(spark: SparkSession, source_dir: str, current: str = E.CURRENT_TERM) -> DataFrame:
+def run_validate_requests(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Every error of every absence and class request, and whether it is valid."""
     absence_requests, class_requests = _load(spark, source_dir, "absence_requests", "class_requests")
-    return E.validate_requests(absence_requests, class_requests, current)
+    return E.validate_requests(absence_requests, class_requests, TM.current_term(as_of))
 
 
 def run_normalize_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -507,11 +511,13 @@ def run_normalize_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.normalize_requests(class_requests)
 
 
-def run_add_absences(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_add_absences(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Appended absence rows; writes the new not_teaching table (old rows
     plus appended rows) and the quarantined requests."""
     not_teaching, requests = _load(spark, source_dir, "not_teaching", "absence_requests")
-    result = E.add_absences(not_teaching, requests)
+    result = E.add_absences(not_teaching, requests, TM.current_term(as_of))
     out = _out(spark, "add_absences", output_dir)
     appended = sinks.publish(spark, result.appended, f"{out}/appended")
     sinks.write_table(result.rejected, f"{out}/quarantine")
@@ -519,11 +525,13 @@ def run_add_absences(spark: SparkSession, source_dir: str, output_dir: str | Non
     return appended
 
 
-def run_add_sections(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_add_sections(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Appended section rows; writes the new sections table and the
     quarantined requests."""
     sections, requests = _load(spark, source_dir, "sections", "class_requests")
-    result = E.add_sections(sections, requests)
+    result = E.add_sections(sections, requests, TM.current_term(as_of))
     out = _out(spark, "add_sections", output_dir)
     appended = sinks.publish(spark, result.appended, f"{out}/appended")
     sinks.write_table(result.rejected, f"{out}/quarantine")
@@ -582,17 +590,21 @@ def run_stage_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.stage_deletes(sections, requests)
 
 
-def _change_set(spark: SparkSession, source_dir: str):
+def _change_set(spark: SparkSession, source_dir: str, as_of: dt.date):
     sections, edits, class_requests, removal_requests = _load(
         spark, source_dir, "sections", "section_edits", "class_requests", "removal_requests"
     )
-    return sections, E.section_change_set(sections, edits, class_requests, removal_requests)
+    return sections, E.section_change_set(
+        sections, edits, class_requests, removal_requests, TM.current_term(as_of)
+    )
 
 
-def run_apply_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_apply_changes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Commit the change set to a new sections table; an empty change set
     writes nothing and returns the table as it is."""
-    sections, changes = _change_set(spark, source_dir)
+    sections, changes = _change_set(spark, source_dir, as_of)
     changes = E.hold(changes)
     try:
         summary = E.change_summary(changes).collect()[0]
@@ -604,9 +616,9 @@ def run_apply_changes(spark: SparkSession, source_dir: str, output_dir: str | No
         E.release(changes)
 
 
-def run_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def run_change_summary(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Counts of pending adds, updates, deletes and flagged rows in the change set."""
-    _, changes = _change_set(spark, source_dir)
+    _, changes = _change_set(spark, source_dir, as_of)
     return E.change_summary(changes)
 
 
@@ -625,7 +637,7 @@ def run_lookup_rows(spark: SparkSession, source_dir: str, strict: bool = False)
 # ------------------------------------------------------------ browse jobs
 
 def run_fall_term_view(spark: SparkSession, source_dir: str, pattern: str = "^fall_",
-                       terms: Sequence[str] = TERMS, as_of: dt.date = AS_OF) -> DataFrame:
+                       terms: Sequence[str] | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """The markup-safe schedule report showing only the term columns whose
     name matches ``pattern`` (by default the Fall terms)."""
     sections, not_teaching, instructors, classes = _load(
