@@ -65,11 +65,6 @@ def ord_to_label(ordinal: Column | str) -> Column:
     return F.concat(season, F.lit(" "), F.floor(o / 3).cast("int").cast("string"))
 
 
-def label_to_column_name(label: Column | str) -> Column:
-    """'Fall 2025' to 'fall_2025'."""
-    return F.lower(F.replace(col_of(label), F.lit(" "), F.lit("_")))
-
-
 def date_to_term(ts: Column | str, include_summer: bool = True) -> Column:
     """The term a date or timestamp falls in ('<season> <year>')."""
     ts = col_of(ts)

@@ -203,24 +203,6 @@ def pinned_order_key(c: Column | str, first: Sequence[str] = (), last: Sequence[
     ).cast("int")
 
 
-def pivot_values(
-    df: DataFrame,
-    ids: Sequence[str],
-    pivot: str,
-    values: Sequence[str],
-    value: str,
-    names: Sequence[str] | None = None,
-) -> DataFrame:
-    """Long to wide with one column per given value, even if it never
-    occurs.  Values are explicit, so no extra job finds them."""
-    wide = df.groupBy(*ids).pivot(pivot, list(values)).agg(F.first(value))
-    if names:
-        for v, n in zip(values, names):
-            if v != n:
-                wide = wide.withColumnRenamed(v, n)
-    return wide
-
-
 def ordered_union(*dfs: DataFrame, branch: str = "_branch") -> DataFrame:
     """Union by name, null-filling absent columns, with a branch ordinal."""
     out = None

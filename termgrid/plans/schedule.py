@@ -249,10 +249,6 @@ def _fill_col(i: int) -> str:
     return f"_fill{i}"
 
 
-def _teach_col(i: int) -> str:
-    return f"_teach{i}"
-
-
 def assigned_texts(sections: DataFrame, classes: DataFrame, opts: MatrixOptions) -> DataFrame:
     """Assignment rows that feed the report, with each row's cell text."""
     assignments = section_assignments(sections)
