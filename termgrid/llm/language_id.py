@@ -106,7 +106,7 @@ def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str
     if not model.languages or not len(index):
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     lattice = Lattice.build(distinct, model.vocabulary)
-    known = np.log(lattice.forward(model.weights)[lattice.last])
+    known = lattice.forward(model.weights)[lattice.last]
     row = np.repeat(np.arange(len(texts)), counts)
     total = np.stack(
         [np.bincount(row, known[index, k], minlength=len(texts)) for k in range(len(model.languages))], axis=1

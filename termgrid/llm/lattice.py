@@ -19,6 +19,8 @@ import sentencepiece
 TOKEN_CHARS = 32
 TOKEN = re.compile(rf" {{0,{TOKEN_CHARS // 2}}}\S{{1,{TOKEN_CHARS}}}|\s{{1,{TOKEN_CHARS}}}")
 SPACE = "▁"
+# Smaller sums of weights may have lost digits.
+SMALLEST = 1e-280
 
 
 @dataclass
@@ -124,8 +126,8 @@ class Lattice:
         return Lattice(first, first + sizes, start, end, piece, levels)
 
     def forward(self, weights: np.ndarray) -> np.ndarray:
-        """Summed weight of all segmentations up to each node; ``weights`` has a
-        row for each piece and a column for each model."""
+        """Logarithm of the summed weight of all segmentations up to each node;
+        ``weights`` has a row for each piece and a column for each model."""
         nodes = int(self.last[-1]) + 1 if len(self.last) else 0
         total = np.zeros((nodes, weights.shape[1]))
         total[self.first] = 1.0
@@ -134,4 +136,24 @@ class Lattice:
             if len(end):
                 cut = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
                 total[end[cut]] = np.add.reduceat(total[self.start[a:b]] * weights[self.piece[a:b]], cut, axis=0)
+        small = np.zeros(nodes, bool)
+        for column in total.T:
+            small |= column < SMALLEST
+        np.log(total, out=total, where=total > 0)
+        if small.any():
+            self._forward_logarithms(total, weights, np.logical_or.reduceat(small, self.first))
         return total
+
+    def _forward_logarithms(self, total: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> None:
+        """Sum the ``chosen`` tokens again, as logarithms: products of many rare
+        pieces are too small for a float."""
+        again = np.repeat(chosen, self.last - self.first + 1)
+        for a, b in zip(self.levels[:-1], self.levels[1:], strict=True):
+            edge = a + np.flatnonzero(again[self.end[a:b]])
+            if len(edge):
+                end = self.end[edge]
+                cut = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
+                way = total[self.start[edge]] + np.log(weights[self.piece[edge]])
+                most = np.maximum.reduceat(way, cut, axis=0)
+                way -= np.repeat(most, np.diff(np.r_[cut, len(end)]), axis=0)
+                total[end[cut]] = most + np.log(np.add.reduceat(np.exp(way), cut, axis=0))

@@ -49,13 +49,16 @@ def sample(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, weights:
     # All ways into all nodes on one scale: node n owns the stretch (n, n + 1].
     order = np.argsort(lattice.end, kind="stable")
     start, end, piece = lattice.start[order], lattice.end[order], lattice.piece[order]
-    share = total[start] * weights[piece] / total[end]
+    share = np.exp(total[start] - total[end]) * weights[piece]
     run = np.cumsum(share)
     head = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
     before = np.repeat((run - share)[head], np.diff(np.r_[head, len(end)]))
     scale = end + np.minimum(run - before, 1.0)
     tail = np.r_[head[1:], len(end)] - 1
     scale[tail] = end[tail] + 1.0
+    # A chance next to 1 is rounded up to the next node; it means the last way.
+    final = np.zeros(len(total), np.int32)
+    final[end[tail]] = tail
     # Every token occurrence walks back from its last node; equal tokens go
     # together, which keeps the searches near each other.
     row = np.repeat(np.arange(len(texts)), counts)
@@ -67,7 +70,7 @@ def sample(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, weights:
     while len(who):
         bits = mix(source[who] + np.uint64(turn << 32))
         chance = (bits >> np.uint64(12)).astype(np.float64) / 2.0**52
-        edge = np.minimum(np.searchsorted(scale, node + chance, side="right"), len(scale) - 1)
+        edge = np.minimum(np.searchsorted(scale, node + chance, side="right"), final[node])
         drawn.append((who, piece[edge]))
         node = start[edge]
         on = node > home[who]

@@ -141,6 +141,14 @@ def test_pieces_spell_every_text_and_repeat(docs):
     assert {r["doc_id"]: r["pieces"] for r in rows} == {r["doc_id"]: r["pieces"] for r in again.collect()}
 
 
+def test_pieces_spell_long_words_outside_the_vocabulary():
+    vocabulary = piece_encoding.Vocabulary.load(piece_encoding.default_model())
+    weights = piece_encoding.piece_weights(vocabulary, 1.0)
+    texts = ["then and now", "\U0001f973" * 32, "over there", "\u1305" * 20 + " so", "at last"]
+    drawn = piece_encoding.sample(texts, np.arange(len(texts)), vocabulary, weights, 0)
+    assert [b"".join(vocabulary.pieces[i] for i in ids).decode() for ids in drawn] == texts
+
+
 def test_segmentations_are_drawn_by_weight():
     vocabulary = piece_encoding.Vocabulary.load(piece_encoding.default_model())
     weights = piece_encoding.piece_weights(vocabulary, 1.0)
