@@ -7,14 +7,15 @@ byte says.  Two strings that differ by an edit soon walk in step again, so few
 edits leave most of what the walks read equal: edit distance becomes Hamming
 distance.  Some steps of a walk, drawn at random, make a key (bit sampling).
 Windows of a document that share any of several keys with a window of an item
-are candidates, and an exact edit distance decides.
+are candidates.  Those whose parts alone need too many edits go, and an exact
+edit distance decides on the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from itertools import islice
+from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,17 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.shared import as_bytes, blocks, mix, table
 
-WALKS = 3
-KEYS_PER_WALK = 4
-SAMPLED_STEPS = 12
+WALKS = 4
+KEYS_PER_WALK = 2
+STEPS = 28
+SAMPLED_STEPS = 16
+# Windows start at every byte of an item and at every fourth of a document.  A
+# walk from one of the first four bytes of an exact copy then ends inside it.
+STRIDE = 4
 FILTER_BITS = 20
+PART_BYTES = 64
+PAIRS_AT_ONCE = 1 << 20
+COMPARED_AT_ONCE = 1 << 13
 
 
 def normalise(text: bytes) -> bytes:
@@ -34,23 +42,17 @@ def normalise(text: bytes) -> bytes:
     return b" ".join(text.lower().split())
 
 
-def window_size(item: bytes) -> int:
-    """Half the item, as a power of two, at most 64 bytes: a leaked item then
-    holds whole windows of the document wherever these start."""
-    return min(64, 1 << ((len(item) // 2).bit_length() - 1))
-
-
-def embedded_keys(text: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Keys of the windows of ``size`` bytes at ``starts``, for each table."""
-    steps = 3 * size // 2
-    text = np.concatenate([text, np.zeros(steps + 1, np.uint8)])
+def embedded_keys(text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys of the windows at ``starts``, for each table."""
+    text = np.concatenate([text, np.zeros(STEPS, np.uint8)])
     for walk in range(WALKS):
-        draw = np.random.default_rng([size, walk])
-        moves = draw.integers(0, 2, (steps, 256), dtype=np.int32)
-        sampled = [set(draw.choice(steps, SAMPLED_STEPS, replace=False).tolist()) for _ in range(KEYS_PER_WALK)]
-        keys = [np.full(len(starts), walk * KEYS_PER_WALK + k, np.uint64) for k in range(KEYS_PER_WALK)]
+        draw = np.random.default_rng([STEPS, walk])
+        # Every byte moves on in half of the steps, so no walk gets stuck.
+        moves = draw.permuted(np.tile(np.arange(STEPS, dtype=np.int32) % 2, (256, 1)), axis=1).T.copy()
+        sampled = [set(draw.choice(STEPS, SAMPLED_STEPS, replace=False).tolist()) for _ in range(KEYS_PER_WALK)]
+        keys = [np.zeros(len(starts), np.uint64) for _ in range(KEYS_PER_WALK)]
         at = starts.astype(np.int32)
-        for step in range(steps):
+        for step in range(STEPS):
             seen = text.take(at)
             for k in range(KEYS_PER_WALK):
                 if step in sampled[k]:
@@ -62,57 +64,115 @@ def embedded_keys(text: np.ndarray, starts: np.ndarray, size: int) -> Iterator[n
 
 @dataclass
 class ItemIndex:
-    """Windows of the items: per window size and table, sorted keys with their
-    item and place, and a bitmap that rules most other keys out."""
+    """Windows of the items: per table, sorted keys with their place in the
+    joined items, and a bitmap that rules most other keys out.
+
+    Each item is also cut into ``parts`` equal parts of ``size`` bytes, from
+    number ``part`` on; ``masks`` has the places of every byte in a part, in the
+    high bits, above places that any byte fits.
+    """
 
     texts: list[bytes]
-    tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]] = field(default_factory=dict)
+    first: np.ndarray
+    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    parts: np.ndarray
+    size: np.ndarray
+    part: np.ndarray
+    masks: np.ndarray
 
     @staticmethod
     def build(texts: list[bytes]) -> ItemIndex:
-        index = ItemIndex(texts)
-        for size in sorted({window_size(t) for t in texts}):
-            own = [i for i, t in enumerate(texts) if window_size(t) == size]
-            joined = np.frombuffer(b"".join(texts[i] for i in own), np.uint8)
-            starts, item, place, base = [], [], [], 0
-            for i in own:
-                at = _word_starts(np.frombuffer(texts[i], np.uint8))
-                at = at[at + size <= len(texts[i])]
-                starts.append(at + base)
-                place.append(at)
-                item.append(np.full(len(at), i))
-                base += len(texts[i])
-            starts, item, place = (np.concatenate(x) for x in (starts, item, place))
-            index.tables[size] = []
-            for keys in embedded_keys(joined, starts, size):
-                order = np.argsort(keys, kind="stable")
-                bitmap = np.zeros(1 << FILTER_BITS, bool)
-                bitmap[keys & np.uint64((1 << FILTER_BITS) - 1)] = True
-                index.tables[size].append((keys[order], item[order], place[order], bitmap))
-        return index
-
-
-def _word_starts(text: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, text[:-1] == 32]) if len(text) else np.empty(0, np.int64)
-
-
-def candidates(texts: list[bytes], index: ItemIndex) -> set[tuple[int, int, int]]:
-    """(text, item, place where the item would start) of all shared keys."""
-    text = np.frombuffer(b" ".join(texts), np.uint8)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    words, found = _word_starts(text), set()
-    for size, tables in index.tables.items():
-        # The first word in each half window of text starts a window.
-        starts = words[np.flatnonzero(np.diff(words // (size // 2), prepend=-1))]
-        for keys, (known, item, place, bitmap) in zip(embedded_keys(text, starts, size), tables, strict=True):
-            maybe = np.flatnonzero(bitmap.take((keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)))
-            low = np.searchsorted(known, keys[maybe], side="left")
-            high = np.searchsorted(known, keys[maybe], side="right")
-            for at, a, b in zip(starts[maybe[high > low]], low[high > low], high[high > low], strict=True):
-                home = int(np.searchsorted(ends, at, side="right"))
-                base = int(ends[home]) - len(texts[home]) - 1
-                found.update((home, int(item[j]), int(at - base - place[j])) for j in range(a, b))
-    return found
+        joined = np.frombuffer(b"".join(texts), np.uint8)
+        sizes = np.array([len(t) for t in texts])
+        first, tables = np.cumsum(sizes) - sizes, []
+        for keys in embedded_keys(joined, np.arange(len(joined))):
+            order = np.argsort(keys, kind="stable")
+            bitmap = np.zeros(1 << FILTER_BITS, bool)
+            bitmap[keys & np.uint64((1 << FILTER_BITS) - 1)] = True
+            tables.append((keys[order], order.astype(np.int32), bitmap))
+        parts = -(-sizes // PART_BYTES)
+        size, part = sizes // parts, np.cumsum(parts) - parts
+        masks = np.zeros((int(parts.sum()), 256), np.uint64)
+        for i in range(len(texts)):
+            free = PART_BYTES - int(size[i])
+            masks[part[i] : part[i] + parts[i]] = (1 << free) - 1
+            for k in range(parts[i]):
+                for place, byte in enumerate(texts[i][k * size[i] : (k + 1) * size[i]], free):
+                    masks[part[i] + k, byte] |= np.uint64(1 << place)
+        return ItemIndex(texts, first, tables, parts, size, part, masks.ravel())
+
+
+def candidates(text: np.ndarray, ends: np.ndarray, index: ItemIndex, margin: np.ndarray) -> np.ndarray:
+    """Distinct rows (text, item, place where the item would start, in units of
+    the item's margin) of all shared keys; ``ends`` cuts ``text`` into texts."""
+    starts, found = np.arange(0, len(text), STRIDE), []
+    # Places lie between minus the longest item and the longest text.
+    low = int(index.first[-1] + len(index.texts[-1])) + 1
+    span = low + len(text) + 1
+    base = np.r_[0, ends[:-1]]
+    for keys, (known, places, bitmap) in zip(embedded_keys(text, starts), index.tables, strict=True):
+        maybe = np.flatnonzero(bitmap.take((keys & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)))
+        left = np.searchsorted(known, keys[maybe], side="left")
+        times = np.searchsorted(known, keys[maybe], side="right") - left
+        hit = np.flatnonzero(times)
+        at, left, times = starts[maybe[hit]], left[hit], times[hit]
+        # Monotonous texts share very many keys, so pairs are made in turns.
+        turn = np.cumsum(times) // PAIRS_AT_ONCE
+        for a, b in pairwise([0, *(np.flatnonzero(np.diff(turn)) + 1).tolist(), len(at)]):
+            n = times[a:b]
+            place = places[np.arange(n.sum()) + np.repeat(left[a:b] - np.cumsum(n) + n, n)]
+            item = np.searchsorted(index.first, place, side="right") - 1
+            home = np.repeat(np.searchsorted(ends, at[a:b], side="right"), n)
+            start = np.repeat(at[a:b], n) - base[home] - (place - index.first[item])
+            found.append(np.unique((home * len(index.texts) + item) * span + start // margin[item] + low))
+    pair, start = np.divmod(np.unique(np.concatenate(found)), span)
+    return np.stack([*np.divmod(pair, len(index.texts)), start - low], axis=1)
+
+
+def part_edits(text: np.ndarray, start: np.ndarray, columns: int, masks: np.ndarray, part: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn each part into any substring of the ``columns``
+    bytes of ``text`` from its ``start``; as ``edits``, for many parts at once."""
+    one, sign = np.uint64(1), np.int64(PART_BYTES - 1)
+    up, down = ~np.uint64(0) << (PART_BYTES - size).astype(np.uint64), np.zeros(len(part), np.uint64)
+    now, at, row = size.astype(np.int64), start.copy(), part * 256
+    best = now.copy()
+    for _ in range(columns):
+        match = masks.take(row + text.take(at, mode="clip"), mode="clip")
+        at += 1
+        diagonal = match & up
+        diagonal += up
+        diagonal ^= up
+        match |= down
+        diagonal |= match
+        rise, fall = ~(diagonal | up), up & diagonal
+        rise |= down
+        # The highest bit, as a sign, is the change at the end of the part.
+        now -= rise.view(np.int64) >> sign
+        now += fall.view(np.int64) >> sign
+        np.minimum(best, now, out=best)
+        rise <<= one
+        fall <<= one
+        down = rise & diagonal
+        rise |= diagonal
+        up = np.invert(rise, out=rise)
+        up |= fall
+    return best
+
+
+def possible(text: np.ndarray, start: np.ndarray, item: np.ndarray, index: ItemIndex, allowed: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    """Whether the parts of each item, each at its best place near ``start``,
+    need no more edits together than the item may have.  A whole item never
+    needs fewer edits than its parts, so no match is lost."""
+    spent, order = np.zeros(len(item), np.int64), np.argsort(margin[item], kind="stable")
+    for a in range(0, len(order), COMPARED_AT_ONCE):
+        who, k = order[a : a + COMPARED_AT_ONCE], 0
+        while len(who):
+            i = item[who]
+            columns = int((index.size[i] + 3 * margin[i]).max())
+            spent[who] += part_edits(text, start[who] + k * index.size[i], columns, index.masks, index.part[i] + k, index.size[i])
+            k += 1
+            who = who[(spent[who] <= allowed[i]) & (index.parts[i] > k)]
+    return spent <= allowed[item]
 
 
 def edits(item: bytes, text: bytes) -> int:
@@ -140,19 +200,22 @@ def edits(item: bytes, text: bytes) -> int:
 def leaked(texts: list[bytes], index: ItemIndex, min_similarity: float) -> dict[tuple[int, int], int]:
     """Edits of the best match of every (text, item) that is similar enough."""
     best: dict[tuple[int, int], int] = {}
-    tried: set[tuple[int, int, int]] = set()
-    for home, i, place in sorted(candidates(texts, index)):
-        item = index.texts[i]
-        allowed = int(len(item) * (1 - min_similarity) + 1e-9)
-        # Places that differ by less than the margin need one comparison.
-        margin = max(16, allowed)
-        if best.get((home, i)) == 0 or (home, i, place // margin) in tried:
+    allowed = np.array([int(len(t) * (1 - min_similarity) + 1e-9) for t in index.texts])
+    # Places that differ by less than the margin need one comparison.
+    margin = np.maximum(16, allowed)
+    text = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    found = candidates(text, ends, index, margin)
+    home, item = found[:, 0], found[:, 1]
+    start = (found[:, 2] - 1) * margin[item]
+    near = possible(text, start + np.r_[0, ends][home], item, index, allowed, margin)
+    for h, i, at in zip(home[near].tolist(), item[near].tolist(), start[near].tolist(), strict=True):
+        if best.get((h, i)) == 0:
             continue
-        tried.add((home, i, place // margin))
-        start = place // margin * margin - margin
-        distance = edits(item, texts[home][max(0, start) : max(0, start + len(item) + 3 * margin)])
-        if distance <= min(allowed, best.get((home, i), allowed)):
-            best[home, i] = distance
+        most = int(allowed[i])
+        distance = edits(index.texts[i], texts[h][max(0, at) : max(0, at + len(index.texts[i]) + 3 * int(margin[i]))])
+        if distance <= min(most, best.get((h, i), most)):
+            best[h, i] = distance
     return best
 
 

@@ -206,6 +206,18 @@ def test_leaked_items_are_found_and_others_are_not(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_exact_copies_are_found_in_text_without_spaces():
+    rng = random.Random(6)
+
+    def text(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(n)).encode()
+
+    items = [text(rng.randint(11, 90)) for _ in range(40)]
+    texts = [text(200) + b"x" * (i % 4) + item + text(200) for i, item in enumerate(items)] + [text(400)]
+    found = decontamination.leaked(texts, decontamination.ItemIndex.build(items), 0.75)
+    assert found == {(i, i): 0 for i in range(40)}
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(4)
     for _ in range(50):
