@@ -254,7 +254,9 @@ def benchmark_leaks(
 
     ``items`` has (item_id, text).  An item leaked into a document if some part
     of the document turns into it by edits to at most a quarter of its bytes;
-    case and white space do not count.  There is one row for each such document
+    case and white space do not count.  Exact copies are always found; where
+    edits to a quarter of the bytes are scattered all over an item, a few in a
+    hundred can be missed, more of short items.  There is one row for each such document
     and item, with the fewest edits found.  Items shorter than
     ``min_item_bytes`` are not searched for, as clean texts hold them too; null
     texts match nothing.  Items are taken in blocks of ``block_items``, and

@@ -218,6 +218,23 @@ def test_exact_copies_are_found_in_text_without_spaces():
     assert found == {(i, i): 0 for i in range(40)}
 
 
+def test_items_with_scattered_edits_are_found():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(500)]
+
+    def text(n):
+        return " ".join(rng.choices(words, k=n)).encode()
+
+    items, texts = [text(rng.randint(15, 65)) for _ in range(200)], []
+    for item in items:
+        edited = bytearray(item)
+        for at in rng.sample(range(len(item)), len(item) // 4):
+            edited[at] = rng.choice(b"qrstuvwxyz")
+        texts.append(text(50) + b" " + bytes(edited) + b" " + text(50))
+    found = decontamination.leaked(texts, decontamination.ItemIndex.build(items), 0.75)
+    assert set(found) <= {(i, i) for i in range(200)} and len(found) >= 194
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(4)
     for _ in range(50):
