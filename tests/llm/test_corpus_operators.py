@@ -183,6 +183,22 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify_language(docs, empty).collect()} == {"und"}
 
 
+def test_unknown_word_does_not_decide_the_language():
+    vocabulary = piece_encoding.Vocabulary.load(piece_encoding.default_model())
+    seen = np.full((len(vocabulary.pieces), 2), 0.5)
+    for k, words in enumerate(["the of and thing that with", "der und die nicht auf von"]):
+        for word in words.split():
+            seen[vocabulary.pieces.index(f" {word}".encode()), k] += 100
+    # The first language has learned the rare sign, but nothing else of the text.
+    seen[[vocabulary.pieces.index(bytes([b])) for b in "\U0001f973".encode()], 0] += 100
+    model = language_id.LanguageModel(["aa", "bb"], seen / seen.sum(axis=0), vocabulary)
+    strange = "\u1305" * 32
+    names, score = language_id.score_texts([f"x {strange}" + " und die nicht" * 40, f"x {strange}" + " that with" * 40], model)
+    assert names == ["bb", "aa"] and np.all((score > 0.5) & (score <= 1))
+    names, score = language_id.score_texts(["x " + "\U0001f973" * 32 + " und die nicht auf" * 200], model)
+    assert names == ["bb"] and 0.5 < score[0] <= 1
+
+
 def test_leaked_items_are_found_and_others_are_not(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(500)]
