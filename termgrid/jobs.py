@@ -23,17 +23,25 @@ from pyspark.sql import functions as F
 from termgrid.functions import terms as TM
 from termgrid.functions import text as X
 from termgrid.plans import audit as A
+from termgrid.plans import bookings as B
+from termgrid.plans import changes as C
+from termgrid.plans import drafts as D
 from termgrid.plans import edits as E
+from termgrid.plans import forecast as FC
 from termgrid.plans import paths as P
+from termgrid.plans import replay as RP
 from termgrid.plans import schedule as S
 from termgrid.plans import sections as SEC
 from termgrid.plans import terms as TJ
+from termgrid.plans import workload as W
 from termgrid.session import new_output_dir
 from termgrid.sources import fingerprint as FP
 from termgrid.sources import sinks
 from termgrid.sources import tables as TB
 
 AS_OF = dt.date(2025, 10, 1)
+# The two dates whose reports are compared by default.
+CHANGES_SINCE, CHANGES_UNTIL = dt.datetime(2025, 1, 15), dt.datetime(2025, 4, 1)
 
 
 def _load(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -446,6 +454,79 @@ def run_path_detail(spark: SparkSession, source_dir: str, path_id: str | None =
     return sinks.publish(spark, report, f"{_out(spark, 'path_detail', output_dir)}/report")
 
 
+def run_paths_overview_long(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
+                            home: str = P.HOME_PROGRAM, output_dir: str | None = None,
+                            as_of: dt.date = AS_OF) -> DataFrame:
+    """The paths overview with one row per class and path that lists it; writes the report."""
+    paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
+    report = P.paths_overview_long(paths, classes, sections, terms or TM.default_terms(as_of), home)
+    return sinks.publish(spark, report, f"{_out(spark, 'paths_overview_long', output_dir)}/report")
+
+
+def run_path_feasibility(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
+                         as_of: dt.date = AS_OF) -> DataFrame:
+    """Whether each path category's quota can be met from the classes offered, and by which term."""
+    paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
+    return P.path_feasibility(paths, classes, sections, terms or TM.default_terms(as_of))
+
+
+# ---------------------------------------------------------- planning jobs
+
+def run_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rooms and instructors with two or more sections at the same time, per term and weekday."""
+    (sections,) = _load(spark, source_dir, "sections")
+    return B.double_bookings(sections)
+
+
+def run_teaching_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sections, students and credit hours per year and instructor, with the share in the department's total."""
+    sections, instructors, classes = _load(spark, source_dir, "sections", "instructors", "classes")
+    return W.teaching_load(sections, instructors, classes)
+
+
+def run_draft_next_year(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """This year's sections carried forward for every class with nothing planned
+    yet; writes the new sections table (old rows plus drafts)."""
+    sections, classes, instructors, not_teaching = _load(
+        spark, source_dir, "sections", "classes", "instructors", "not_teaching"
+    )
+    out = _out(spark, "draft_next_year", output_dir)
+    carried = D.draft_next_year(sections, classes, instructors, not_teaching, as_of.year)
+    carried = sinks.publish(spark, carried, f"{out}/carried")
+    numbered = E.assign_append_ids(sections, carried, D.DRAFT_ORDER)
+    drafts = sinks.publish(spark, numbered.select(*carried.columns).drop("_term_ord", "_class_first"), f"{out}/drafts")
+    sinks.write_table(sections.unionByName(E.as_table_rows(drafts, "sections")), f"{out}/sections")
+    return drafts
+
+
+def run_enrollment_forecast(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Expected enrollment of each section from the current term on; writes its
+    error in the current term beside it."""
+    (sections,) = _load(spark, source_dir, "sections")
+    current = TM.current_term(as_of)
+    out = _out(spark, "enrollment_forecast", output_dir)
+    forecast = sinks.publish(spark, FC.enrollment_forecast(sections, current), f"{out}/forecast")
+    sinks.write_table(FC.forecast_error(sections, forecast, current), f"{out}/error")
+    return forecast
+
+
+def run_schedule_changes(
+    spark: SparkSession, source_dir: str, since: dt.datetime = CHANGES_SINCE, until: dt.datetime = CHANGES_UNTIL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Cells of the schedule report that differ between two dates, over the terms
+    that the later date calls for; writes the list."""
+    sections, not_teaching, instructors, classes = _load(
+        spark, source_dir, "sections", "not_teaching", "instructors", "classes"
+    )
+    changes = C.schedule_changes(sections, not_teaching, instructors, classes, since, until, _opts(None, until))
+    return sinks.publish(spark, changes, f"{_out(spark, 'schedule_changes', output_dir)}/changes")
+
+
 # ------------------------------------------------------------- audit jobs
 
 def run_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -561,6 +642,21 @@ def run_unschedule_sections(spark: SparkSession, source_dir: str, output_dir: st
     return stamped
 
 
+def run_replay_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Outcome of every request, taken in the order they were made; writes both
+    new tables and the requests that were rejected or found nothing."""
+    loaded = _load(
+        spark, source_dir, "not_teaching", "sections", "absence_requests", "class_requests", "removal_requests"
+    )
+    replay = RP.replay_requests(*loaded)
+    out = _out(spark, "replay_requests", output_dir)
+    outcomes = sinks.publish(spark, replay.outcomes, f"{out}/outcomes")
+    sinks.write_table(outcomes.where("outcome != 'applied'").drop("rows"), f"{out}/quarantine")
+    sinks.write_table(replay.not_teaching, f"{out}/not_teaching")
+    sinks.write_table(replay.sections, f"{out}/sections")
+    return outcomes
+
+
 def run_apply_section_edits(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the cell edit log into a new sections table; writes it and the rejected edits."""
     sections, edits = _load(spark, source_dir, "sections", "section_edits")

@@ -40,12 +40,15 @@ def _errors(*checks: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def _not_future(term: Column, current: str) -> Column:
-    ok = TM.term_valid(term) & (TM.term_ord(term) > F.lit(TM.parse_term(current)))
+def _not_future(term: Column, current: str | Column) -> Column:
+    """True for a term that is malformed or not after ``current``, a label or a
+    column with an ordinal."""
+    now = F.lit(TM.parse_term(current)) if isinstance(current, str) else current
+    ok = TM.term_valid(term) & (TM.term_ord(term) > now)
     return ~X.is_missing(term) & ~F.coalesce(ok, F.lit(False))
 
 
-def validate_absence_requests(requests: DataFrame, current: str = CURRENT_TERM) -> DataFrame:
+def validate_absence_requests(requests: DataFrame, current: str | Column = CURRENT_TERM) -> DataFrame:
     errors = _errors(
         ("missing_instructor", X.is_missing("instructor_id")),
         ("missing_term", X.is_missing("term")),
@@ -59,7 +62,7 @@ def needs_subtitle(cls: Column) -> Column:
     return F.coalesce(cls.rlike(X.SPECIAL_TOPICS), F.lit(False))
 
 
-def validate_class_requests(requests: DataFrame, current: str = CURRENT_TERM) -> DataFrame:
+def validate_class_requests(requests: DataFrame, current: str | Column = CURRENT_TERM) -> DataFrame:
     errors = _errors(
         ("missing_instructor", X.is_missing("instructor_id")),
         ("missing_term", X.is_missing("term")),
@@ -138,18 +141,36 @@ class AppendResult:
     rejected: DataFrame
 
 
+def absence_rows(not_teaching: DataFrame, valid: DataFrame, order: list[str], zone: str = LOCAL_ZONE) -> DataFrame:
+    """Absence requests as new not_teaching rows, numbered in ``order``, beside
+    the requests' own columns."""
+    return next_row_ids(not_teaching, valid, order).withColumns(
+        {
+            "created": stamp_local_time(F.col("requested_at"), zone),
+            "deleted": F.lit(None).cast("timestamp_ntz"),
+        }
+    )
+
+
+def section_rows(sections: DataFrame, valid: DataFrame, order: list[str], zone: str = LOCAL_ZONE) -> DataFrame:
+    """Class requests as new unconfirmed section rows, numbered in ``order``,
+    beside the columns of ``order``."""
+    own = valid.select(*dict.fromkeys(["request_id", "requested_at", *order]))
+    return next_row_ids(sections, normalize_requests(valid).join(own, "request_id"), order).withColumns(
+        {"created": stamp_local_time(F.col("requested_at"), zone), "confirmed": F.lit(False)}
+    )
+
+
 def add_absences(
     not_teaching: DataFrame, absence_requests: DataFrame, current: str = CURRENT_TERM, zone: str = LOCAL_ZONE
 ) -> AppendResult:
     """Valid absence requests as new not_teaching rows, in request order."""
     checked = validate_absence_requests(absence_requests, current)
-    valid = checked.where("valid")
-    rows = next_row_ids(not_teaching, valid, ["request_id"]).select(
-        "row_id", "term", "instructor_id", "reason",
-        stamp_local_time(F.col("requested_at"), zone).alias("created"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted"),
+    rows = absence_rows(not_teaching, checked.where("valid"), ["request_id"], zone)
+    return AppendResult(
+        rows.select("row_id", "term", "instructor_id", "reason", "created", "deleted"),
+        checked.where(~F.col("valid")).select("request_id", "errors"),
     )
-    return AppendResult(rows, checked.where(~F.col("valid")).select("request_id", "errors"))
 
 
 def add_sections(
@@ -157,13 +178,9 @@ def add_sections(
 ) -> AppendResult:
     """Valid class requests as new unconfirmed section rows, in request order."""
     checked = validate_class_requests(class_requests, current)
-    valid = normalize_requests(checked.where("valid")).join(
-        checked.select("request_id", "requested_at"), "request_id"
-    )
-    rows = next_row_ids(sections, valid, ["request_id"]).select(
+    rows = section_rows(sections, checked.where("valid"), ["request_id"], zone).select(
         "row_id", "term", "class", "section", "subtitle", "instructor_id", "enrollment_cap", "building", "room",
-        "days", "start_time", "end_time", stamp_local_time(F.col("requested_at"), zone).alias("created"),
-        F.lit(False).alias("confirmed"), "notes",
+        "days", "start_time", "end_time", "created", "confirmed", "notes",
     )
     return AppendResult(rows, checked.where(~F.col("valid")).select("request_id", "errors"))
 

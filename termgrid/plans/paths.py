@@ -186,18 +186,15 @@ def path_matrix(paths: DataFrame, classes: DataFrame, path_ids: Sequence[str] |
     return _path_columns(quotas, ids)
 
 
+def _per_path(quotas: DataFrame) -> DataFrame:
+    """(class, path_id, recommendation): a class's recommendations on one path."""
+    return R.ordered_concat(quotas, ["class", "path_id"], "recommendation", ["row_id"], ", ")
+
+
 def _path_columns(quotas: DataFrame, ids: Sequence[str]) -> DataFrame:
-    aggs = []
-    for i, pid in enumerate(ids):
-        pid_sql = pid.replace("\\", "\\\\").replace("'", "\\'")
-        aggs.append(
-            F.expr(
-                f"listagg(CASE WHEN path_id = '{pid_sql}' THEN recommendation END, ', ') "
-                f"WITHIN GROUP (ORDER BY row_id)"
-            ).alias(f"_p{i}")
-        )
-    wide = quotas.groupBy("class").agg(*aggs)
-    return wide.select("class", *[F.col(f"_p{i}").alias(pid) for i, pid in enumerate(ids)])
+    entry = F.when(F.col("path_id").isNotNull(), F.struct("path_id", "recommendation"))
+    wide = _per_path(quotas).groupBy("class").agg(F.map_from_entries(F.collect_list(entry)).alias("_paths"))
+    return wide.select("class", *[F.element_at("_paths", F.lit(pid)).alias(pid) for pid in ids])
 
 
 # ---------------------------------------------------------- availability
@@ -230,7 +227,7 @@ def class_availability(
         F.col("row_id").alias("class_row_id"), "class", "program"
     )
     offered = _offered_by_class(sections, terms)
-    joined = catalog.join(offered, "class", "left")
+    joined = R.null_safe_join(catalog, offered, ["class"], "left")
     names = [T.column_name(t) for t in terms]
     return joined.select(
         "class_row_id", "class", *_availability(F.col("program"), [f"_o{i}" for i in range(len(terms))], names, home)
@@ -253,30 +250,24 @@ def offering_history(classes: DataFrame, sections: DataFrame, terms: Sequence[st
 
 # --------------------------------------------------------------- reports
 
-def paths_overview(
-    paths: DataFrame, classes: DataFrame, sections: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
-    home: str = HOME_PROGRAM, path_ids: Sequence[str] | None = None,
+def _overview(
+    rows: DataFrame, sections: DataFrame, terms: Sequence[str], home: str, per_path: DataFrame | None = None
 ) -> DataFrame:
-    """Every class on any path with its tier, each path's recommendation and
-    its availability per term, sorted by tier, home program, program, class."""
-    rows = resolve_path_classes(paths, classes)
-    quotas = _quotas(rows)
-    ids = list(path_ids) if path_ids is not None else path_ids_in_order(path_recommendations(paths))
-    per_path = _path_columns(quotas, ids)
-    tiers = _tiers(rows, home)
+    """One numbered row for each class of ``rows`` with its tier and availability;
+    ``_class`` is its code.  Columns of ``per_path`` come before the terms."""
     details = rows.groupBy("class").agg(
         F.min_by(F.struct("credits", "title", "program"), "row_id").alias("_d")
     ).select("class", "_d.credits", "_d.title", "_d.program")
-    offered = _offered_by_class(sections, terms)
-    keys = ["class"]
-    report = R.null_safe_join(details, tiers, keys, "inner")
-    report = R.null_safe_join(report, per_path, keys, "left")
-    report = report.join(offered, "class", "left")
+    report = R.null_safe_join(details, _tiers(rows, home), ["class"], "inner")
+    if per_path is not None:
+        report = R.null_safe_join(report, per_path, ["class"], "left")
+    report = R.null_safe_join(report, _offered_by_class(sections, terms), ["class"], "left")
     names = [T.column_name(t) for t in terms]
+    ids = [c for c in per_path.columns if c != "class"] if per_path is not None else []
     wide = report.select(
         F.col("tier").alias("Category"),
         X.class_label("class", "credits").alias("Class"),
-        X.na("title").alias("Title"),
+        F.col("title").alias("Title"),
         *[F.col(f"`{pid}`") for pid in ids],
         *_availability(F.col("program"), [f"_o{i}" for i in range(len(terms))], names, home),
         "tier_rank",
@@ -293,7 +284,76 @@ def paths_overview(
         "row",
         hold_input=True,
     )
-    return numbered.select("row", "Category", "Class", "Title", *[F.col(f"`{pid}`") for pid in ids], *names)
+    return numbered.select(
+        "row", "Category", "Class", "Title", *[F.col(f"`{pid}`") for pid in ids], *names, "_class"
+    )
+
+
+def paths_overview(
+    paths: DataFrame, classes: DataFrame, sections: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
+    home: str = HOME_PROGRAM, path_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every class on any path with its tier, each path's recommendation and
+    its availability per term, sorted by tier, home program, program, class.
+    All codes that match no catalog class form one row."""
+    rows = resolve_path_classes(paths, classes)
+    ids = list(path_ids) if path_ids is not None else path_ids_in_order(path_recommendations(paths))
+    return _overview(rows, sections, terms, home, _path_columns(_quotas(rows), ids)).drop("_class")
+
+
+def paths_overview_long(
+    paths: DataFrame, classes: DataFrame, sections: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
+    home: str = HOME_PROGRAM,
+) -> DataFrame:
+    """The overview with one row for each class and path that lists it, so more
+    paths add rows, not columns.  ``row`` is that of the class in the overview."""
+    rows = resolve_path_classes(paths, classes)
+    overview = _overview(rows, sections, terms, home)
+    first = rows.groupBy("path_id").agg(F.min_by("path", "row_id").alias("path"), F.min("row_id").alias("_first"))
+    ranked = R.with_row_id(first, ["_first"], "path_rank").withColumn("path_rank", F.col("path_rank").cast("int"))
+    listed = R.null_safe_join(_per_path(_quotas(rows)), ranked, ["path_id"])
+    both = R.null_safe_join(overview, listed.withColumnRenamed("class", "_class"), ["_class"])
+    return both.select(
+        "row", "path_rank", "path_id", "path", "Category", "Class", "Title", "recommendation",
+        *[T.column_name(t) for t in terms],
+    )
+
+
+def path_feasibility(
+    paths: DataFrame, classes: DataFrame, sections: DataFrame, terms: Sequence[str] = DEFAULT_TERMS
+) -> DataFrame:
+    """For each path and category: the classes listed, needed and offered in
+    ``terms``, and the first term by which enough of them have been offered.
+
+    Classes count once, under their catalog code; a code that matches no catalog
+    class is never offered.  A path is complete with its last category.
+    """
+    offered = _offered_by_class(sections, terms)
+    first = F.coalesce(*[F.when(F.col(f"_o{i}"), i) for i in range(len(terms))])
+    offered = offered.select(F.col("class").alias("_known"), first.alias("_first"))
+    listed = resolve_path_classes(paths, classes).select(
+        "path_id", "category", "n", F.coalesce("class", "path_class").alias("_code"), F.col("class").alias("_class")
+    ).distinct()
+    listed = listed.join(offered, F.col("_class") == F.col("_known"), "left")
+    found = listed.groupBy("path_id", "category", "n").agg(
+        F.count("_code").alias("listed"),
+        F.count("_first").alias("offered"),
+        F.array_sort(F.collect_list(F.when(F.col("_first").isNull(), F.col("_code")))).alias("not_offered"),
+        *[F.count_if(F.col("_first") <= i).alias(f"_by{i}") for i in range(len(terms))],
+    )
+    needed = F.when(F.col("n") == "a", F.col("listed")).when(F.col("n").rlike("^[0-9]$"), F.col("n").cast("long"))
+    found = found.withColumn("needed", F.coalesce(needed, F.lit(0)))
+    done = F.coalesce(*[F.when(F.col(f"_by{i}") >= F.col("needed"), i) for i in range(len(terms))])
+    found = found.withColumn("_done", done)
+    whole = found.groupBy("path_id").agg(
+        F.when(F.count("_done") == F.count("*"), F.max("_done")).alias("_path_done")
+    )
+    names = F.array(*[F.lit(t) for t in terms])
+    return R.null_safe_join(found, whole, ["path_id"]).select(
+        "path_id", "category", "listed", "needed", "offered", "not_offered",
+        F.get(names, F.col("_done")).alias("complete_by"),
+        F.get(names, F.col("_path_done")).alias("path_complete_by"),
+    )
 
 
 def remaining_electives(
@@ -326,10 +386,10 @@ def path_detail(
     pid = path_id if path_id is not None else first_path_id(paths)
     rows = resolve_path_classes(paths, classes).where(F.col("path_id") == F.lit(pid))
     desc = F.col("category_description")
-    category = F.concat(
-        X.escape_text(X.na("category_info")),
-        F.when(desc.isNotNull(), F.concat(F.lit("<br/><i>"), X.escape_text(desc), F.lit("</i>"))).otherwise(F.lit("")),
+    described = F.concat(
+        X.escape_text(X.na("category_info")), F.lit("<br/><i>"), X.escape_text(desc), F.lit("</i>")
     )
+    category = F.when(desc.isNotNull(), described).otherwise(X.escape_text("category_info"))
     listed = rows.select(
         "class", "credits", "title", "program", category.alias("Category"),
         X.escape_text("reason").alias("relevance_for_this_path"),
@@ -347,10 +407,10 @@ def path_detail(
     branches = R.ordered_union(listed.drop("_part"), electives.drop("_part"), branch="_part")
     merged = R.first_per_key(branches, ["class"], ["_part", "_pos"])
     offered = _offered_by_class(sections, terms)
-    merged = merged.join(offered, "class", "left")
+    merged = R.null_safe_join(merged, offered, ["class"], "left")
     names = [T.column_name(t) for t in terms]
     wide = merged.select(
-        "Category", X.class_label("class", "credits").alias("Class"), X.na("title").alias("Title"),
+        "Category", X.class_label("class", "credits").alias("Class"), F.col("title").alias("Title"),
         "relevance_for_this_path",
         *_availability(F.col("program"), [f"_o{i}" for i in range(len(terms))], names, home),
         "_part", "_pos",
@@ -462,7 +522,7 @@ o AS (SELECT regexp_replace(class, '[ \r\n]', '', 'g') AS class, term FROM secti
 a AS (SELECT pc.row_id AS class_row_id, pc.class, pc.program,
              bool_or(o.term = 'Fall 2025') AS t1, bool_or(o.term = 'Spring 2026') AS t2, bool_or(o.term = 'Fall 2026') AS t3,
              bool_or(o.term = 'Spring 2027') AS t4, bool_or(o.term = 'Fall 2027') AS t5
-      FROM pc LEFT JOIN o ON o.class = pc.class WHERE NOT pc.is_alias GROUP BY pc.row_id, pc.class, pc.program)
+      FROM pc LEFT JOIN o ON o.class IS NOT DISTINCT FROM pc.class WHERE NOT pc.is_alias GROUP BY pc.row_id, pc.class, pc.program)
 SELECT class_row_id, class,
   CASE WHEN coalesce(t1, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2025,
   CASE WHEN coalesce(t2, false) THEN 'yes' WHEN program IS NOT NULL AND program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2026,
@@ -515,9 +575,10 @@ pc AS ({PATH_CATALOG_SQL}),
 first_path AS (SELECT arg_min(path_id, row_id) AS path_id FROM r WHERE path_id IS NOT NULL),
 listed AS (
   SELECT pc.class, pc.credits, pc.title, pc.program,
-         {_ESC.format(c="coalesce(r.category_info, 'NA')")}
-           || CASE WHEN r.category_description IS NOT NULL
-                   THEN '<br/><i>' || {_ESC.format(c="r.category_description")} || '</i>' ELSE '' END AS category,
+         CASE WHEN r.category_description IS NOT NULL
+              THEN {_ESC.format(c="coalesce(r.category_info, 'NA')")}
+                   || '<br/><i>' || {_ESC.format(c="r.category_description")} || '</i>'
+              ELSE {_ESC.format(c="r.category_info")} END AS category,
          {_ESC.format(c="r.reason")} AS relevance, 0 AS part, r.row_id AS pos
   FROM r LEFT JOIN pc ON r.class IS NOT DISTINCT FROM pc.path_class
   WHERE r.path_id = (SELECT path_id FROM first_path)),
@@ -532,10 +593,10 @@ o AS (SELECT regexp_replace(class, '[ \r\n]', '', 'g') AS class, term FROM secti
 a AS (SELECT m.class, m.part, m.pos,
              bool_or(o.term = 'Fall 2025') AS t1, bool_or(o.term = 'Spring 2026') AS t2, bool_or(o.term = 'Fall 2026') AS t3,
              bool_or(o.term = 'Spring 2027') AS t4, bool_or(o.term = 'Fall 2027') AS t5
-      FROM m LEFT JOIN o ON o.class = m.class GROUP BY m.class, m.part, m.pos)
+      FROM m LEFT JOIN o ON o.class IS NOT DISTINCT FROM m.class GROUP BY m.class, m.part, m.pos)
 SELECT row_number() OVER (ORDER BY m.part, m.pos) AS row, m.category AS Category,
        coalesce(m.class, 'NA') || '(' || coalesce(CAST(m.credits AS VARCHAR), 'NA') || ')' AS Class,
-       coalesce(m.title, 'NA') AS Title, m.relevance AS relevance_for_this_path,
+       m.title AS Title, m.relevance AS relevance_for_this_path,
        CASE WHEN coalesce(a.t1, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2025,
        CASE WHEN coalesce(a.t2, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS spring_2026,
        CASE WHEN coalesce(a.t3, false) THEN 'yes' WHEN m.program IS NOT NULL AND m.program <> 'ERTH' THEN '?' ELSE 'no' END AS fall_2026,

@@ -42,6 +42,8 @@ PINNED_LAST_INSTRUCTORS = ("Other Instructor", "Postdoctoral Scholar", "Graduate
 # future cells are never unknown.
 NO_INSTRUCTOR = "none"
 OTHER_INSTRUCTOR = "other"
+# Placeholder ids that stand for no particular person.
+NOBODY = (NO_INSTRUCTOR, OTHER_INSTRUCTOR, "postdoc", "grad")
 
 
 # ------------------------------------------------------------ dimensions
@@ -157,6 +159,18 @@ def instructor_labels(instructors: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- facts
 
+def member_ids(instructors: str) -> Column:
+    """The ids of an instructor list in order, as ``section_assignments`` gives
+    them, in one array."""
+    pieces = F.coalesce(F.split(instructors, ",", -1), F.array(F.lit("")))
+    return F.transform(pieces, lambda p: F.when(X.strip_key(p) == "", NO_INSTRUCTOR).otherwise(X.strip_key(p)))
+
+
+def known_people(instructors: str) -> Column:
+    """The ids of an instructor list without placeholders, each once."""
+    return F.array_except(member_ids(instructors), F.array(*[F.lit(x) for x in NOBODY]))
+
+
 def section_assignments(sections: DataFrame) -> DataFrame:
     """Live sections split into one row per assigned instructor.
 

@@ -122,14 +122,14 @@ def _model(spark, folder):
         hit = first["hit"] or {}
         avail = []
         for t in TERMS:
-            if cls is not None and (cls, t) in offered:  # a null class matches no offering
+            if (cls, t) in offered:
                 avail.append("yes")
             elif program is not None and program != HOME:
                 avail.append("?")
             else:
                 avail.append("no")
         label = f"{cls if cls is not None else 'NA'}({hit.get('credits') if hit.get('credits') is not None else 'NA'})"
-        title = hit.get("title") if hit.get("title") is not None else "NA"
+        title = hit.get("title")
         key = (rank, program != HOME, program is None, program or "", cls is None, cls or "")
         overview.append((key, (TIERS[rank], label, title, *[cells[p] for p in pids], *avail)))
     overview.sort(key=lambda x: x[0])
