@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ STRIDE = 4
 FILTER_BITS = 20
 PART_BYTES = 64
 PAIRS_AT_ONCE = 1 << 20
+WINDOWS_AT_ONCE = 1 << 13
+KEY_FACTOR = np.int64(0x1E3779B97F4A7C15)
 COMPARED_AT_ONCE = 1 << 13
 
 
@@ -44,22 +47,27 @@ def normalise(text: bytes) -> bytes:
 
 def embedded_keys(text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     """Keys of the windows at ``starts``, for each table."""
-    text = np.concatenate([text, np.zeros(STEPS, np.uint8)])
     for walk in range(WALKS):
         draw = np.random.default_rng([STEPS, walk])
-        # Every byte moves on in half of the steps, so no walk gets stuck.
-        moves = draw.permuted(np.tile(np.arange(STEPS, dtype=np.int32) % 2, (256, 1)), axis=1).T.copy()
+        # Every byte moves on in half of the steps, so no walk gets stuck.  Bit i
+        # of a byte's code says whether it moves in step i.
+        moves = draw.permuted(np.tile(np.arange(STEPS) % 2, (256, 1)), axis=1)
         sampled = [set(draw.choice(STEPS, SAMPLED_STEPS, replace=False).tolist()) for _ in range(KEYS_PER_WALK)]
-        keys = [np.zeros(len(starts), np.uint64) for _ in range(KEYS_PER_WALK)]
-        at = starts.astype(np.int32)
-        for step in range(STEPS):
-            seen = text.take(at)
-            for k in range(KEYS_PER_WALK):
-                if step in sampled[k]:
-                    keys[k] *= np.uint64(0x9E3779B97F4A7C15)
-                    keys[k] += seen
-            at += moves[step].take(seen)
-        yield from map(mix, keys)
+        codes = (moves << np.arange(STEPS)).sum(axis=1)[np.r_[text, np.zeros(STEPS, np.uint8)]]
+        keys = np.zeros((KEYS_PER_WALK, len(starts)), np.int64)
+        for a in range(0, len(starts), WINDOWS_AT_ONCE):
+            at, part = starts[a : a + WINDOWS_AT_ONCE].copy(), keys[:, a : a + WINDOWS_AT_ONCE]
+            seen = np.empty_like(at)
+            for step in range(STEPS):
+                codes.take(at, out=seen, mode="clip")
+                for k in range(KEYS_PER_WALK):
+                    if step in sampled[k]:
+                        part[k] *= KEY_FACTOR
+                        part[k] += seen
+                seen >>= step
+                seen &= 1
+                at += seen
+        yield from map(mix, keys.view(np.uint64))
 
 
 @dataclass
@@ -102,9 +110,9 @@ class ItemIndex:
         return ItemIndex(texts, first, tables, parts, size, part, masks.ravel())
 
 
-def candidates(text: np.ndarray, ends: np.ndarray, index: ItemIndex, margin: np.ndarray) -> np.ndarray:
+def candidates(text: np.ndarray, ends: np.ndarray, index: ItemIndex, unit: np.ndarray) -> np.ndarray:
     """Distinct rows (text, item, place where the item would start, in units of
-    the item's margin) of all shared keys; ``ends`` cuts ``text`` into texts."""
+    the item's ``unit``) of all shared keys; ``ends`` cuts ``text`` into texts."""
     starts, found = np.arange(0, len(text), STRIDE), []
     # Places lie between minus the longest item and the longest text.
     low = int(index.first[-1] + len(index.texts[-1])) + 1
@@ -124,7 +132,7 @@ def candidates(text: np.ndarray, ends: np.ndarray, index: ItemIndex, margin: np.
             item = np.searchsorted(index.first, place, side="right") - 1
             home = np.repeat(np.searchsorted(ends, at[a:b], side="right"), n)
             start = np.repeat(at[a:b], n) - base[home] - (place - index.first[item])
-            found.append(np.unique((home * len(index.texts) + item) * span + start // margin[item] + low))
+            found.append(np.unique((home * len(index.texts) + item) * span + start // unit[item] + low))
     pair, start = np.divmod(np.unique(np.concatenate(found)), span)
     return np.stack([*np.divmod(pair, len(index.texts)), start - low], axis=1)
 
@@ -135,9 +143,10 @@ def part_edits(text: np.ndarray, start: np.ndarray, columns: int, masks: np.ndar
     one, sign = np.uint64(1), np.int64(PART_BYTES - 1)
     up, down = ~np.uint64(0) << (PART_BYTES - size).astype(np.uint64), np.zeros(len(part), np.uint64)
     now, at, row = size.astype(np.int64), start.copy(), part * 256
-    best = now.copy()
+    best, byte, match = now.copy(), np.empty(len(part), np.uint8), np.empty(len(part), np.uint64)
     for _ in range(columns):
-        match = masks.take(row + text.take(at, mode="clip"), mode="clip")
+        text.take(at, out=byte, mode="clip")
+        masks.take(row + byte, out=match, mode="clip")
         at += 1
         diagonal = match & up
         diagonal += up
@@ -159,16 +168,16 @@ def part_edits(text: np.ndarray, start: np.ndarray, columns: int, masks: np.ndar
     return best
 
 
-def possible(text: np.ndarray, start: np.ndarray, item: np.ndarray, index: ItemIndex, allowed: np.ndarray, margin: np.ndarray) -> np.ndarray:
+def possible(text: np.ndarray, start: np.ndarray, item: np.ndarray, index: ItemIndex, allowed: np.ndarray, spare: np.ndarray) -> np.ndarray:
     """Whether the parts of each item, each at its best place near ``start``,
     need no more edits together than the item may have.  A whole item never
     needs fewer edits than its parts, so no match is lost."""
-    spent, order = np.zeros(len(item), np.int64), np.argsort(margin[item], kind="stable")
+    spent, order = np.zeros(len(item), np.int64), np.argsort(spare[item], kind="stable")
     for a in range(0, len(order), COMPARED_AT_ONCE):
         who, k = order[a : a + COMPARED_AT_ONCE], 0
         while len(who):
             i = item[who]
-            columns = int((index.size[i] + 3 * margin[i]).max())
+            columns = int((index.size[i] + spare[i]).max())
             spent[who] += part_edits(text, start[who] + k * index.size[i], columns, index.masks, index.part[i] + k, index.size[i])
             k += 1
             who = who[(spent[who] <= allowed[i]) & (index.parts[i] > k)]
@@ -201,33 +210,59 @@ def leaked(texts: list[bytes], index: ItemIndex, min_similarity: float) -> dict[
     """Edits of the best match of every (text, item) that is similar enough."""
     best: dict[tuple[int, int], int] = {}
     allowed = np.array([int(len(t) * (1 - min_similarity) + 1e-9) for t in index.texts])
-    # Places that differ by less than the margin need one comparison.
-    margin = np.maximum(16, allowed)
+    # Places that differ by less than a unit need one comparison.  Edits can move
+    # an item's start and end by as many bytes as there may be edits.
+    unit = np.maximum(4, allowed // 4)
+    spare = 2 * allowed + unit
     text = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts])
-    found = candidates(text, ends, index, margin)
+    found = candidates(text, ends, index, unit)
     home, item = found[:, 0], found[:, 1]
-    start = (found[:, 2] - 1) * margin[item]
-    near = possible(text, start + np.r_[0, ends][home], item, index, allowed, margin)
+    start = found[:, 2] * unit[item] - allowed[item]
+    near = possible(text, start + np.r_[0, ends][home], item, index, allowed, spare)
     for h, i, at in zip(home[near].tolist(), item[near].tolist(), start[near].tolist(), strict=True):
         if best.get((h, i)) == 0:
             continue
         most = int(allowed[i])
-        distance = edits(index.texts[i], texts[h][max(0, at) : max(0, at + len(index.texts[i]) + 3 * int(margin[i]))])
+        distance = edits(index.texts[i], texts[h][max(0, at) : max(0, at + len(index.texts[i]) + int(spare[i]))])
         if distance <= min(most, best.get((h, i), most)):
             best[h, i] = distance
     return best
 
 
-def _search(held, ids: list[list[int]], min_similarity: float) -> Callable:
+def _inside_word(text: str, border: int) -> bool:
+    """Whether ``border`` cuts a word of ASCII letters and digits."""
+    sides = text[max(0, border - 1) : border + 1]
+    return len(sides) == 2 and border > 0 and sides.isascii() and sides.isalnum()
+
+
+def quoted(texts: list[bytes], items: list[str]) -> set[tuple[int, int]]:
+    """(text, item) for the items that a text holds word by word."""
+    search = ahocorasick.Automaton()
+    for i, item in enumerate(items):
+        search.add_word(item, i)
+    search.make_automaton()
+    found = set()
+    for home, text in enumerate(t.decode() for t in texts):
+        for last, i in search.iter(text):
+            if not _inside_word(text, last + 1) and not _inside_word(text, last + 1 - len(items[i])):
+                found.add((home, i))
+    return found
+
+
+def _search(held, ids: list[list[int]], short: dict[str, list[int]], min_similarity: float) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            texts = [normalise(t) for t in as_bytes(block)]
-            rows = [
-                (home, own, distance, 1 - distance / len(held.value.texts[i]))
-                for (home, i), distance in leaked(texts, held.value, min_similarity).items()
-                for own in ids[i]
-            ]
+            texts, rows = [normalise(t) for t in as_bytes(block)], []
+            if ids:
+                rows += [
+                    (home, own, distance, 1 - distance / len(held.value.texts[i]))
+                    for (home, i), distance in leaked(texts, held.value, min_similarity).items()
+                    for own in ids[i]
+                ]
+            if short:
+                names = list(short)
+                rows += [(home, own, 0, 1.0) for home, i in quoted(texts, names) for own in short[names[i]]]
             home, item, distance, similarity = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.record_batch(
                 {
@@ -247,7 +282,8 @@ def benchmark_leaks(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_similarity: float = 0.75,
-    min_item_bytes: int = 32,
+    min_edited_bytes: int = 32,
+    min_item_bytes: int = 16,
     block_items: int = 2000,
 ) -> DataFrame:
     """(id_col, item_id, edits, similarity): items found inside documents.
@@ -258,8 +294,9 @@ def benchmark_leaks(
     edits to a quarter of the bytes are scattered all over an item, a few in a
     hundred can be missed, more of short items.  There is one row for each such document
     and item, with the fewest edits found.  Items shorter than
-    ``min_item_bytes`` are not searched for, as clean texts hold them too; null
-    texts match nothing.  Items are taken in blocks of ``block_items``, and
+    ``min_edited_bytes`` match without edits and as whole words only; those shorter
+    than ``min_item_bytes`` match nothing, as any text may hold them, and neither do
+    null texts.  Items are taken in blocks of ``block_items``, and
     every block is compared with all documents.
     """
     spark = docs.sparkSession
@@ -270,14 +307,17 @@ def benchmark_leaks(
     found = None
     while block := list(islice(stream, block_items)):
         ids: dict[bytes, list[int]] = {}
+        short: dict[str, list[int]] = {}
         for item in block:
             text = normalise(item["text"].encode())
-            if len(text) >= min_item_bytes:
+            if len(text) >= min_edited_bytes:
                 ids.setdefault(text, []).append(item["item_id"])
-        if not ids:
+            elif len(text) >= min_item_bytes:
+                short.setdefault(text.decode(), []).append(item["item_id"])
+        if not ids and not short:
             continue
-        held = spark.sparkContext.broadcast(ItemIndex.build(list(ids)))
-        part = rows.mapInArrow(_search(held, list(ids.values()), min_similarity), schema)
+        held = spark.sparkContext.broadcast(ItemIndex.build(list(ids)) if ids else None)
+        part = rows.mapInArrow(_search(held, list(ids.values()), short, min_similarity), schema)
         found = part if found is None else found.unionByName(part)
     return (found if found is not None else spark.createDataFrame([], schema)).withColumnRenamed("id", id_col)
 

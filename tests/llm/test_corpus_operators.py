@@ -222,6 +222,15 @@ def test_leaked_items_are_found_and_others_are_not(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    # Texts made up for the test.
+    texts = ["Quiz:  what is the capital\nof Peru? Lima.", "what is the capital of Peru?s", "Xwhat is the capital of peru?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(5, "What is the capital of Peru?"), (6, "what"), (7, None)], "item_id long, text string")
+    found = decontamination.benchmark_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(0, 5, 0), (1, 5, 0)]
+
+
 def test_exact_copies_are_found_in_text_without_spaces():
     rng = random.Random(6)
 
