@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from termgrid.llm.lattice import Lattice, Vocabulary, tokens
 from termgrid.llm.shared import blocks, mix, table
 
 MODEL_NAME = "piece_bpe_32k.model"
+BLOCK_BYTES = 1 << 20
 
 
 def default_model() -> str:
@@ -86,15 +87,33 @@ def sample(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, weights:
     return np.split(out, cuts[:-1])
 
 
-def _encoder(vocabulary, weights: np.ndarray, seed: int, text: int) -> Callable:
+def spell(ids: pa.Array, pieces: list[bytes]) -> pa.Array:
+    """The text of each list of piece ids; null for a null list."""
+    flat, cuts = ids.flatten().to_numpy(zero_copy_only=False).tolist(), [0]
+    for n in ids.value_lengths().to_pylist():
+        cuts.append(cuts[-1] + (n or 0))
+    known = ids.is_valid().to_pylist()
+    return pa.array(
+        [
+            b"".join(map(pieces.__getitem__, flat[a:b])).decode() if ok else None
+            for a, b, ok in zip(cuts[:-1], cuts[1:], known, strict=True)
+        ],
+        pa.string(),
+    )
+
+
+def _encoder(vocabulary, weights: np.ndarray, seed: int, text: int, decode: bool) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, BLOCK_BYTES):
             texts = [t or "" for t in block.column(text).to_pylist()]
             keys = block.column(block.num_columns - 1).to_numpy(zero_copy_only=False)
             ids = sample(texts, keys, vocabulary.value, weights, seed)
             offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
-            pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-            yield pa.record_batch([*block.columns[:-1], pieces], names=[*block.schema.names[:-1], "pieces"])
+            found = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))]
+            if decode:
+                found.append(spell(found[0], vocabulary.value.pieces))
+            names = [*block.schema.names[:-1], "pieces", "decoded"]
+            yield pa.record_batch([*block.columns[:-1], *found], names=names[: block.num_columns - 1 + len(found)])
 
     return encode
 
@@ -107,21 +126,26 @@ def encode_pieces(
     name: str = "pieces",
     sharpness: float = 1.0,
     seed: int = 0,
+    decoded: str | None = None,
 ) -> DataFrame:
     """``docs`` with a sampled segmentation of each whole text, as piece ids.
 
     Draws depend on ``seed``, the row's key and the place in the text; rows of
     equal key and text get equal pieces.  A null or empty text has no pieces; a
     null key counts as a key of its own.  A column called ``name`` is replaced.
-    The vocabulary is a public one of fixed size, sent to each executor once.
+    ``decoded`` names a further column for the text that the pieces spell, to
+    check them in the same step.  The vocabulary is a public one of fixed size,
+    sent to each executor once.
     """
     vocabulary = Vocabulary.load(model_file)
-    rest = [c for c in docs.columns if c != name]
+    rest = [c for c in docs.columns if c not in (name, decoded)]
     rows = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)], F.xxhash64(key_col).alias("key"))
-    schema = StructType([*rows.drop("key").schema.fields, StructField("pieces", ArrayType(IntegerType()))])
+    found = [StructField("pieces", ArrayType(IntegerType())), StructField("decoded", StringType())]
+    names = [name, decoded] if decoded else [name]
+    schema = StructType([*rows.drop("key").schema.fields, *found[: len(names)]])
     held = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encode = _encoder(held, piece_weights(vocabulary, sharpness), seed, rest.index(text_col))
-    return rows.mapInArrow(encode, schema).toDF(*rest, name)
+    encode = _encoder(held, piece_weights(vocabulary, sharpness), seed, rest.index(text_col), decoded is not None)
+    return rows.mapInArrow(encode, schema).toDF(*rest, *names)
 
 
 def decode_pieces(rows: DataFrame, model_file: str, pieces_col: str = "pieces", name: str = "decoded") -> DataFrame:
@@ -129,32 +153,20 @@ def decode_pieces(rows: DataFrame, model_file: str, pieces_col: str = "pieces",
 
     No pieces give an empty text, and null pieces a null text.
     """
-    pieces = Vocabulary.load(model_file).pieces
-    held = rows.sparkSession.sparkContext.broadcast(pieces)
+    held = rows.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file).pieces)
 
     @F.arrow_udf("string")
-    def spell(ids: pa.Array) -> pa.Array:
-        spelt = held.value
-        flat, cuts = ids.flatten().to_numpy(zero_copy_only=False).tolist(), [0]
-        for n in ids.value_lengths().to_pylist():
-            cuts.append(cuts[-1] + (n or 0))
-        known = ids.is_valid().to_pylist()
-        return pa.array(
-            [
-                b"".join(map(spelt.__getitem__, flat[a:b])).decode() if ok else None
-                for a, b, ok in zip(cuts[:-1], cuts[1:], known, strict=True)
-            ],
-            pa.string(),
-        )
-
-    return rows.withColumn(name, spell(F.col(pieces_col)))
+    def decode(ids: pa.Array) -> pa.Array:
+        return spell(ids, held.value)
+
+    return rows.withColumn(name, decode(F.col(pieces_col)))
 
 
 def run_piece_encoding(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Sampled pieces of every document, and whether they spell its text."""
     model_file = model_file or default_model()
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    coded = decode_pieces(encode_pieces(docs, model_file), model_file)
+    coded = encode_pieces(docs, model_file, decoded="decoded")
     return coded.select(
         "doc_id",
         "pieces",
