@@ -46,18 +46,19 @@ def normalise(text: bytes) -> bytes:
 
 
 def embedded_keys(text: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """Keys of the windows at ``starts``, for each table."""
+    """Keys of the windows at ``starts``, in rising order, for each table."""
+    text = np.r_[text, np.zeros(STEPS, np.uint8)]
     for walk in range(WALKS):
         draw = np.random.default_rng([STEPS, walk])
         # Every byte moves on in half of the steps, so no walk gets stuck.  Bit i
         # of a byte's code says whether it moves in step i.
         moves = draw.permuted(np.tile(np.arange(STEPS) % 2, (256, 1)), axis=1)
         sampled = [set(draw.choice(STEPS, SAMPLED_STEPS, replace=False).tolist()) for _ in range(KEYS_PER_WALK)]
-        codes = (moves << np.arange(STEPS)).sum(axis=1)[np.r_[text, np.zeros(STEPS, np.uint8)]]
+        code = (moves << np.arange(STEPS)).sum(axis=1)
         keys = np.zeros((KEYS_PER_WALK, len(starts)), np.int64)
         for a in range(0, len(starts), WINDOWS_AT_ONCE):
-            at, part = starts[a : a + WINDOWS_AT_ONCE].copy(), keys[:, a : a + WINDOWS_AT_ONCE]
-            seen = np.empty_like(at)
+            at, part = starts[a : a + WINDOWS_AT_ONCE] - starts[a], keys[:, a : a + WINDOWS_AT_ONCE]
+            codes, seen = code[text[starts[a] : starts[a] + at[-1] + STEPS]], np.empty_like(at)
             for step in range(STEPS):
                 codes.take(at, out=seen, mode="clip")
                 for k in range(KEYS_PER_WALK):
@@ -211,14 +212,15 @@ def leaked(texts: list[bytes], index: ItemIndex, min_similarity: float) -> dict[
     best: dict[tuple[int, int], int] = {}
     allowed = np.array([int(len(t) * (1 - min_similarity) + 1e-9) for t in index.texts])
     # Places that differ by less than a unit need one comparison.  Edits can move
-    # an item's start and end by as many bytes as there may be edits.
-    unit = np.maximum(4, allowed // 4)
-    spare = 2 * allowed + unit
+    # an item's start and end by as many bytes as there may be edits, and walks that
+    # meet may have started a few bytes apart.
+    unit, reach = np.maximum(4, allowed // 4), allowed + 2 * STRIDE
+    spare = 2 * reach + unit
     text = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts])
     found = candidates(text, ends, index, unit)
     home, item = found[:, 0], found[:, 1]
-    start = found[:, 2] * unit[item] - allowed[item]
+    start = found[:, 2] * unit[item] - reach[item]
     near = possible(text, start + np.r_[0, ends][home], item, index, allowed, spare)
     for h, i, at in zip(home[near].tolist(), item[near].tolist(), start[near].tolist(), strict=True):
         if best.get((h, i)) == 0:
