@@ -25,13 +25,16 @@ from termgrid.functions import text as X
 from termgrid.plans import audit as A
 from termgrid.plans import bookings as B
 from termgrid.plans import changes as C
+from termgrid.plans import clashes as CL
 from termgrid.plans import drafts as D
 from termgrid.plans import edits as E
 from termgrid.plans import forecast as FC
 from termgrid.plans import paths as P
+from termgrid.plans import repairs as RE
 from termgrid.plans import replay as RP
 from termgrid.plans import schedule as S
 from termgrid.plans import sections as SEC
+from termgrid.plans import staffing as ST
 from termgrid.plans import terms as TJ
 from termgrid.plans import workload as W
 from termgrid.session import new_output_dir
@@ -470,6 +473,13 @@ def run_path_feasibility(spark: SparkSession, source_dir: str, terms: Sequence[s
     return P.path_feasibility(paths, classes, sections, terms or TM.default_terms(as_of))
 
 
+def run_path_clashes(spark: SparkSession, source_dir: str, terms: Sequence[str] | None = None,
+                     as_of: dt.date = AS_OF) -> DataFrame:
+    """In how many ways two classes of a path can be taken in the same term without a time clash."""
+    paths, classes, sections = _load(spark, source_dir, "paths", "classes", "sections")
+    return CL.path_clashes(paths, classes, sections, terms or TM.default_terms(as_of))
+
+
 # ---------------------------------------------------------- planning jobs
 
 def run_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -514,6 +524,22 @@ def run_enrollment_forecast(
     return forecast
 
 
+def run_staff_open_sections(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Up to three instructors for each planned section without one; writes the
+    proposals, and the sections for which nobody was found."""
+    sections, classes, instructors, not_teaching = _load(
+        spark, source_dir, "sections", "classes", "instructors", "not_teaching"
+    )
+    current, out = TM.current_term(as_of), _out(spark, "staff_open_sections", output_dir)
+    proposals = ST.staff_open_sections(sections, classes, instructors, not_teaching, current)
+    proposals = sinks.publish(spark, proposals, f"{out}/proposals")
+    unstaffed = ST.open_sections(sections, classes, current).join(proposals, "row_id", "left_anti")
+    sinks.write_table(unstaffed.select("row_id", "term", "class"), f"{out}/without_candidate")
+    return proposals
+
+
 def run_schedule_changes(
     spark: SparkSession, source_dir: str, since: dt.datetime = CHANGES_SINCE, until: dt.datetime = CHANGES_UNTIL,
     output_dir: str | None = None,
@@ -538,6 +564,11 @@ def run_integrity_audit(spark: SparkSession, source_dir: str, output_dir: str |
     return sinks.publish(spark, audit, f"{_out(spark, 'integrity_audit', output_dir)}/audit")
 
 
+def run_suggest_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The valid values nearest to each unknown key and malformed term of the audit."""
+    return RE.suggest_repairs(*_load(spark, source_dir, "not_teaching", "sections", "instructors", "classes"))
+
+
 def run_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog and instructor keys that occur on more than one row."""
     classes, instructors = _load(spark, source_dir, "classes", "instructors")

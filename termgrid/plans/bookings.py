@@ -1,4 +1,4 @@
-"""Rooms and people that are booked twice at the same time."""
+"""When sections meet, and what is booked twice at the same time."""
 
 from __future__ import annotations
 
@@ -30,6 +30,20 @@ def weekdays(days: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.instr(letters, x) > 0, i) for i, x in enumerate(DAY_LETTERS, 1)]))
 
 
+def meeting() -> Column:
+    """When a section meets, as (weekdays, start, end); null if that can't be read."""
+    times = F.struct(
+        weekdays("days").alias("weekdays"), clock_minutes("start_time").alias("start"), clock_minutes("end_time").alias("end")
+    )
+    return F.when((times.start < times.end) & (F.size(times.weekdays) > 0), times)
+
+
+def overlap(a: str, b: str) -> Column:
+    """Whether two meetings share a moment; touching ends and nulls do not."""
+    a, b = F.col(a), F.col(b)
+    return F.arrays_overlap(a.weekdays, b.weekdays) & (a.start < b.end) & (b.start < a.end)
+
+
 def _resources() -> Column:
     """The room and the people that a section needs, as (kind, resource)."""
     room = X.strip_room_tail("room")
@@ -51,12 +65,12 @@ def double_bookings(sections: DataFrame) -> DataFrame:
     these counts.  A day has 1440 minutes, so a resource that many sections share
     costs no more than any other.  Touching ends do not overlap.
     """
-    timed = SEC.live_rows(sections).select(
-        "term", weekdays("days").alias("weekdays"), clock_minutes("start_time").alias("start"),
-        clock_minutes("end_time").alias("end"), _resources().alias("resources"),
+    timed = SEC.live_rows(sections).where(F.col("term").isNotNull()).select(
+        "term", meeting().alias("meeting"), _resources().alias("resources")
+    )
+    booked = timed.select(
+        "term", "meeting.start", "meeting.end", "resources", F.explode("meeting.weekdays").alias("weekday")
     )
-    timed = timed.where(F.col("term").isNotNull() & (F.col("start") < F.col("end")))
-    booked = timed.select("term", "start", "end", "resources", F.explode("weekdays").alias("weekday"))
     booked = booked.select("term", "weekday", "start", "end", F.inline("resources"))
     spans = booked.groupBy(*SLOT, "start", "end").agg(F.count("*").alias("n"))
 

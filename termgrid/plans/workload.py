@@ -13,6 +13,13 @@ from termgrid.plans import schedule as S
 from termgrid.plans import sections as SEC
 
 
+def catalog_classes(classes: DataFrame) -> DataFrame:
+    """(code, known_class, credits) for every code or alias that names a class."""
+    return P.path_catalog(classes).where(F.col("path_class").isNotNull()).select(
+        F.col("path_class").alias("code"), F.col("class").alias("known_class"), "credits"
+    )
+
+
 def teaching_load(sections: DataFrame, instructors: DataFrame, classes: DataFrame) -> DataFrame:
     """Sections, classes, students and student credit hours per year and
     instructor, with the share in the department's credit hours.
@@ -32,11 +39,8 @@ def teaching_load(sections: DataFrame, instructors: DataFrame, classes: DataFram
         (F.coalesce("enrollment", F.lit(0)) / F.size("people")).alias("students"),
         F.explode("people").alias("instructor_id"),
     )
-    catalog = P.path_catalog(classes).where(F.col("path_class").isNotNull()).select(
-        F.col("path_class").alias("code"), F.col("class").alias("known_class"), "credits"
-    )
     load = (
-        shares.join(catalog, "code", "left")
+        shares.join(catalog_classes(classes), "code", "left")
         .groupBy("year", "instructor_id")
         .agg(
             F.count("*").alias("sections"),

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from termgrid import jobs
 from termgrid.functions import terms as T
-from termgrid.plans import bookings, changes, drafts, edits, forecast, paths, replay, schedule, workload
+from termgrid.plans import (
+    audit, bookings, changes, clashes, edits, forecast, paths, repairs, replay, schedule, staffing, workload,
+)
 from termgrid.sources import tables as TB
 
 SEASONS = ("Spring", "Summer", "Fall")
@@ -317,6 +319,108 @@ def test_class_without_code_meets_offerings_without_code(spark):
         assert rows["NA(NA)"].fall_2025 == "yes"
 
 
+def meeting(r):
+    """(weekdays, start, end) of a section, or None."""
+    start, end = minutes(r.start_time), minutes(r.end_time)
+    days = {"R" if x == "TH" else x for x in re.findall("TH|[MTWRF]", (r.days or "").upper())}
+    return None if start is None or end is None or start >= end or not days else (days, start, end)
+
+
+def meet(a, b):
+    return bool(a and b and a[0] & b[0] and a[1] < b[2] and b[1] < a[2])
+
+
+def test_path_clashes_equal_all_pairs_of_sections(odd):
+    terms = ["Fall 2025", "Spring 2026"]
+    offers, listed = defaultdict(list), defaultdict(set)
+    for r in live(odd["sections"].collect()):
+        offers[r.term, key(r["class"])].append(meeting(r))
+    for r in paths.resolve_path_classes(odd["paths"], odd["classes"]).collect():
+        listed[r.path_id] |= {r["class"]} - {None}
+    want = {}
+    for path, names in listed.items():
+        for t in terms:
+            for a in names:
+                for b in names:
+                    if a < b and offers.get((t, a)) and offers.get((t, b)):
+                        met = [meet(x, y) for x in offers[t, a] for y in offers[t, b]]
+                        want[path, t, a, b] = (len(met), met.count(False))
+    got = clashes.path_clashes(odd["paths"], odd["classes"], odd["sections"], terms).collect()
+    assert {tuple(r[:4]): tuple(r[4:]) for r in got} == want and len(got) == len(want)
+    assert any(possible < choices for choices, possible in want.values())
+
+
+# ---------------------------------------------------------------- staffing
+
+def test_staffing_equals_plain_python(odd):
+    known = {code: name for code, (name, *_) in catalog(odd["classes"].collect()).items()}
+    rows = [r for r in live(odd["sections"].collect()) if term(r.term)]
+    now, taught, busy = (2025, 2), defaultdict(list), defaultdict(list)
+    for r in rows:
+        name = known.get(key(r["class"]), key(r["class"]))
+        for p in set(people(r.instructor_id)) - NOBODY:
+            if term(r.term) <= now:
+                taught[name, p].append(term(r.term))
+            busy[r.term, p].append(meeting(r))
+    inactive, last = {}, {}
+    for r in odd["instructors"].collect():
+        inactive[key(r.instructor_id)] = inactive.get(key(r.instructor_id)) or bool(r.inactive)
+    for r in sorted(odd["not_teaching"].collect(), key=lambda r: r.row_id):
+        last[r.instructor_id, r.term] = r.deleted is None
+    by_class = defaultdict(list)
+    for (name, p), terms in taught.items():
+        if inactive.get(p) is False:
+            by_class[name].append((-len(terms), [-x for x in max(terms)], p))
+    want = set()
+    for r in rows:
+        if term(r.term) <= now or set(people(r.instructor_id)) != {"none"} or r["class"] is None:
+            continue
+        name, rank = known.get(key(r["class"]), key(r["class"])), 0
+        for times, latest, p in sorted(by_class[name]):
+            if rank < 3 and not last.get((p, r.term)) and not any(meet(meeting(r), m) for m in busy[r.term, p]):
+                rank += 1
+                want.add((r.row_id, rank, r.term, name, p, -times, f"{SEASONS[-latest[1]]} {-latest[0]}"))
+    got = staffing.staff_open_sections(
+        odd["sections"], odd["classes"], odd["instructors"], odd["not_teaching"], "Fall 2025"
+    ).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
+
+
+# ----------------------------------------------------------------- repairs
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
+        for j, y in enumerate(b, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def test_repairs_are_the_nearest_valid_values(odd):
+    def plain(text):
+        return re.sub(r"\s", "", text).lower()
+
+    four = [odd[n] for n in ("not_teaching", "sections", "instructors", "classes")]
+    ids = {key(r.instructor_id) for r in odd["instructors"].collect()} - {None, ""}
+    labels = {r.term for r in odd["sections"].select("term").distinct().collect() if r.term}
+    labels = {t for t in labels if re.fullmatch(r"(Spring|Summer|Fall) \d{4}", t, re.ASCII)}
+    valid = {
+        "unknown_instructor": [(plain(i), i) for i in ids],
+        "unknown_class": [(plain(c), v[0]) for c, v in catalog(odd["classes"].collect()).items() if c],
+        "malformed_term": [(plain(t), t) for t in labels],
+    }
+    want = {}
+    for r in audit.integrity_audit(*four).collect():
+        near = [(distance(plain(r.value), p), v) for p, v in valid[r.check]] if r.value is not None else []
+        best = min([d for d, _ in near], default=3)
+        want[tuple(r)] = (best, sorted({v for d, v in near if d == best})) if best <= 2 else (None, [])
+    got = repairs.suggest_repairs(*four).collect()
+    assert {tuple(r[:3]): tuple(r[3:]) for r in got} == want and len(got) == len(want)
+    assert {0, 1, None} <= {d for d, _ in want.values()}
+
+
 # ------------------------------------------------------------------ replay
 
 ABSENCES = "request_id long, requested_at timestamp, instructor_id string, term string, reason string"
