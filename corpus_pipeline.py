@@ -7,6 +7,7 @@ most one stage.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates.
+
+    Rows that share an id stay if their texts differ.  Rows without an id stay too,
+    each text once.
+    """
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    times = kept.groupBy("doc_id").count()
+    once = docs.join(times.where("count = 1").select("doc_id"), "doc_id", "left_semi")
+    several = docs.join(times.where("count > 1").select("doc_id"), "doc_id", "left_semi")
+    rest = several.unionByName(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
+    return once.unionByName(rest).select(*docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +52,12 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def hide_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal numbers, dates and addresses."""
-    key = spark.conf.get("spark.termgrid.pseudonymKey", "example key")
+    """All documents, with pseudonyms for personal numbers, dates and addresses.
+
+    The session's ``spark.termgrid.pseudonymKey`` links them with those of other
+    runs.  Without it, a new secret is drawn, and nobody can undo the pseudonyms.
+    """
+    key = spark.conf.get("spark.termgrid.pseudonymKey", None) or secrets.token_hex(32)
     return with_pseudonyms(docs, key).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

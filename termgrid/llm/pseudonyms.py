@@ -20,14 +20,19 @@ from termgrid.llm.shared import table
 ROUNDS = 8
 
 # What each kind of value looks like in running text, in the order of trial.
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)+"
+# Four numbers after a word such as "version" are no address.
+ADDRESS = r"(?<![\w.])(?<!(?i:version|release|v)[ .]{0,2})(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"
 ISO_DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
 DATE = r"(?<![\w./])\d\d?([./])\d\d?\1(?:19|20)\d\d(?!\w|[./]\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+# A phone number has a country code, brackets, groups of 3, 3 and 4 digits, or a
+# word before it that says so.
 PHONE = (
-    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}(?!\w)"
     r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)"
+    r"|(?<![\w+.-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?![\w-]|\.\d)"
+    r"|(?<=(?i:tel|phone|fax|mobile|call)[.:]{0,2} )\d{2,5}(?:[ .-]\d{2,5}){1,4}(?!\w)"
 )
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 ANY = "|".join([EMAIL, ADDRESS, ISO_DATE, DATE, SOCIAL, PHONE, CARD])
@@ -109,14 +114,18 @@ def luhn(digits: Column) -> Column:
 
 
 def card_pseudonym(text: Column, key: str) -> Column:
-    """A valid number becomes a valid one, an invalid one an invalid one."""
+    """Another valid card number; null if the check digit is wrong.
+
+    Numbers of 13 digits must start with a 4, as others count milliseconds or
+    name books.
+    """
 
     def swap(d: Column) -> Column:
         body = F.substring(d, F.lit(1), F.length(d) - 1)
-        off = F.substring(d, -1, 1).cast("int") - luhn(body) + 10
-        return let(permute_digits(body, key), lambda b: F.concat(b, ((luhn(b) + off) % 10).cast("string")))
+        valid = (F.substring(d, -1, 1).cast("int") == luhn(body)) & ((F.length(d) > 13) | d.startswith("4"))
+        return F.when(valid, let(permute_digits(body, key), lambda b: F.concat(b, luhn(b).cast("string"))))
 
-    return _filled(text, let(_digits(text), swap))
+    return let(let(_digits(text), swap), lambda d: F.when(d.isNotNull(), _filled(text, d)))
 
 
 def date_pseudonym(text: Column, key: str) -> Column:
@@ -199,7 +208,7 @@ def email_pseudonym(text: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value."""
+    """The pseudonym of one found value; null if it is no valid one."""
 
     def own(kind: str) -> str:
         return hashlib.sha256(f"{kind}|{key}".encode()).hexdigest()
@@ -217,24 +226,29 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` with every personal value in ``text_col`` replaced.
 
-    Finds e-mail and IPv4 addresses, dates from 1900 to 2099, social security,
-    phone and card numbers.  ``count_col`` names a column for the number of
-    values found.  Other text is left as it is; a null text stays null.
+    Finds e-mail and IPv4 addresses, dates from 1900 to 2099, social security and
+    phone numbers, and card numbers with a right check digit.  ``count_col`` names
+    a column for the number of values replaced.  Other text is left as it is; a null text stays null.
     ``key`` is a secret: a run with the same key gives the same pseudonyms.
     """
     text = F.col(text_col)
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    nothing = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
 
     def joined(values: Column) -> Column:
-        def with_rest(rest: Column) -> Column:
-            new = F.transform(values, lambda v: pseudonym(v, key))
-            after = F.slice(rest, F.lit(2), F.size(values))
-            return F.concat(rest[0], F.array_join(F.zip_with(new, after, lambda n, r: F.concat(n, r)), ""))
+        def with_new(new: Column) -> Column:
+            shown = F.zip_with(new, values, lambda n, v: F.coalesce(n, v))
 
-        changed = F.when(F.size(values) > 0, let(F.split(text, ANY, -1), with_rest)).otherwise(text)
-        return F.struct(changed.alias("text"), F.size(values).cast("long").alias("n"))
+            def with_rest(rest: Column) -> Column:
+                after = F.slice(rest, F.lit(2), F.size(values))
+                return F.concat(rest[0], F.array_join(F.zip_with(shown, after, lambda n, r: F.concat(n, r)), ""))
+
+            changed = let(F.split(text, ANY, -1), with_rest)
+            return F.struct(changed.alias("text"), F.size(F.array_compact(new)).cast("long").alias("n"))
+
+        replaced = let(F.transform(values, lambda v: pseudonym(v, key)), with_new)
+        return F.when(F.size(values) > 0, replaced).otherwise(nothing)
 
-    nothing = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n"))
     both = F.when(text.rlike("[0-9@]"), let(found, joined)).otherwise(nothing)
     held = "_pseudonyms"
     while held in docs.columns:

@@ -282,9 +282,16 @@ def test_pseudonyms_keep_format_and_links(spark):
         "ip 97.51.17.173.": r"ip (\d+\.){4}",
         "ssn 123-45-6789": r"ssn \d{3}-\d\d-\d{4}",
         "1999-02-31": "1999-02-31",
-        "version 3.0 of 12 things": "version 3.0 of 12 things",
+        "to jörg@müller.de": r"to [0-9a-f]{16}@müller\.de",
+        "phone: 555 1234": r"phone: \d{3} \d{4}",
         "": "",
     }
+    # Ordinary numbers stay.
+    plain = [
+        "version 3.0 of 12 things", "123.456.789 euro", "scores 120 340 560", "ISBN 978-3-16-148410-0",
+        "1700000000000", "version 1.2.3.4", "4111 1111 1111 1112",
+    ]
+    rows |= {text: re.escape(text) for text in plain}
     docs = spark.createDataFrame([(t,) for t in [*rows, None]] * 2, "text string")
     new = pseudonyms.with_pseudonyms(docs.withColumn("old", F.col("text")), "secret").distinct().collect()
     assert len(new) == len(rows) + 1  # equal values stay equal
@@ -293,7 +300,7 @@ def test_pseudonyms_keep_format_and_links(spark):
             assert row["text"] is None
         else:
             assert re.fullmatch(rows[row["old"]], row["text"])
-            assert row["text"] != row["old"] or rows[row["old"]] == row["old"]
+            assert (row["text"] == row["old"]) == (row["old"] in [*plain, "", "1999-02-31"])
     card = next(r["text"] for r in new if (r["old"] or "").startswith("4111"))
     digits = [int(c) for c in card if c.isdigit()][::-1]
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
