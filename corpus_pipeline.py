@@ -21,14 +21,27 @@ from termgrid.llm.pseudonyms import with_pseudonyms
 from termgrid.llm.shared import hold, table
 
 MIN_LANGUAGE_SCORE = 0.5
+# Surprise per character, as a multiple of the usual, and in all.
+MOST_SURPRISE = 1.6
+RARE_WORDS = 30
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear: texts without letters, and those that
-    fit no language better than all others together, go."""
+    """Documents whose language is clear.
+
+    Texts without letters go, those that fit no language better than all others
+    together, and those whose words surprise far more than is usual for texts
+    marked with that language: they are in a language that was not learned, or in
+    none.
+    """
     model = learn_languages(docs.where(~held_out()), default_model())
-    found = identify_language(docs, model, also=tuple(docs.columns))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    found = hold(identify_language(docs, model, also=tuple(docs.columns)), "languages")
+    usual = found.where("lang = lang_pred").groupBy("lang_pred").agg(F.avg("surprise").alias("usual"))
+    # A few rare words say little about a short text.
+    most = MOST_SURPRISE * F.col("usual") + RARE_WORDS / F.length("text")
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    marked = found.where(clear).join(F.broadcast(usual), "lang_pred", "left")
+    return marked.where(F.col("usual").isNull() | (F.col("surprise") <= most)).select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

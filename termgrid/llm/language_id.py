@@ -99,12 +99,12 @@ def learn_languages(
     return LanguageModel(languages, seen / seen.sum(axis=0), vocabulary)
 
 
-def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    """(language, posterior probability) of each whole text."""
+def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """(language, posterior probability, surprise per character) of each whole text."""
     spoken = [bool(t and LETTER.search(t)) for t in texts]
     distinct, index, counts = tokens([t.lower() if ok else "" for t, ok in zip(texts, spoken, strict=True)])
     if not model.languages or not len(index):
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     lattice = Lattice.build(distinct, model.vocabulary)
     known = lattice.forward(model.weights)[lattice.last]
     row = np.repeat(np.arange(len(texts)), counts)
@@ -114,29 +114,36 @@ def score_texts(texts: list[str | None], model: LanguageModel) -> tuple[list[str
     share = np.exp(total - total.max(axis=1, keepdims=True))
     best = total.argmax(axis=1)
     score = np.where(spoken, share[np.arange(len(texts)), best] / share.sum(axis=1), 0.0)
-    return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, spoken, strict=True)], score
+    size = np.array([len(w) if w.isalpha() else 0 for w in (t.decode().strip() for t in distinct)])
+    word = size[index] > 0
+    spent = np.bincount(row[word], known[index[word], best[row[word]]], minlength=len(texts))
+    surprise = -spent / np.maximum(1, np.bincount(row, size[index], minlength=len(texts)))
+    return [model.languages[k] if ok else UNKNOWN for k, ok in zip(best, spoken, strict=True)], score, surprise
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
-    """(*also, lang_pred, score) for every row of ``docs``.
+    """(*also, lang_pred, score, surprise) for every row of ``docs``.
 
     ``lang_pred`` is a learned language; it is ``und``, with score 0, if the
     text is null or has no letter, or if no language was learned.  ``score`` is
     the posterior probability of the language among the learned ones.  Equal
-    likelihoods go to the first language by name.
+    likelihoods go to the first language by name.  ``surprise`` is the negative
+    logarithm of the likelihood of all plain words, per character; it is high for a
+    text in none of the languages.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text=0):
-            names, score = score_texts(block.column(0).to_pylist(), held.value)
+            names, score, surprise = score_texts(block.column(0).to_pylist(), held.value)
             kept = {f"c{i}": block.column(i + 1) for i in range(len(also))}
-            yield pa.record_batch(kept | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score)})
+            found = {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score), "surprise": pa.array(surprise)}
+            yield pa.record_batch(kept | found)
 
     rows = docs.select(F.col(text_col).alias("text"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(also)])
     kinds = [f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(also)]
-    return rows.mapInArrow(label, ", ".join([*kinds, "lang_pred string", "score double"])).toDF(
-        *also, "lang_pred", "score"
+    return rows.mapInArrow(label, ", ".join([*kinds, "lang_pred string", "score double", "surprise double"])).toDF(
+        *also, "lang_pred", "score", "surprise"
     )
 
 

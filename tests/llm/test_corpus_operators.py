@@ -193,9 +193,9 @@ def test_unknown_word_does_not_decide_the_language():
     seen[[vocabulary.pieces.index(bytes([b])) for b in "\U0001f973".encode()], 0] += 100
     model = language_id.LanguageModel(["aa", "bb"], seen / seen.sum(axis=0), vocabulary)
     strange = "\u1305" * 32
-    names, score = language_id.score_texts([f"x {strange}" + " und die nicht" * 40, f"x {strange}" + " that with" * 40], model)
+    names, score, _ = language_id.score_texts([f"x {strange}" + " und die nicht" * 40, f"x {strange}" + " that with" * 40], model)
     assert names == ["bb", "aa"] and np.all((score > 0.5) & (score <= 1))
-    names, score = language_id.score_texts(["x " + "\U0001f973" * 32 + " und die nicht auf" * 200], model)
+    names, score, _ = language_id.score_texts(["x " + "\U0001f973" * 32 + " und die nicht auf" * 200], model)
     assert names == ["bb"] and 0.5 < score[0] <= 1
 
 

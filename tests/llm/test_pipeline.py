@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 ROWS = "doc_id long, text string, n_chars int, source string"
 
@@ -25,6 +26,19 @@ def test_copies_without_and_with_repeated_ids(spark):
     assert corpus_pipeline.keep_first_copies(spark, docs.limit(0), "").count() == 0
 
 
+def test_texts_in_a_language_that_was_not_learned_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    finnish = (
+        "Suomi on tuhansien järvien maa, jossa talvet ovat pitkiä ja pimeitä mutta kesät lyhyitä ja valoisia. "
+        "Monet perheet viettävät lomansa mökillä, saunovat illalla ja uivat sen jälkeen viileässä vedessä."
+    )
+    odd = docs.limit(3).withColumns({"doc_id": -F.col("doc_id") - 1, "text": F.lit(finnish), "lang": F.lit(None).cast("string")})
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(odd), "").select("doc_id").collect()
+    assert all(r.doc_id >= 0 for r in kept)
+    # Of a thousand texts, a few hold more signs than words.
+    assert len(kept) >= 0.995 * docs.where("text rlike '[a-z]'").count()
+
+
 def test_pseudonyms_follow_the_key_of_the_session(spark):
     docs = spark.createDataFrame([(1, "mail me@example.com", 0, None)], ROWS)
 
