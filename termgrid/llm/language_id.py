@@ -74,8 +74,15 @@ def learn_languages(
         "lang is not null and text is not null"
     )
     order = Window.partitionBy("lang").orderBy("hash")
+    hashed = rows.select("lang", F.xxhash64("text").alias("hash"))
+    # Hashes are spread evenly, so all but about four times the sample can go
+    # before the ranking, however many texts one language has.
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"))
+    highest = 2.0**64 * F.least(F.lit(1.0), 4.0 * sample_per_language / F.col("n")) - 2.0**63
     chosen = (
-        rows.select("lang", F.xxhash64("text").alias("hash"))
+        hashed.join(F.broadcast(sizes), "lang")
+        .where(F.col("hash") <= highest)
+        .select("lang", "hash")
         .distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= sample_per_language)

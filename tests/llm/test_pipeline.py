@@ -8,8 +8,11 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from termgrid.llm import language_id
+
 ROWS = "doc_id long, text string, n_chars int, source string"
 
 
@@ -39,6 +42,30 @@ def test_texts_in_a_language_that_was_not_learned_go(spark, data_dir):
     assert len(kept) >= 0.995 * docs.where("text rlike '[a-z]'").count()
 
 
+def test_sample_has_the_smallest_hashes_of_each_language(spark, monkeypatch):
+    rows = [("en" if i % 9 else "de", f"text {i % 4000}") for i in range(9000)]
+    docs = spark.createDataFrame([*rows, (None, "x"), ("fr", None), ("es", "solo")], "lang string, text string")
+    seen = {}
+
+    def counter(held, languages):
+        def count(batches):
+            for batch in batches:
+                yield pa.record_batch({"lang": batch.column(0), "piece": pa.array([5] * len(batch)), "n": pa.array([1] * len(batch))})
+
+        return count
+
+    monkeypatch.setattr(language_id, "_counter", counter)
+    model = language_id.learn_languages(docs, language_id.default_model(), sample_per_language=50)
+    hashes = docs.dropna().distinct().withColumn("hash", F.xxhash64("text")).collect()
+    for lang in ("de", "en", "es"):
+        smallest = sorted({r.hash for r in hashes if r.lang == lang})[:50]
+        seen[lang] = sum((r["lang"], r.hash) in {(lang, h) for h in smallest}
+                         for r in docs.dropna().withColumn("hash", F.xxhash64("text")).collect())
+    weights = dict(zip(model.languages, model.weights[5], strict=True))
+    pieces = len(model.weights)
+    assert {k: round((w * pieces / 2 - 0.5) / (1 - w)) for k, w in weights.items()} == seen
+
+
 def test_pseudonyms_follow_the_key_of_the_session(spark):
     docs = spark.createDataFrame([(1, "mail me@example.com", 0, None)], ROWS)
 
