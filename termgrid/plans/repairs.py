@@ -54,21 +54,25 @@ def suggest_repairs(
     it, if at most two characters differ.
 
     Values and valid values meet where they agree after leaving out up to two
-    characters, so no value is compared with all others.
+    characters, so no value is compared with all others.  A value has dozens of
+    such parts: far more than its table's size tells, so both sides are shuffled
+    and neither is ever sent whole to every executor.
     """
     wrong = A.integrity_audit(not_teaching, sections, instructors, classes)
     valid = _valid_values(sections, instructors, classes)
     # No value that is much longer than all valid ones can be near to one.
     longest = F.broadcast(valid.agg(F.max(F.length("plain")).alias("longest")))
-    compared = wrong.where(F.col("value").isNotNull()).select("table", "check", "value", _plain(F.col("value")).alias("wrong"))
-    compared = compared.join(longest, F.length("wrong") <= F.col("longest") + MOST_EDITS)
-    left = compared.select("table", "check", "value", "wrong", F.explode(_shortened(F.col("wrong"))).alias("part"))
+    compared = wrong.select("table", "check", "value", _plain(F.col("value")).alias("wrong")).crossJoin(longest)
+    parts = F.when(F.length("wrong") <= F.col("longest") + MOST_EDITS, _shortened(F.col("wrong")))
+    left = compared.select("table", "check", "value", "wrong", F.explode_outer(parts).alias("part"))
     right = valid.select("check", "plain", "valid", F.explode(_shortened(F.col("plain"))).alias("part"))
-    near = left.join(right, ["check", "part"]).withColumn("distance", F.levenshtein("wrong", "plain"))
-    near = near.where(F.col("distance") <= MOST_EDITS)
-    best = near.groupBy("table", "check", "value", "distance").agg(F.array_sort(F.collect_set("valid")).alias("suggestions"))
-    best = best.groupBy("table", "check", "value").agg(F.min(F.struct("distance", "suggestions")).alias("best"))
-    return wrong.join(best, ["table", "check", "value"], "left").select(
-        "table", "check", "value", "best.distance",
-        F.coalesce("best.suggestions", F.array().cast("array<string>")).alias("suggestions"),
+    met = left.join(right.hint("merge"), ["check", "part"], "left")
+    # Values without a near one stay, with a distance that is out of reach.
+    distance = F.coalesce(F.levenshtein("wrong", "plain"), F.lit(MOST_EDITS + 1))
+    near = F.col("distance") <= MOST_EDITS
+    met = met.select("table", "check", "value", F.least(distance, F.lit(MOST_EDITS + 1)).alias("distance"), "valid")
+    best = met.groupBy("table", "check", "value", "distance").agg(F.collect_set(F.when(near, F.col("valid"))).alias("found"))
+    best = best.groupBy("table", "check", "value").agg(F.min_by("found", "distance").alias("found"), F.min("distance").alias("distance"))
+    return best.select(
+        "table", "check", "value", F.when(near, F.col("distance")).alias("distance"), F.array_sort("found").alias("suggestions")
     )

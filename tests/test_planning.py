@@ -421,6 +421,12 @@ def test_repairs_are_the_nearest_valid_values(odd):
     assert {0, 1, None} <= {d for d, _ in want.values()}
 
 
+def test_repairs_never_send_all_shortened_values_to_every_executor(odd):
+    found = repairs.suggest_repairs(*[odd[n] for n in ("not_teaching", "sections", "instructors", "classes")])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[check#\d+, part#\d+\]", plan)
+
+
 # ------------------------------------------------------------------ replay
 
 ABSENCES = "request_id long, requested_at timestamp, instructor_id string, term string, reason string"
