@@ -44,3 +44,14 @@ def test_report_filters_reach_the_scan(spark, small):
     scan = next(line for line in plan.split("\n") if "sections.parquet" in line or "FileScan parquet" in line)
     assert "PushedFilters" in scan and "IsNull(deleted)" in scan and "In(term" in scan
     assert "notes" not in scan.split("ReadSchema")[-1]
+
+
+def test_reports_of_many_terms_are_joined_with_no_more_columns(spark, small):
+    from termgrid.plans import schedule as S
+    from termgrid.sources.tables import load_tables
+
+    t = load_tables(spark, small)
+    tables = [t[n] for n in ("sections", "not_teaching", "instructors", "classes")]
+    terms = [f"{season} {year}" for year in range(2016, 2031) for season in ("Spring", "Summer", "Fall")]
+    one, all_terms = (S.build_schedule(*tables, S.MatrixOptions(terms=x)).rows for x in (terms[:1], terms))
+    assert all_terms.columns == one.columns
