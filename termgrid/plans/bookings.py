@@ -30,11 +30,16 @@ def weekdays(days: str) -> Column:
     return F.array_compact(F.array(*[F.when(F.instr(letters, x) > 0, i) for i, x in enumerate(DAY_LETTERS, 1)]))
 
 
-def meeting() -> Column:
-    """When a section meets, as (weekdays, start, end); null if that can't be read."""
-    times = F.struct(
+def _times() -> Column:
+    """What a section's texts say about its days and times, as (weekdays, start, end)."""
+    return F.struct(
         weekdays("days").alias("weekdays"), clock_minutes("start_time").alias("start"), clock_minutes("end_time").alias("end")
     )
+
+
+def meeting() -> Column:
+    """When a section meets, as (weekdays, start, end); null if that can't be read."""
+    times = _times()
     return F.when((times.start < times.end) & (F.size(times.weekdays) > 0), times)
 
 
@@ -61,43 +66,43 @@ def double_bookings(sections: DataFrame) -> DataFrame:
     how many sections overlap another, the most at one moment, and the minutes
     with two or more.
 
-    Sections are counted per start and end first, and the day is then swept over
-    these counts.  A day has 1440 minutes, so a resource that many sections share
-    costs no more than any other.  Touching ends do not overlap.
+    Sections are counted per days, start and end first, so a resource that many
+    sections share costs no more than any other.  In order of their starts, a
+    section overlaps another if an earlier one ends after its start or the next
+    one starts before its end.  Only the sections that do are then followed
+    through the day.  Touching ends do not overlap.
     """
+    # Texts are read inside of ``inline``: as plain columns, Spark would read them
+    # again in every filter that uses them.
     timed = SEC.live_rows(sections).where(F.col("term").isNotNull()).select(
-        "term", meeting().alias("meeting"), _resources().alias("resources")
-    )
-    booked = timed.select(
-        "term", "meeting.start", "meeting.end", "resources", F.explode("meeting.weekdays").alias("weekday")
+        "term", "instructor_id", "building", "room", F.inline(F.array(_times()))
+    ).where("start < end")
+    booked = timed.select("term", "weekdays", "start", "end", F.inline(_resources()))
+    counted = booked.groupBy("kind", "resource", "term", "weekdays", "start", "end").agg(F.count("*").alias("n"))
+
+    day = Window.partitionBy(*SLOT)
+    by_start = day.orderBy("start")
+    spans = counted.select("kind", "resource", "term", F.explode("weekdays").alias("weekday"), "start", "end", "n").select(
+        "*",
+        F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)).alias("busy_until"),
+        F.lead("start").over(by_start).alias("next_start"),
     )
-    booked = booked.select("term", "weekday", "start", "end", F.inline("resources"))
-    spans = booked.groupBy(*SLOT, "start", "end").agg(F.count("*").alias("n"))
+    overlapping = spans.where("n > 1 or busy_until > start or next_start < end")
 
     ends = F.array(
-        F.struct(F.col("start").alias("minute"), F.col("n").alias("change")),
-        F.struct(F.col("end").alias("minute"), (-F.col("n")).alias("change")),
+        F.struct(F.col("start").alias("minute"), F.col("n").alias("change"), F.col("n").alias("begun")),
+        F.struct(F.col("end").alias("minute"), (-F.col("n")).alias("change"), F.lit(0).cast("long").alias("begun")),
     )
-    changes = spans.select(*SLOT, F.inline(ends)).groupBy(*SLOT, "minute").agg(F.sum("change").alias("change"))
-    day = Window.partitionBy(*SLOT).orderBy("minute")
-    levels = changes.select(
-        *SLOT, "minute", F.sum("change").over(day).alias("level"), F.lead("minute").over(day).alias("until")
+    changes = overlapping.select(*SLOT, F.inline(ends)).groupBy(*SLOT, "minute").agg(
+        F.sum("change").alias("change"), F.sum("begun").alias("begun")
     )
-    clash = F.when(F.col("level") > 1, F.col("until") - F.col("minute")).otherwise(0)
-    swept = levels.withColumn("clash", clash).withColumn(
-        "clash_before", F.coalesce(F.sum("clash").over(day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    by_minute = day.orderBy("minute")
+    levels = changes.select(
+        *SLOT, "begun", F.sum("change").over(by_minute).alias("level"),
+        (F.lead("minute").over(by_minute) - F.col("minute")).alias("minutes"),
     )
-    days = swept.groupBy(*SLOT).agg(
+    return levels.groupBy(*SLOT).agg(
+        F.sum("begun").alias("sections"),
         F.max("level").alias("peak"),
-        F.sum("clash").alias("clash_minutes"),
-        F.map_from_entries(F.collect_list(F.struct("minute", "clash_before"))).alias("clash_before"),
-    ).where("clash_minutes > 0")
-    # A section overlaps another if minutes with a clash passed between its ends.
-    overlapping = F.element_at("clash_before", F.col("end")) > F.element_at("clash_before", F.col("start"))
-    return (
-        spans.join(days, SLOT)
-        .where(overlapping)
-        .groupBy(*SLOT, "peak", "clash_minutes")
-        .agg(F.sum("n").alias("sections"))
-        .select(*SLOT, "sections", "peak", "clash_minutes")
+        F.sum(F.when(F.col("level") > 1, F.col("minutes")).otherwise(0)).alias("clash_minutes"),
     )

@@ -129,6 +129,25 @@ def test_touching_ends_and_midnight(spark):
     ]
 
 
+def test_double_bookings_read_sections_and_their_times_once(spark, tmp_path):
+    spark.createDataFrame([section(1), section(2)], SECTIONS_DDL).write.parquet(f"{tmp_path}/sections")
+    found = bookings.double_bookings(spark.read.parquet(f"{tmp_path}/sections"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Hour, minute and half of the day, for the start and the end.
+    assert (plan.count("FileScan parquet"), plan.count("regexp_extract(")) == (1, 6)
+
+
+def test_double_bookings_of_nested_equal_and_lone_sections(spark):
+    rows = [
+        section(1, start="8:00a", end="12:00p"), section(2), section(3, days="MW"), section(4, start="11:00a", end="11:30a"),
+        section(5, start="12:00p", end="1:00p"), section(6, days="W", start="9:59a", end="10:30a"),
+    ]
+    got = bookings.double_bookings(spark.createDataFrame(rows, SECTIONS_DDL)).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("instructor", "amy", "Fall 2025", 1, 4, 3, 90), ("instructor", "amy", "Fall 2025", 3, 2, 2, 1),
+    ]
+
+
 # ---------------------------------------------------------------- workload
 
 def test_teaching_load_equals_plain_python(odd):
